@@ -30,7 +30,7 @@ RECENT_MOVEMENT_SINCE = date(2026, 6, 1)
 # Jobs never read the clock, so that a rerun gives the same rows. They work as of this reporting
 # date unless the caller passes another.
 REPORTING_DATE = date(2026, 7, 1)
-REPORTING_TIME = datetime(2026, 7, 1, tzinfo=UTC)
+REPORTING_TIME = datetime(2026, 7, 1, 12, tzinfo=UTC)
 
 
 def assigned_sale() -> Column:
@@ -53,6 +53,11 @@ def negative_margin() -> Column:
     return predicates.exceeds("vehicle_cost_usd", "sale_price_usd")
 
 
+def orphan_sale(known_dealer: Column) -> Column:
+    """The sale has a dealer id, and no dealer has that id."""
+    return F.col("dealer_id").isNotNull() & ~known_dealer
+
+
 def sale_verdict(known_dealer: Column) -> Column:
     """Why a sale is kept out of the marts (``no_dealer``, ``bad_price``), or ``accepted``."""
     has_dealer = predicates.holds(known_dealer & assigned_sale())

@@ -15,13 +15,33 @@ def zero_padded(number: ColumnOrName, width: int, prefix: str = "") -> Column:
     return F.concat(F.lit(prefix), padded) if prefix else padded
 
 
+def unpadded(key: ColumnOrName) -> Column:
+    """The key without outer spaces and leading zeros."""
+    return F.ltrim(F.trim(key), F.lit("0"))
+
+
 def surrogate_key(*parts: ColumnOrName) -> Column:
     """Hexadecimal SHA-256 of the parts joined by ``|``."""
     return F.sha2(F.concat_ws("|", *parts), 256)
 
 
+def sort_prefix(*keys: ColumnOrName) -> Column:
+    """A hash to put in front of the keys wherever Spark sorts only to bring equal keys together.
+
+    Spark's sort is fast while the first eight bytes of the first key differ. They hardly ever do
+    in client codes and zero-padded numbers, and nearly always in a hash. The hash goes by bytes,
+    so it is not for text with a collation.
+    """
+    return F.xxhash64(*keys)
+
+
+def names_vehicle(vin: ColumnOrName) -> Column:
+    """The vehicle number is neither blank nor the all-zero placeholder."""
+    return unpadded(vin) != ""
+
+
 def vehicle_key(vin: ColumnOrName) -> Column:
-    """A vehicle number without padding and in ASCII upper case; null if empty or all zeros."""
+    """A vehicle number without padding, and with its ASCII letters in upper case."""
     trimmed = F.trim(vin)
     upper = F.translate(trimmed, string.ascii_lowercase, string.ascii_uppercase)
-    return F.when(F.ltrim(trimmed, F.lit("0")) != "", upper)
+    return F.when(trimmed.rlike("[a-z]"), upper).otherwise(trimmed)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from forecourt.plans.curation import cleaning, documents, load, marts, refresh
 from forecourt.plans.generation import build, imitations, injection
 from forecourt.plans.modeling import features, monitoring, training
-from forecourt.plans.quality import acceptance, checks, defects, profiles, reconciliation
+from forecourt.plans.quality import acceptance, checks, defects, profiles, reconciliation, repairs
 from forecourt.plans.reports import alerts, customers, dealers, sales, stock
 from forecourt.streaming import intake, kpis, replica, scoring
 
@@ -51,6 +51,7 @@ _ALL = (
     checks.table_presence_check,
     checks.consistency_report,
     checks.advanced_checks_report,
+    checks.monthly_defect_trend,
     checks.table_freshness,
     checks.dealer_defect_rates,
     defects.service_total_mismatches,
@@ -72,6 +73,8 @@ _ALL = (
     reconciliation.reconcile_sales_to_mart,
     reconciliation.reconcile_headers_to_items,
     reconciliation.erp_broken_references,
+    repairs.spelling_variants,
+    repairs.erp_key_repairs,
     alerts.low_score_alert,
     alerts.low_volume_brands,
     alerts.alert_board,
@@ -99,3 +102,20 @@ _ALL = (
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {job.__name__: job for job in _ALL}
+
+# Jobs that check something, each with the condition that marks a failure in its result.
+_FAILURES = {
+    acceptance.acceptance_suite: "checks_passed < checks_run",
+    checks.table_presence_check: "NOT passed",
+    checks.consistency_report: "NOT passed",
+    training.compare_service_models: "NOT passed",
+    reconciliation.reconcile_sales_to_mart: "NOT reconciled",
+}
+_MUST_HAVE_ROWS = (marts.dealer_monthly_sales, marts.dealer_service_summary)
+
+
+def succeeded(job: Callable[..., DataFrame], result: DataFrame) -> bool:
+    """Whether a scheduler should count the run as a success, given the job's result."""
+    if job in _FAILURES:
+        return result.where(_FAILURES[job]).isEmpty()
+    return job not in _MUST_HAVE_ROWS or not result.isEmpty()

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import union_all
 from forecourt.sources.inputs import inline_table
 
 # The share that an empty bucket is raised to, which keeps the logarithm finite.
@@ -22,7 +23,7 @@ def drift(
     """
     cells = F.inline(F.array(*(_cell(name, cuts) for name, cuts in edges.items())))
     periods = {"baseline": baseline, "current": current}
-    before, after = (rows.select(cells, F.lit(name).alias("period")) for name, rows in periods.items())
+    entries = [rows.select(cells, F.lit(name).alias("period")) for name, rows in periods.items()]
     # Entries of neither period give each feature its row even if both tables are empty.
     blanks = inline_table(baseline.sparkSession, [(name,) for name in edges], "feature_name string")
 
@@ -44,7 +45,7 @@ def drift(
 
     then, now = F.col("baseline_share"), F.col("current_share")
     return (
-        before.unionByName(after)
+        union_all(entries)
         .unionByName(blanks, allowMissingColumns=True)
         .groupBy("feature_name", "bucket", "level")
         .agg(*subtotals)

@@ -39,7 +39,9 @@ def backtest_daily_counts(
     return scored.select(entity, day, count, "last_week", forecast)
 
 
-def _with_signals(series: DataFrame, entity: str, day: str, count: str) -> tuple[DataFrame, list[str]]:
+def _with_signals(
+    series: DataFrame, entity: str, day: str, count: str
+) -> tuple[DataFrame, list[str]]:
     """Add what is known on the evening before each day, and name the columns that hold it.
 
     Every signal is itself an estimate of the day's count. That lets one set of weights serve the
@@ -67,11 +69,10 @@ def _with_signals(series: DataFrame, entity: str, day: str, count: str) -> tuple
     shaped = {
         "week_level": F.col("week_mean") * weekday_factor,
         "month_level": F.col("month_mean") * weekday_factor,
-        **{
-            f"level_on_weekday_{number}": F.col("year_mean") * (F.dayofweek(day) == number).cast("int")
-            for number in range(2, 8)
-        },
     }
+    for weekday in range(2, 8):
+        on_that_day = F.when(F.dayofweek(day) == weekday, F.col("year_mean"))
+        shaped[f"level_on_weekday_{weekday}"] = on_that_day.otherwise(0)
     return running.withColumns(means).withColumns(shaped), [*means, *shaped]
 
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.keys import sort_prefix
 from forecourt.operators.joins import fits_broadcast
 from forecourt.operators.ranking import sorted_slices
 from forecourt.operators.survivors import dedupe_by_key
@@ -54,7 +55,7 @@ def unapplied_changes(changes: DataFrame, applied: DataFrame, keys: Sequence[str
 
 
 def version_history(
-    snapshot: DataFrame, changes: DataFrame, keys: Sequence[str], rows_per_task: int = 2_000_000
+    snapshot: DataFrame, changes: DataFrame, keys: Sequence[str], rows_per_task: int = 250_000
 ) -> DataFrame:
     """Every version of each row, with ``version_no``, ``valid_from`` and ``valid_to``.
 
@@ -82,14 +83,13 @@ def version_history(
 
 def _chain(events: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Number each group's versions, and end each at the time of the group's next event."""
-    timeline = Window.partitionBy(*groups).orderBy(*CHANGE_ORDER)
+    timeline = Window.partitionBy("_prefix", *groups).orderBy(*CHANGE_ORDER)
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return events.withColumns(
-        {
-            "version_no": F.count_if(~is_delete()).over(so_far),
-            "valid_to": F.lead("changed_at").over(timeline),
-        }
-    )
+    links = {
+        "version_no": F.count_if(~is_delete()).over(so_far),
+        "valid_to": F.lead("changed_at").over(timeline),
+    }
+    return events.withColumn("_prefix", sort_prefix(*groups)).withColumns(links).drop("_prefix")
 
 
 def _chain_in_slices(events: DataFrame, keys: Sequence[str], slices: int) -> DataFrame:

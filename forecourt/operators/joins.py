@@ -6,7 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.keys import sort_prefix
 from forecourt.operators.survivors import dedupe_by_key
+from forecourt.session import shuffle_partitions
+
+# A key is hot from this share of the rows, so there are at most 200. Adaptive execution evens
+# out what is left.
+_HOT_SHARE = 0.005
+
+# Salts fall on partitions at random, so it takes several per partition to load them evenly.
+_SALTS_PER_PARTITION = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,6 +29,37 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def skew_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join many different rows to at most one each, when a few keys may hold most of the many.
+
+    A right side that passes the size check is broadcast, and a left side as small needs no help.
+    Otherwise one pass over the key columns finds the hot keys. Their left rows are salted over all
+    shuffle partitions, and only their own right rows are repeated to meet them. If ``left`` is
+    costly to compute, ``keys_from`` can name a cheaper table with the same keys.
+    """
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(keys), how)
+    keys_from = left if keys_from is None else keys_from
+    if fits_broadcast(keys_from.select(*keys)):
+        return left.join(right, list(keys), how)
+    key_hash = sort_prefix(*keys)
+    hashes = keys_from.select(key_hash.alias("key"))
+    is_hot = key_hash.isin(hashes.freqItems(["key"], _HOT_SHARE).first()[0])
+    salt_count = _SALTS_PER_PARTITION * shuffle_partitions(left.sparkSession)
+    salts = F.when(is_hot, salt_count).otherwise(1)
+    salted = left.withColumn("_slot", key_hash.bitwiseXOR(F.pmod(F.hash(*left.columns), salts)))
+    repeated = right.withColumn("_slot", F.explode(F.sequence(F.lit(0), salts - 1))).withColumn(
+        "_slot", key_hash.bitwiseXOR(F.col("_slot"))
+    )
+    return salted.join(repeated, ["_slot", *keys], how).drop("_slot")
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -34,9 +74,7 @@ def lookup(
     """
     needed = dimension.select(*keys, *attributes)
     unique = dedupe_by_key(needed, keys)
-    # Spark splits a skewed join only if both sides come straight from a shuffle. Rebalancing
-    # keeps the join from reusing the partitioning of the step above.
-    side = F.broadcast(unique) if fits_broadcast(needed) else unique.hint("rebalance")
+    side = F.broadcast(unique) if fits_broadcast(needed) else unique
     return facts.join(side, list(keys), how).select(*facts.columns, *attributes)
 
 
@@ -56,16 +94,10 @@ def orphan_rows(
     return candidates.join(parents.select(*keys), list(keys), "left_anti").select(*children.columns)
 
 
-def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows that no row of ``others`` equals in all their columns, null being equal to null."""
-    known = others.select(*rows.columns).toDF(*(f"_other_{name}" for name in rows.columns))
-    same = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in rows.columns]
-    return rows.join(known, same, "left_anti")
-
-
 def align(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "full") -> DataFrame:
     """Join two summaries on keys that may be null, treating null as a value like any other."""
-    renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
-    joined = left.join(renamed, [F.col(key).eqNullSafe(F.col(f"_right_{key}")) for key in keys], how)
-    merged = joined.withColumns({key: F.coalesce(key, f"_right_{key}") for key in keys})
-    return merged.drop(*(f"_right_{key}" for key in keys))
+    twins = {key: f"_right_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    joined = left.join(right.withColumnsRenamed(twins), same, how)
+    merged = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
+    return merged.drop(*twins.values())

@@ -34,9 +34,9 @@ def mean_of(value: Column) -> Additive:
     return Additive([F.sum(value), F.count(value)], F.try_divide)
 
 
-def grain_name(dimensions: Sequence[str]) -> Column:
-    """In a cube or rollup: the row's dimensions joined by ``+``, or ``total`` if it has none."""
-    present = [F.when(F.grouping(name) == 0, name) for name in dimensions]
+def grain_name(labels: Mapping[str, str]) -> Column:
+    """In a cube or rollup: the labels of the row's dimensions joined by ``+``, or ``total``."""
+    present = [F.when(F.grouping(name) == 0, label) for name, label in labels.items()]
     return F.coalesce(F.nullif(F.concat_ws("+", *present), F.lit("")), F.lit("total"))
 
 
@@ -61,7 +61,6 @@ def metrics_by_grain(
             subtotals += [part.alias(alias) for part, alias in zip(measure.parts, aliases)]
             results.append(measure.finish(*map(F.sum, aliases)).alias(name))
     finest = facts.groupBy(*dict.fromkeys([*dimensions, *counted])).agg(F.count("*"), *subtotals)
-    grouped = finest.cube(*dimensions) if grains is None else finest.groupingSets(grains, *dimensions)
-    return grouped.agg(grain_name(dimensions).alias("grain"), *results).select(
-        "grain", *dimensions, *measures
-    )
+    grouped = finest.groupingSets(grains, *dimensions) if grains else finest.cube(*dimensions)
+    grain = grain_name({name: name for name in dimensions}).alias("grain")
+    return grouped.agg(grain, *results).select("grain", *dimensions, *measures)

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import ColumnOrName, as_column
 from forecourt.functions.money import cents
-from forecourt.operators.joins import lookup, union_all
-from forecourt.sources.scratch import checkpointed, stored
+from forecourt.operators.joins import union_all
+from forecourt.sources.scratch import staged, stored
+
+_SUMS = ("n", "total", "squares")
 
 # Widens the limits by a rounding error, so that an amount exactly on a limit stays in.
 _TOLERANCE = 1e-13
@@ -28,54 +31,81 @@ def clipped_rows(
     smaller ones, which later passes then find.
 
     The rows are read twice, however many passes there are. The passes work on a count per
-    different amount, and only on the groups that are still losing rows.
+    different amount: each takes the amounts it removes off the exact sums of their group, and a
+    group that loses nothing is finished.
     """
     priced = rows.withColumns({"_group": F.struct(*groups), "_cents": cents(amount).cast("bigint")})
-    histogram = checkpointed(priced.dropna(subset="_cents").groupBy("_group", "_cents").count())
-    remaining, passes = histogram, []
+    with staged(priced.dropna(subset="_cents").groupBy("_group", "_cents").count()) as histogram:
+        steps = stored(_limits_of_all_passes(histogram, deviations, max_passes))
+    missed = F.filter("_steps", lambda step: ~_within(step.low, step.high))
+    return (
+        priced.join(steps, "_group")
+        .where(~_within("_low", "_high"))
+        .select(*rows.columns, F.array_min(missed)["number"].alias(pass_as))
+    )
+
+
+def _limits_of_all_passes(histogram: DataFrame, deviations: float, max_passes: int) -> DataFrame:
+    """Per group with outliers: the range of cents kept by each pass, and by the last one."""
+    extremes = [F.min("_cents").alias("low"), F.max("_cents").alias("high")]
+    remaining = histogram.groupBy("_group").agg(*_sums(), *extremes)
+    passes = []
     for number in range(1, max_passes + 1):
-        limits = stored(_tighter_limits(remaining, deviations))
-        passes.append(limits.withColumn("number", F.lit(number)))
+        limits = stored(_tighten(remaining, deviations))
+        passes.append(limits.select("_group", F.lit(number).alias("number"), "low", "high"))
         if limits.isEmpty():
             break
-        within = F.col("_cents").between(F.col("low"), F.col("high"))
-        remaining = histogram.join(limits, "_group").where(within)
-
-    steps = union_all(passes).groupBy("_group").agg(
-        F.max("low").alias("_low"),
-        F.min("high").alias("_high"),
-        F.collect_list(F.struct("number", "low", "high")).alias("_steps"),
-    )
-    outside = F.filter("_steps", lambda step: ~F.col("_cents").between(step.low, step.high))
+        remaining = _without_outliers(limits, histogram)
     return (
-        lookup(priced, steps, ["_group"], ["_low", "_high", "_steps"])
-        .where(~F.col("_cents").between(F.col("_low"), F.col("_high")))
-        .select(*rows.columns, F.array_min(outside)["number"].alias(pass_as))
+        union_all(passes)
+        .groupBy("_group")
+        .agg(
+            F.max("low").alias("_low"),
+            F.min("high").alias("_high"),
+            F.collect_list(F.struct("number", "low", "high")).alias("_steps"),
+        )
     )
 
 
-def _tighter_limits(histogram: DataFrame, deviations: float) -> DataFrame:
-    """For each group that has outliers, the range of cents that survives this pass.
+def _within(low: ColumnOrName, high: ColumnOrName) -> Column:
+    return F.col("_cents").between(as_column(low), as_column(high))
 
-    The sums are exact integers, centred on the whole part of the mean before they become doubles,
-    so the limits neither depend on row order nor suffer from cancellation.
+
+def _sums(prefix: str = "") -> list[Column]:
+    """Aggregates over the histogram: the number of rows, and their exact sum and sum of squares."""
+    value, rows = F.col("_cents").cast("decimal(18,0)"), F.col("count")
+    sums = [F.sum(rows), F.sum(value * rows), F.sum(value * value * rows)]
+    return [total.alias(prefix + name) for total, name in zip(sums, _SUMS)]
+
+
+def _tighten(groups: DataFrame, deviations: float) -> DataFrame:
+    """Narrow each group's range of cents to what this pass keeps, and drop the unchanged groups.
+
+    The sums are centred on the whole part of the mean before they become doubles, so the limits
+    neither depend on row order nor suffer from cancellation.
     """
-    value = F.col("_cents").cast("decimal(18,0)")
-    sums = histogram.groupBy("_group").agg(
-        F.sum("count").alias("n"),
-        F.sum(value * F.col("count")).alias("total"),
-        F.sum(value * value * F.col("count")).alias("squares"),
-        F.min("_cents").alias("least"),
-        F.max("_cents").alias("most"),
-    )
-    n, total = F.col("n"), F.col("total")
+    n, total, squares = map(F.col, _SUMS)
     centre, excess = F.call_function("div", total, n), total % n
     offset = excess.cast("double") / n
-    variance = (F.col("squares") - centre * (total + excess)).cast("double") / n - offset * offset
+    variance = (squares - centre * (total + excess)).cast("double") / n - offset * offset
     reach = F.sqrt(F.greatest(variance, F.lit(0.0))) * (deviations * (1 + _TOLERANCE))
-    low, high = centre + F.ceil(offset - reach), centre + F.floor(offset + reach)
+    return groups.select(
+        "_group",
+        *_SUMS,
+        F.col("low").alias("old_low"),
+        F.col("high").alias("old_high"),
+        F.greatest(centre + F.ceil(offset - reach), "low").alias("low"),
+        F.least(centre + F.floor(offset + reach), "high").alias("high"),
+    ).where((F.col("low") > F.col("old_low")) | (F.col("high") < F.col("old_high")))
+
+
+def _without_outliers(limits: DataFrame, histogram: DataFrame) -> DataFrame:
+    """The sums of the groups that lose rows to their new limits, less those rows."""
     return (
-        sums.withColumns({"low": F.greatest(low, "least"), "high": F.least(high, "most")})
-        .where((F.col("low") > F.col("least")) | (F.col("high") < F.col("most")))
-        .select("_group", "low", "high")
+        histogram.join(limits, "_group")
+        .where(_within("old_low", "old_high") & ~_within("low", "high"))
+        .groupBy("_group", *_SUMS, "low", "high")
+        .agg(*_sums("removed_"))
+        .withColumns({name: F.col(name) - F.col(f"removed_{name}") for name in _SUMS})
+        .where(F.col("n") > 0)
     )

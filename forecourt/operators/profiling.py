@@ -1,52 +1,29 @@
-"""Column profiles of any table, each from a single scan."""
+"""Column profiles of any table. Each reads every column once."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructField
+from pyspark.sql.types import NumericType, StructField
 
 from forecourt.functions.columns import ColumnOrName, as_column
-from forecourt.sources.inputs import inline_table
+from forecourt.operators.joins import union_all
 
 # Sketches have 2**14 registers, for a standard error of about 0.8% in at most 16 KB.
 _SKETCH_BITS = 14
 
 
 def distinct_sketch(value: ColumnOrName) -> Column:
-    """Aggregate: a mergeable HyperLogLog sketch of the non-null values.
-
-    Values are hashed first, because Spark's sketch takes only some types and skips empty text.
-    """
-    value = as_column(value)
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
+    """Aggregate: a mergeable HyperLogLog sketch of the non-null values."""
+    return F.hll_sketch_agg(_hashed(value), _SKETCH_BITS)
 
 
 def exact_profile(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, the exact number of different values, and the extremes.
 
     Numeric columns report ``min_number`` and ``max_number``, all others ``min_text`` and
-    ``max_text``. The shuffle is keyed by column and value, so a column's values spread out.
+    ``max_text``. Each column is scanned and counted on its own. On columnar files that reads no
+    more than one scan of all, and is faster than turning every cell into a row.
     """
-    cells = rows.select(F.inline(F.array(*map(_cell, rows.schema))))
-    values = cells.groupBy(*cells.columns).count()
-    # Entries with a count of 0 give each column its row even if the table is empty.
-    blanks = inline_table(
-        rows.sparkSession, [(name, 0) for name in rows.columns], "column_name string, count bigint"
-    )
-    number = F.coalesce(F.col("whole").cast("double"), "fraction")
-    filled = number.isNotNull() | F.col("text").isNotNull()
-    return (
-        values.unionByName(blanks, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(~filled, F.col("count"))).alias("null_count"),
-            F.count_if(filled).alias("distinct_count"),
-            F.min(number).alias("min_number"),
-            F.max(number).alias("max_number"),
-            F.min("text").alias("min_text"),
-            F.max("text").alias("max_text"),
-        )
-    )
+    return union_all(_column_profile(rows, field) for field in rows.schema)
 
 
 def approximate_profile(rows: DataFrame) -> DataFrame:
@@ -54,16 +31,26 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
 
     Each task hands on one small sketch per column, so nothing of the table's size is shuffled.
     """
+    # Hashing in a step of its own keeps it in generated code, which a sketch aggregate is not.
+    hashes = rows.select(*(_hashed(name).alias(name) for name in rows.columns))
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("approx_distinct"),
+            F.count(name).alias("filled"),
+            F.hll_sketch_agg(name, _SKETCH_BITS).alias("sketch"),
         )
         for name in rows.columns
     ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return (
+        hashes.agg(F.count("*").alias("row_count"), F.array(*columns).alias("columns"))
+        .select("row_count", F.inline("columns"))
+        .select(
+            "column_name",
+            "row_count",
+            (F.col("row_count") - F.col("filled")).alias("null_count"),
+            F.hll_sketch_estimate("sketch").alias("approx_distinct"),
+        )
+    )
 
 
 def table_size(rows: DataFrame) -> DataFrame:
@@ -76,15 +63,23 @@ def table_size(rows: DataFrame) -> DataFrame:
     )
 
 
-def _cell(field: StructField) -> Column:
-    """A column's value in the one of three slots that holds it without loss."""
-    slots = {"whole": "bigint", "fraction": "double", "text": "string"}
-    if isinstance(field.dataType, IntegralType):
-        used = "whole"
-    else:
-        used = "fraction" if isinstance(field.dataType, NumericType) else "text"
-    content = [
-        (F.col(field.name) if slot == used else F.lit(None)).cast(kind).alias(slot)
-        for slot, kind in slots.items()
-    ]
-    return F.struct(F.lit(field.name).alias("column_name"), *content)
+def _hashed(value: ColumnOrName) -> Column:
+    """Spark's sketch takes only some types and skips empty text, so it is fed hashes."""
+    return F.when(as_column(value).isNotNull(), F.xxhash64(value))
+
+
+def _column_profile(rows: DataFrame, field: StructField) -> DataFrame:
+    extremes, nothing = (F.min("value"), F.max("value")), (F.lit(None), F.lit(None))
+    is_number = isinstance(field.dataType, NumericType)
+    numbers, texts = (extremes, nothing) if is_number else (nothing, extremes)
+    values = rows.groupBy(F.col(field.name).alias("value")).count()
+    return values.agg(
+        F.lit(field.name).alias("column_name"),
+        F.zeroifnull(F.sum("count")).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("count")))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        numbers[0].cast("double").alias("min_number"),
+        numbers[1].cast("double").alias("max_number"),
+        texts[0].cast("string").alias("min_text"),
+        texts[1].cast("string").alias("max_text"),
+    )

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ColumnOrName
+from forecourt.functions.keys import sort_prefix
+from forecourt.session import shuffle_partitions
 
 
 def dedupe_by_key(
@@ -26,7 +28,7 @@ def dedupe_by_key(
         for place, item in enumerate(prefer)
     ]
     others = [name for name in rows.columns if name not in keys and name not in named]
-    best = rows.groupBy(*keys).agg(
+    best = rows.groupBy(sort_prefix(*keys), *keys).agg(
         F.max(F.struct(*ranking, *others)).alias("_best"), F.count("*").alias("_rows")
     )
     columns = [name if name in keys else F.col("_best")[name].alias(name) for name in rows.columns]
@@ -34,6 +36,19 @@ def dedupe_by_key(
     return best.select(*columns, *counts)
 
 
+def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The different rows that are not among the ``known`` ones, null being equal to null.
+
+    One aggregation removes both the copies and the known rows, where ``subtract`` would first
+    send all copies of a row to one task of a join.
+    """
+    stacked = rows.withColumn("_is_known", F.lit(False)).unionByName(
+        known.select(*rows.columns, F.lit(True).alias("_is_known"))
+    )
+    seen = stacked.groupBy(*rows.columns).agg(F.bool_or("_is_known").alias("_is_known"))
+    return seen.where(~F.col("_is_known")).drop("_is_known")
+
+
 def number_copies(rows: DataFrame, number_as: str, copies_per_task: int = 100_000) -> DataFrame:
     """Return every row, with the exact copies of a row numbered from 0 to tell them apart.
 
@@ -46,7 +61,7 @@ def number_copies(rows: DataFrame, number_as: str, copies_per_task: int = 100_00
     many = (
         counted.where(copies > copies_per_task)
         .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(copies_per_task))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .repartition(shuffle_partitions(rows.sparkSession))
     )
     numbers = F.sequence(first, F.least(first + copies_per_task, copies) - 1)
     return few.unionByName(many).select(*rows.columns, F.explode(numbers).alias(number_as))

@@ -14,12 +14,12 @@ from forecourt.sources.warehouse import Target, open_warehouse
 def clean_service_orders(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Split the orders into a clean table and a quarantine, and return each order's verdict."""
     orders, warehouse = Inputs(spark, source)[ORDERS], open_warehouse(spark, target)
-    judged = orders.withColumn("verdict", definitions.order_verdict())
+    classified = orders.withColumn("verdict", definitions.order_verdict())
     parts = {
         CLEAN_ORDERS: orders.where(definitions.clean_order()),
-        QUARANTINED_ORDERS: judged.where(F.col("verdict") != "clean"),
+        QUARANTINED_ORDERS: classified.where(F.col("verdict") != "clean"),
     }
-    clean, rejected = run_together(spark, lambda table: warehouse.replace(table, parts[table]), parts)
+    clean, rejected = run_together(spark, lambda part: warehouse.replace(*part), parts.items())
     everything = clean.withColumn("verdict", F.lit("clean")).unionByName(rejected)
     return everything.select("service_order_id", "csi_score", "total_usd", "verdict")
 

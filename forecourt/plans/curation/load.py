@@ -20,11 +20,13 @@ def warehouse_load(spark: SparkSession, source: Source, target: Target = None) -
     return describe_tables(warehouse, SOURCE_TABLES)
 
 
-def data_dictionary(spark: SparkSession, source: str | Warehouse, target: Target = None) -> DataFrame:
+def data_dictionary(
+    spark: SparkSession, source: str | Warehouse, target: Target = None
+) -> DataFrame:
     """Every table and column that the catalog lists in a warehouse, with type and description.
 
-    Given a folder, its eight source tables are first registered in ``target`` where they lie, so
-    no row is read or copied.
+    Given a folder, the source tables that ``target`` lacks are first registered where they lie,
+    so no row is read or copied.
     """
     if isinstance(source, Warehouse):
         return catalog_columns(source)
@@ -33,7 +35,7 @@ def data_dictionary(spark: SparkSession, source: str | Warehouse, target: Target
     def register(table: Table) -> None:
         warehouse.register(table, inputs.path_of(table), inputs.as_stored(table).schema)
 
-    run_together(spark, register, SOURCE_TABLES)
+    run_together(spark, register, [table for table in SOURCE_TABLES if not warehouse.exists(table)])
     return catalog_columns(warehouse)
 
 

@@ -1,10 +1,9 @@
 """Rebuilding all derived tables in one run that can be stopped and started again."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +44,10 @@ _CLOSED = "_CLOSED"
 
 @dataclass(frozen=True)
 class _Step:
-    name: str
     job: Callable[..., DataFrame]
     table: tables.Table
     control_amount: str
+    options: Mapping[str, object] = field(default_factory=dict)
 
 
 def scheduled_refresh(
@@ -64,23 +63,24 @@ def scheduled_refresh(
     """
     Inputs(spark, source).require(NEEDED_COLUMNS)
     warehouse = open_warehouse(spark, target)
-    flatten = partial(sales_document_flat, loaded_at=loaded_at)
+    audit = {"loaded_at": loaded_at}
     steps = [
-        _Step("sales_document_flat", flatten, tables.FLAT_DOCUMENTS, "net_value_usd"),
-        _Step("dealer_service_summary", dealer_service_summary, tables.SERVICE_SUMMARY, "total_usd"),
-        _Step("dealer_monthly_sales", dealer_monthly_sales, tables.DEALER_MONTHLY_SALES, "revenue_usd"),
-        _Step("daily_kpis", daily_kpis, tables.DAILY_KPIS, "vehicle_revenue_usd"),
+        _Step(sales_document_flat, tables.FLAT_DOCUMENTS, "net_value_usd", audit),
+        _Step(dealer_service_summary, tables.SERVICE_SUMMARY, "total_usd"),
+        _Step(dealer_monthly_sales, tables.DEALER_MONTHLY_SALES, "revenue_usd"),
+        _Step(daily_kpis, tables.DAILY_KPIS, "vehicle_revenue_usd"),
     ]
     run = _open_run(warehouse.root / "refreshes", f"{source} at {loaded_at.isoformat()}")
 
     def build(step: _Step) -> DataFrame:
-        if run.has(f"{step.name}.done"):
-            log.info("%s was finished before the restart", step.name)
+        name = step.job.__name__
+        if run.has(f"{name}.done"):
+            log.info("%s was finished before the restart", name)
         else:
-            step.job(spark, source, warehouse)
-            run.write_text(f"{step.name}.done")
+            step.job(spark, source, warehouse, **step.options)
+            run.write_text(f"{name}.done")
         return warehouse.read(step.table).agg(
-            F.lit(step.name).alias("table_name"),
+            F.lit(name).alias("table_name"),
             F.lit(step.table.layer).alias("layer"),
             F.count("*").alias("row_count"),
             usd_or_zero(money_sum(step.control_amount)).alias("control_total_usd"),
@@ -92,7 +92,7 @@ def scheduled_refresh(
 
 
 def _open_run(runs: Folder, request: str) -> Folder:
-    """The folder that records a run's progress: the interrupted one for this request, or a new one."""
+    """The folder for a run's progress: that of the same request if it was cut short, or new."""
     names = runs.subfolders_with(_REQUEST)
     if names:
         last = runs / names[-1]

@@ -37,7 +37,9 @@ def synthetic_warehouse_build(
     dealers = warehouse.replace(tables.DEALERS, defects.damage_dealers(make.dealers()))
     headers = make.headers()
     recipes = {
-        tables.SALES: lambda: defects.damage_sales(make.sales(dealers), seed, unique_key=["sale_id"]),
+        tables.SALES: lambda: defects.damage_sales(
+            make.sales(dealers), seed, unique_key=["sale_id"]
+        ),
         tables.ORDERS: lambda: defects.damage_service_orders(make.service_orders(dealers), seed),
         tables.INVENTORY: lambda: defects.damage_inventory(make.inventory(dealers), seed),
         tables.CUSTOMERS: make.customers,

@@ -75,7 +75,8 @@ def generate_sales_documents(
     of_header = ("erdat", "ernam", "auart", "header_netwr", "waerk", "vkorg", "kunnr", "vdatu")
     headers = generator.headers().withColumnRenamed("netwr", "header_netwr")
     of_item = ("matnr", "arktx", "kwmeng", F.col("netwr").alias("item_netwr"), "werks", "meins")
-    return generator.items(headers, of_header).select("mandt", "vbeln", "posnr", *of_header, *of_item)
+    items = generator.items(headers, carry=of_header)
+    return items.select("mandt", "vbeln", "posnr", *of_header, *of_item)
 
 
 def _imitator(spark: SparkSession, source: Source, scale: float, seed: int) -> Generator:

@@ -87,11 +87,12 @@ def acceptance_suite(spark: SparkSession, source: Source, target: Target = None)
 
 
 def check_warehouse(warehouse: Warehouse) -> list[Outcome]:
-    """Make every check, whatever becomes of the others, and store the summary under ``acceptance``."""
+    """Make every check, and store the summary in the warehouse under ``acceptance``."""
     results = run_together(warehouse.spark, Trial.run, standard_trials(warehouse))
     outcomes = [outcome for result in results for outcome in result]
     with warehouse.editions("acceptance").publish() as folder:
         folder.write_text(SUMMARY_FILE, summary_json(outcomes))
+    log.info("The details are in %s/%s", folder.path, SUMMARY_FILE)
     return outcomes
 
 

@@ -1,5 +1,5 @@
 -- Defective sales and service rows per dealer id.
-WITH judged AS (
+WITH classified AS (
     SELECT dealer_id, true AS is_sale,
            coalesce(sale_price_usd, 0) <= 0 OR sale_price_usd < vehicle_cost_usd
                OR count(*) OVER (PARTITION BY sale_id) > 1 AS bad
@@ -16,5 +16,5 @@ SELECT dealer_id, (dealer_id IN (SELECT dealer_id FROM dim_dealership)) IS TRUE
        count(*) FILTER (NOT is_sale) AS order_rows,
        count(*) FILTER (NOT is_sale AND bad) AS bad_orders,
        count(*) FILTER (bad) / count(*) AS defect_rate
-FROM judged
+FROM classified
 GROUP BY dealer_id

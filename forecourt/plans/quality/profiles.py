@@ -58,7 +58,7 @@ def service_cost_statistics(spark: SparkSession, source: Source) -> DataFrame:
 def approx_sales_quantiles(
     spark: SparkSession, source: Source, rank_error: float = 0.001
 ) -> DataFrame:
-    """Estimated median and tails of valid sales' price and delivery time per country and segment."""
+    """Estimated quantiles of valid sales' price and delivery time per country and segment."""
     # Four times the nominal accuracy leaves room for the error of merging many tasks' summaries.
     accuracy = math.ceil(4 / rank_error)
     measures = [
@@ -89,7 +89,7 @@ def approx_vehicles_serviced(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = Inputs(spark, source)
     orders = inputs[ORDERS].where(F.col("vin").isNotNull())
-    dimensions = ["country", "order_month"]
+    dimensions = {"country": "country", "order_month": "month"}
     return (
         with_dealer(orders, inputs[DEALERS], "country")
         .groupBy("country", month_start("order_date").alias("order_month"))

@@ -1,5 +1,5 @@
 -- Raw sales by month and cause, against a mart that holds exactly the accepted ones.
-WITH judged AS (
+WITH classified AS (
     SELECT CAST(date_trunc('month', sale_date) AS DATE) AS sale_month,
            coalesce(CAST(round(sale_price_usd * 100) AS HUGEINT), 0) AS cents,
            CASE WHEN dealer_id IS NULL OR dealer_id = 99999
@@ -16,5 +16,5 @@ SELECT sale_month, count(*) AS source_rows, sum(cents) / 100 AS source_usd,
        sum(if(verdict = 'accepted', cents, 0)) / 100 AS mart_usd,
        sum(if(verdict = 'accepted', 0, cents)) / 100 AS difference_usd,
        true AS reconciled
-FROM judged
+FROM classified
 GROUP BY sale_month

@@ -21,7 +21,7 @@ from forecourt.sources.tables import (
 )
 from forecourt.sources.warehouse import Target, open_warehouse
 
-# The references between ERP tables: the referring table, its key, and the table referred to.
+# Links between ERP tables: the referring table, its key, and the table referred to.
 ERP_LINKS = {
     "item_header": (ITEMS, "vbeln", HEADERS),
     "header_customer": (HEADERS, "kunnr", CUSTOMERS),
@@ -95,20 +95,18 @@ def reconcile_headers_to_items(spark: SparkSession, source: Source) -> DataFrame
 
 
 def erp_broken_references(spark: SparkSession, source: Source) -> DataFrame:
-    """Header, customer and material keys that are used but do not exist, and the value at stake.
-
-    The referring rows are totalled per key first, so a popular key is looked up only once.
-    """
+    """Header, customer and material keys that are used but do not exist, and the value at stake."""
     inputs = Inputs(spark, source)
-    broken = []
-    for name, (child, key, parent) in ERP_LINKS.items():
-        used = (
-            inputs[child]
-            .groupBy("mandt", key)
-            .agg(F.count("*").alias("row_count"), usd(money_sum("netwr")).alias("net_value_usd"))
-        )
-        missing = orphan_rows(used, inputs[parent], ["mandt", key])
-        broken.append(
-            missing.select(F.lit(name).alias("link_name"), "*").withColumnRenamed(key, "missing_key")
-        )
-    return union_all(broken)
+    return union_all(broken_keys(inputs, link) for link in ERP_LINKS)
+
+
+def broken_keys(inputs: Inputs, link: str) -> DataFrame:
+    """The unmatched keys of one link. Rows are totalled first, so a hot key is looked up once."""
+    child, key, parent = ERP_LINKS[link]
+    used = (
+        inputs[child]
+        .groupBy("mandt", key)
+        .agg(F.count("*").alias("row_count"), usd(money_sum("netwr")).alias("net_value_usd"))
+    )
+    missing = orphan_rows(used, inputs[parent], ["mandt", key])
+    return missing.select(F.lit(link).alias("link_name"), "*").withColumnRenamed(key, "missing_key")

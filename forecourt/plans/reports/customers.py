@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_start
-from forecourt.functions.keys import vehicle_key
+from forecourt.functions.keys import names_vehicle, vehicle_key
 from forecourt.functions.money import money_sum, usd, usd_or_zero
 from forecourt.operators.marts import valid_sales
 from forecourt.operators.ranking import top_k_per_group
@@ -73,4 +73,4 @@ def top_customers_by_sales_org(spark: SparkSession, source: Source, k: int = 10)
 
 def _with_vehicle(rows: DataFrame) -> DataFrame:
     """The rows that name a real vehicle, with its normalised number in ``vehicle``."""
-    return rows.withColumn("vehicle", vehicle_key("vin")).dropna(subset="vehicle")
+    return rows.where(names_vehicle("vin")).withColumn("vehicle", vehicle_key("vin"))

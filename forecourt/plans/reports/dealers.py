@@ -55,7 +55,9 @@ def dealer_yearly_sales(sales: DataFrame, dealers: DataFrame) -> DataFrame:
     )
 
 
-def export_dealer_report(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
+def export_dealer_report(
+    spark: SparkSession, source: Source, folder: str | None = None
+) -> DataFrame:
     """Export yearly dealer sales as CSV and Parquet, and return the rows read back from the CSV.
 
     Each run publishes a new edition in ``folder``, which takes the place of the one before.

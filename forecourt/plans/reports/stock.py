@@ -1,4 +1,4 @@
-"""Reports on the spares in stock, each judged by a dealer's latest count of the spare."""
+"""Reports on the spares in stock, going by each dealer's latest count of each spare."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -29,12 +29,14 @@ class Inputs:
         self.spark = spark
         self.source = source
 
-    def __getitem__(self, table: Table) -> DataFrame:
+    def read(self, table: Table) -> DataFrame:
         """The table's rows. Files are read with the declared schema, so nothing is inferred."""
         if self.path_of(table) and table.schema:
             return self.spark.read.schema(table.schema).parquet(escape_glob(self.path_of(table)))
         return self.as_stored(table)
 
+    __getitem__ = read
+
     def has(self, table: Table) -> bool:
         """Whether the source holds the table."""
         if isinstance(self.source, Warehouse):

@@ -21,10 +21,10 @@ _DEFINITION = "_table.json"
 class Warehouse:
     """The schemas ``<namespace>_raw``, ``_bronze``, ``_silver`` and ``_gold``, and their files.
 
-    The namespace may start with a catalog, as in ``lake.retail``. Files go below ``root``, by
-    default in Spark's warehouse folder. Opening a warehouse creates the layers that are missing
-    and enters the tables that the catalog does not know, so it also works from one session to
-    the next where there is no metastore.
+    The namespace may start with a catalog, as in ``lake.retail``. Files go below ``root``: by
+    default where the catalog has the layers, or else in Spark's warehouse folder. Opening a
+    warehouse creates the layers that are missing and enters the tables that the catalog does not
+    know, so it also works from one session to the next where there is no metastore.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, root: str | None = None):
@@ -32,8 +32,7 @@ class Warehouse:
             raise ValueError(f"A namespace is a plain name, or catalog.name; got {namespace!r}")
         self.spark = spark
         self.namespace = namespace
-        default_root = f"{unquote(spark.conf.get('spark.sql.warehouse.dir'))}/{namespace}"
-        self.root = Folder(spark, root or default_root)
+        self.root = Folder(spark, root or self._default_root())
         self._editions: dict[str, Editions] = {}
         for layer in LAYERS:
             self._open_layer(layer)
@@ -99,9 +98,10 @@ class Warehouse:
     def register(self, table: Table, path: str, schema: StructType) -> None:
         """Make existing Parquet files the table's content. No file is copied or removed."""
         name = self.name_of(table)
+        self._refuse_if_managed(table)
         columns = schema.toNullable()
         location, comment = _quoted(Folder(self.spark, path).path), _quoted(table.description)
-        if not table.partition_by and self.exists(table) and self.read(table).schema == columns:
+        if self.exists(table) and not table.partition_by and self.read(table).schema == columns:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             self.spark.sql(f"COMMENT ON TABLE {name} IS {comment}")
             return
@@ -122,8 +122,18 @@ class Warehouse:
         """Where the table's current files are, if this warehouse has written it."""
         return self.editions(f"{table.layer}/{table.name}").current()
 
+    def expired_folders(self) -> list[Folder]:
+        """The superseded editions of all tables, which a retention policy can delete."""
+        return [
+            folder
+            for layer in LAYERS
+            for name in (self.root / layer).subfolders()
+            for folder in self.editions(f"{layer}/{name}").expired()
+        ]
+
     @contextmanager
     def _next_edition(self, table: Table, schema: StructType) -> Iterator[Folder]:
+        self._refuse_if_managed(table)
         definition = {
             "description": table.description,
             "partition_by": table.partition_by,
@@ -134,6 +144,20 @@ class Warehouse:
             folder.write_text(_DEFINITION, json.dumps(definition))
         self.register(table, folder.path, schema)
 
+    def _refuse_if_managed(self, table: Table) -> None:
+        """Dropping a managed table deletes its files, and this library never makes one."""
+        name = self.name_of(table)
+        if self.exists(table) and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} was not made by this library; replacing it would destroy it")
+
+    def _default_root(self) -> str:
+        layer, catalog = LAYERS[0], self.spark.catalog
+        if catalog.databaseExists(self.schema_of(layer)):
+            location = catalog.getDatabase(self.schema_of(layer)).locationUri
+            if location.endswith(f"/{layer}"):
+                return location.removesuffix(f"/{layer}")
+        return f"{unquote(self.spark.conf.get('spark.sql.warehouse.dir'))}/{self.namespace}"
+
     def _open_layer(self, layer: str) -> None:
         home = self.root / layer
         self.spark.sql(

@@ -12,36 +12,45 @@ from pyspark.sql.streaming import DataStreamWriter
 from forecourt import definitions
 from forecourt.functions.dates import month_start
 from forecourt.functions.money import money_sum, usd_or_zero
-from forecourt.operators.joins import flag_known, rows_not_in
+from forecourt.operators.joins import flag_known
+from forecourt.operators.survivors import new_rows
 from forecourt.sources.inputs import Inputs, Source
-from forecourt.sources.scratch import staged
 from forecourt.sources.tables import ACCEPTED_SALES, DEALERS, QUARANTINED_SALES, SALES
 from forecourt.sources.warehouse import Target, Warehouse, open_warehouse
 from forecourt.streaming.runner import catch_up, writer_for
 
+# Up to this size, 8 bytes per row of a batch are broadcast to pick out the stored sales with the
+# same ids. The other stored sales then stay out of the shuffle.
+_SMALL_BATCH_ROWS = 2_000_000
+
 
 def keep_sales(sales: DataFrame, dealers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each different sale once: to the accepted sales, or with a verdict to quarantine."""
-    judged = _judge(sales, dealers)
-    warehouse.create_if_missing(ACCEPTED_SALES, judged.drop("verdict").schema)
-    warehouse.create_if_missing(QUARANTINED_SALES, judged.schema)
+    classified = _classify(sales, dealers)
+    warehouse.create_if_missing(ACCEPTED_SALES, classified.drop("verdict").schema)
+    warehouse.create_if_missing(QUARANTINED_SALES, classified.schema)
     writer = writer_for(sales, warehouse, ACCEPTED_SALES)
     return writer.foreachBatch(lambda batch, _batch_id: take_in(batch, dealers, warehouse))
 
 
 def take_in(batch: DataFrame, dealers: DataFrame, warehouse: Warehouse) -> None:
     """Store the sales of one delivery that are not stored yet."""
-    first, last, months = batch.agg(
-        F.min("sale_date"), F.max("sale_date"), F.collect_set(month_start("sale_date"))
-    ).first()
-    if not months:
+    size, days = batch.agg(F.count("*"), F.collect_set("sale_date")).first()
+    if not size:
         return
-    nearby = F.col("sale_month").isin(months) & F.col("sale_date").between(first, last)
-    new = _judge(rows_not_in(batch.distinct(), stored_sales(warehouse).where(nearby)), dealers)
-    with staged(new) as rows:
-        accepted = F.col("verdict") == "accepted"
-        warehouse.append(ACCEPTED_SALES, rows.where(accepted))
-        warehouse.append(QUARANTINED_SALES, rows.where(~accepted))
+    months = {day.replace(day=1) for day in days}
+    same_days = F.col("sale_month").isin(months) & F.col("sale_date").between(min(days), max(days))
+    known = stored_sales(warehouse).where(same_days).select(*batch.columns)
+    if size <= _SMALL_BATCH_ROWS:
+        ids = F.broadcast(batch.select(F.xxhash64("sale_id").alias("delivered")).distinct())
+        known = known.join(ids, F.xxhash64("sale_id") == F.col("delivered"), "left_semi")
+
+    # Stored sales are classified afresh, so that a copy meets its original even if the dealers have
+    # changed in between. Every row then goes through exactly one of the two comparisons.
+    arrived, known = _classify(batch, dealers), _classify(known, dealers)
+    accepted = F.col("verdict") == "accepted"
+    for table, belongs in [(ACCEPTED_SALES, accepted), (QUARANTINED_SALES, ~accepted)]:
+        warehouse.append(table, new_rows(arrived.where(belongs), known.where(belongs)))
 
 
 def stored_sales(warehouse: Warehouse) -> DataFrame:
@@ -66,7 +75,7 @@ def stream_sales_intake(
     )
 
 
-def _judge(sales: DataFrame, dealers: DataFrame) -> DataFrame:
+def _classify(sales: DataFrame, dealers: DataFrame) -> DataFrame:
     return flag_known(sales, dealers, ["dealer_id"]).select(
         *sales.columns,
         definitions.sale_verdict(F.col("is_known")).alias("verdict"),

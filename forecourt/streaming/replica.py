@@ -22,7 +22,7 @@ from forecourt.streaming.runner import catch_up, writer_for
 
 
 class ItemReplica:
-    """The copy in a warehouse. It is folded when the added rows exceed ``fold_share`` of the rest."""
+    """The copy in a warehouse, folded when the added rows exceed ``fold_share`` of the rest."""
 
     def __init__(self, warehouse: Warehouse, fold_share: float = 0.1):
         self.warehouse = warehouse

@@ -1,5 +1,5 @@
 -- The different sales per day and verdict, once all have arrived.
-WITH judged AS (
+WITH classified AS (
     SELECT sale_date, sale_price_usd,
            CASE WHEN dealer_id IS NULL OR dealer_id = 99999
                   OR dealer_id NOT IN (SELECT dealer_id FROM dim_dealership) THEN 'no_dealer'
@@ -9,5 +9,5 @@ WITH judged AS (
 )
 SELECT sale_date, verdict, count(*) AS row_count,
        CAST(coalesce(sum(CAST(sale_price_usd AS DECIMAL(18, 2))), 0) AS DOUBLE) AS amount_usd
-FROM judged
+FROM classified
 GROUP BY ALL

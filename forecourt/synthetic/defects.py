@@ -118,7 +118,7 @@ def damage_inventory(
 
 
 def _with_identity(rows: DataFrame, unique_key: Sequence[str] = ()) -> DataFrame:
-    """Add ``_identity``, a hash that differs even between copies, so that each gets its own luck."""
+    """Add ``_identity``, a hash that differs even between copies, so each has its own chance."""
     if unique_key:
         return rows.withColumn("_identity", F.xxhash64(*unique_key))
     numbered = number_copies(rows, "_identity")

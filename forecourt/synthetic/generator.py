@@ -43,14 +43,15 @@ class Generator:
 
     def service_orders(self, dealers: DataFrame) -> DataFrame:
         """Service orders at the given dealers."""
-        ids, types = Vocabulary.of_column(dealers, "dealer_id"), self._values(ORDERS, "service_type")
+        ids = Vocabulary.of_column(dealers, "dealer_id")
+        types = self._values(ORDERS, "service_type")
         return retail.make_service_orders(self._spark, self._size(ORDERS), ids, types, self._seed)
 
     def inventory(self, dealers: DataFrame) -> DataFrame:
         """Stock counts at the given dealers."""
         ids = Vocabulary.of_column(dealers, "dealer_id")
-        categories = self._values(INVENTORY, "part_category")
-        return retail.make_inventory(self._spark, self._size(INVENTORY), ids, categories, self._seed)
+        kinds = self._values(INVENTORY, "part_category")
+        return retail.make_inventory(self._spark, self._size(INVENTORY), ids, kinds, self._seed)
 
     def customers(self) -> DataFrame:
         """The customer master."""

@@ -56,10 +56,10 @@ def make_dealers(
     dealers = dealer_types.pick(dealers, "dealer_type", F.col("dealer_id"))
     dealers = brands.pick(dealers, "oem_brand", F.col("dealer_id"))
     draws = Draws(seed, "dealers", "dealer_id")
-    country_code = F.upper(F.substring("country", 1, 2))
+    code = [F.lit("DLR"), F.upper(F.substring("country", 1, 2)), zero_padded("dealer_id", 4)]
     return dealers.withColumns(
         {
-            "dealer_code": F.concat_ws("-", F.lit("DLR"), country_code, zero_padded("dealer_id", 4)),
+            "dealer_code": F.concat_ws("-", *code),
             "dealer_name": F.concat_ws(" ", "city", "dealer_type"),
             "opened_date": draws.day("opened", date(2005, 1, 1), 6000),
             "latitude": draws.number("latitude", -30, 10, places=5),

@@ -1,19 +1,19 @@
 """The values that a generated column is drawn from."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from forecourt.functions.draws import Draws
 from forecourt.operators.ranking import number_rows
 
 
 class Vocabulary:
-    """An ordered list of values: short ones as a literal in the plan, long ones as a table."""
+    """An ordered list of texts or numbers: a short one as a literal, a long one as a table."""
 
-    def __init__(self, values: Sequence, data_type: DataType | str = "string"):
+    def __init__(self, values: Sequence[str | float], data_type: str = "string"):
         self._values = list(values)
         self._type = data_type
         self.size = len(self._values)
@@ -25,14 +25,13 @@ class Vocabulary:
         head = [row[0] for row in values.orderBy(column).limit(inline_limit + 1).collect()]
         if len(head) > inline_limit:
             return _LongVocabulary(values)
-        return Vocabulary(head, values.schema[0].dataType)
+        return Vocabulary(head, dict(values.dtypes)[column])
 
     def pick(self, rows: DataFrame, name: str, index: Column) -> DataFrame:
         """Add the entry at ``index``, counted from 0 and wrapping around; null if there is none."""
-        if not self.size:
-            return rows.withColumn(name, F.lit(None).cast(self._type))
-        entry = F.get(F.lit(self._values), (index % self.size).cast("int"))
-        return rows.withColumn(name, entry.cast(self._type))
+        # Spark folds this into one array constant. A literal per entry is far slower to plan.
+        entries = F.from_json(F.lit(json.dumps(self._values)), f"array<{self._type}>")
+        return rows.withColumn(name, F.get(entries, (index % max(self.size, 1)).cast("int")))
 
 
 class _LongVocabulary(Vocabulary):

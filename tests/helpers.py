@@ -3,14 +3,20 @@
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources.tables import ITEM_CHANGES, SOURCE_TABLES, Table
+from forecourt.sources.tables import ITEM_CHANGES, LAYERS, SOURCE_TABLES, Table
+from forecourt.sources.warehouse import Warehouse
 from tests.awkward import to_arrow
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 SPARK_TYPES = {
     "VARCHAR": {"string"},
     "INTEGER": {"int"},
@@ -65,14 +71,45 @@ def final_plan(rows: DataFrame) -> str:
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of the block."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a new session without a metastore finds it: the files, and nothing else."""
+    for layer in LAYERS:
+        for name in warehouse.table_names(layer):
+            warehouse.spark.sql(f"DROP TABLE {warehouse.schema_of(layer)}.{name}")
+    return Warehouse(warehouse.spark, warehouse.namespace, warehouse.root.path)
+
+
+@contextmanager
+def stopped_at(warehouse: Warehouse, method: str, table: Table, after: int = 0) -> Iterator[None]:
+    """Expect the block to die when it calls a warehouse method on the table ``after`` + 1 times."""
+    original, calls = getattr(warehouse, method), count()
+
+    def failing(target: Table, rows: DataFrame):
+        if target == table and next(calls) >= after:
+            raise RuntimeError("stopped on purpose")
+        return original(target, rows)
+
+    with patch.object(warehouse, method, failing), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
+def within_five_sigma(hits: int, trials: int, probability: float) -> bool:
+    """Whether a count is plausible for independent trials."""
+    expected = trials * probability
+    return abs(hits - expected) <= 5 * math.sqrt(expected * (1 - probability))
 
 
 def _same(left, right) -> bool:
@@ -82,4 +119,5 @@ def _same(left, right) -> bool:
 
 
 def _sort_key(row) -> list:
-    return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    values = (round(value, 6) if isinstance(value, float) else value for value in row)
+    return [(value is not None, value) for value in values]
