@@ -47,6 +47,7 @@ _ALL = (
     training.service_total_model,
     training.compare_service_models,
     training.batch_score_service_orders,
+    training.score_service_orders,
     acceptance.acceptance_suite,
     checks.table_presence_check,
     checks.consistency_report,

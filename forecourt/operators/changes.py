@@ -14,6 +14,7 @@ from forecourt.functions.keys import sort_prefix
 from forecourt.operators.joins import fits_broadcast
 from forecourt.operators.ranking import sorted_slices
 from forecourt.operators.survivors import dedupe_by_key
+from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import stored
 
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -69,7 +70,8 @@ def version_history(
         busy_keys = stored(busy_keys.select(*keys))
         quiet = _chain(events.join(busy_keys, list(keys), "left_anti"), keys)
         busy = events.join(busy_keys, list(keys), "left_semi")
-        slices = math.ceil(busy_rows / rows_per_task)
+        enough_for_all_tasks = 4 * shuffle_partitions(changes.sparkSession)
+        slices = min(math.ceil(busy_rows / rows_per_task), enough_for_all_tasks)
         chained = quiet.unionByName(_chain_in_slices(busy, keys, slices))
     else:
         chained = _chain(events, keys)

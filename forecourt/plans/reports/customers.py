@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import month_start
 from forecourt.functions.keys import names_vehicle, vehicle_key
-from forecourt.functions.money import money_sum, usd, usd_or_zero
+from forecourt.functions.money import cents, money_sum, usd, usd_or_zero
 from forecourt.operators.marts import valid_sales
 from forecourt.operators.ranking import top_k_per_group
 from forecourt.sources.inputs import Inputs, Source
@@ -27,13 +27,13 @@ def service_retention(spark: SparkSession, source: Source, within_days: int = 36
     visits = (
         _with_vehicle(inputs[ORDERS])
         .groupBy(F.col("vehicle").alias("serviced_vehicle"), "order_date")
-        .agg(F.count("*").alias("visits"), money_sum("total_usd").alias("spent"))
+        .agg(F.count("*").alias("visits"), F.sum(cents("total_usd").cast("bigint")).alias("cents"))
     )
     in_time = F.datediff("order_date", "sold_on").between(1, within_days)
     per_vehicle = (
         vehicles.join(visits, (F.col("vehicle") == F.col("serviced_vehicle")) & in_time, "left")
         .groupBy("vehicle", "sold_on")
-        .agg(F.sum("visits").alias("visits"), F.sum("spent").alias("spent"))
+        .agg(F.sum("visits").alias("visits"), F.sum("cents").alias("cents"))
     )
     return (
         per_vehicle.groupBy(month_start("sold_on").alias("sale_month"))
@@ -41,7 +41,7 @@ def service_retention(spark: SparkSession, source: Source, within_days: int = 36
             F.count("*").alias("vehicles_sold"),
             F.count("visits").alias("vehicles_returned"),
             F.zeroifnull(F.sum("visits")).alias("visit_count"),
-            usd_or_zero(F.sum("spent")).alias("service_total_usd"),
+            usd_or_zero(F.sum("cents") / 100).alias("service_total_usd"),
         )
         .withColumn("retention_rate", F.col("vehicles_returned") / F.col("vehicles_sold"))
     )

@@ -29,9 +29,9 @@ class Editions:
         return self.home / names[-1] if names else None
 
     def expired(self) -> list[Folder]:
-        """Editions that earlier runs left and nothing reads, for a retention policy to delete."""
-        names = self.home.subfolders_with(_PUBLISHED)
-        return [self.home / name for name in names[:-_EDITIONS_IN_USE]]
+        """Superseded and abandoned folders that nothing reads, for a retention policy to delete."""
+        in_use = self.home.subfolders_with(_PUBLISHED)[-_EDITIONS_IN_USE:]
+        return [self.home / name for name in self.home.subfolders() if in_use and name < in_use[0]]
 
     @contextmanager
     def publish(self) -> Iterator[Folder]:

@@ -77,12 +77,23 @@ class Warehouse:
             rows.write.mode("append").partitionBy(*table.partition_by).parquet(folder.path)
         return self.read(table)
 
-    def create_if_missing(self, table: Table, schema: StructType) -> None:
-        """Start the table empty, unless it exists."""
-        if not self.exists(table):
+    def prepare(self, table: Table, schema: StructType) -> None:
+        """Get a table ready for a stream: start it empty, or refresh it if it exists."""
+        if self.exists(table):
+            self.refresh(table)
+        else:
             with self._next_edition(table, schema):
                 pass
 
+    def refresh(self, table: Table) -> None:
+        """Make the catalog see all of the table's files.
+
+        A writer that stopped at the wrong moment can leave files in a partition it never entered.
+        """
+        if table.partition_by:
+            self.spark.catalog.recoverPartitions(self.name_of(table))
+        self.spark.catalog.refreshTable(self.name_of(table))
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a stored table, matching the columns by name.
 
@@ -97,11 +108,14 @@ class Warehouse:
 
     def register(self, table: Table, path: str, schema: StructType) -> None:
         """Make existing Parquet files the table's content. No file is copied or removed."""
-        name = self.name_of(table)
         self._refuse_if_managed(table)
-        columns = schema.toNullable()
+        name, columns = self.name_of(table), schema.toNullable()
         location, comment = _quoted(Folder(self.spark, path).path), _quoted(table.description)
-        if self.exists(table) and not table.partition_by and self.read(table).schema == columns:
+        present = self.read(table).schema if self.exists(table) and not table.partition_by else None
+        if present and columns[: len(present)] == present:
+            # Where altering the table is enough, readers never find it missing.
+            if added := columns[len(present) :]:
+                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             self.spark.sql(f"COMMENT ON TABLE {name} IS {comment}")
             return
@@ -112,7 +126,7 @@ class Warehouse:
             f"COMMENT {comment} LOCATION {location}"
         )
         if table.partition_by:
-            self.spark.catalog.recoverPartitions(name)
+            self.refresh(table)
 
     def editions(self, path: str) -> Editions:
         """The editions of a table, model or report kept at ``path`` below the root."""

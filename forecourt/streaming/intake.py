@@ -21,14 +21,14 @@ from forecourt.streaming.runner import catch_up, writer_for
 
 # Up to this size, 8 bytes per row of a batch are broadcast to pick out the stored sales with the
 # same ids. The other stored sales then stay out of the shuffle.
-_SMALL_BATCH_ROWS = 2_000_000
+_SMALL_BATCH_ROWS = 1_000_000
 
 
 def keep_sales(sales: DataFrame, dealers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each different sale once: to the accepted sales, or with a verdict to quarantine."""
     classified = _classify(sales, dealers)
-    warehouse.create_if_missing(ACCEPTED_SALES, classified.drop("verdict").schema)
-    warehouse.create_if_missing(QUARANTINED_SALES, classified.schema)
+    warehouse.prepare(ACCEPTED_SALES, classified.drop("verdict").schema)
+    warehouse.prepare(QUARANTINED_SALES, classified.schema)
     writer = writer_for(sales, warehouse, ACCEPTED_SALES)
     return writer.foreachBatch(lambda batch, _batch_id: take_in(batch, dealers, warehouse))
 

@@ -28,7 +28,7 @@ def keep_totals(totals: DataFrame, warehouse: Warehouse, table: Table) -> DataSt
     def publish(batch: DataFrame, _batch_id: int) -> None:
         warehouse.replace(table, batch)
 
-    warehouse.create_if_missing(table, totals.schema)
+    warehouse.prepare(table, totals.schema)
     return writer_for(totals, warehouse, table).outputMode("complete").foreachBatch(publish)
 
 

@@ -31,7 +31,9 @@ class ItemReplica:
 
     def start_from(self, items: DataFrame) -> None:
         """Fill the copy with a snapshot of the items, unless an earlier run has done so."""
-        if not self.warehouse.exists(ITEM_REPLICA):
+        if self.warehouse.exists(ITEM_REPLICA):
+            self.warehouse.refresh(ITEM_REPLICA)
+        else:
             feed_shape = inline_table(self.warehouse.spark, [], ITEM_CHANGES.schema)
             self._settle(feed_shape.unionByName(items, allowMissingColumns=True))
 

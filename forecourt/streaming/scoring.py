@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.ml.forest import Forest, predict
-from forecourt.plans.modeling.training import scoring_model
+from forecourt.plans.modeling.training import ensure_model
 from forecourt.sources.inputs import Inputs, Source
 from forecourt.sources.tables import LIVE_ORDER_SCORES, ORDERS
 from forecourt.sources.warehouse import Target, Warehouse, open_warehouse
@@ -24,7 +24,7 @@ def keep_scores(orders: DataFrame, model: PipelineModel, warehouse: Warehouse) -
         "predicted_usd",
         (F.col("total_usd") - F.col("predicted_usd")).alias("residual_usd"),
     )
-    warehouse.create_if_missing(LIVE_ORDER_SCORES, scores.schema)
+    warehouse.prepare(LIVE_ORDER_SCORES, scores.schema)
     writer = writer_for(scores, warehouse, LIVE_ORDER_SCORES)
     return writer.format("parquet").option("path", warehouse.folder_of(LIVE_ORDER_SCORES).path)
 
@@ -39,7 +39,7 @@ def stream_score_service_orders(
 ) -> DataFrame:
     """Score newly arrived orders with the stored model, which is trained first if it is missing."""
     inputs, warehouse = Inputs(spark, source), open_warehouse(spark, target)
-    model = scoring_model(inputs, warehouse, version, forest)
+    model = ensure_model(inputs, warehouse, version, forest).load()
     catch_up(keep_scores(inputs.stream(ORDERS, files_per_batch), model, warehouse))
-    spark.catalog.refreshTable(warehouse.name_of(LIVE_ORDER_SCORES))
+    warehouse.refresh(LIVE_ORDER_SCORES)
     return warehouse.read(LIVE_ORDER_SCORES)

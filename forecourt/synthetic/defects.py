@@ -64,8 +64,12 @@ def damage_sales(
     draws = Draws(seed, "sales defects", "_identity")
     zero_price = {"sale_price_usd": 0.0, "defect": "zero_price"}
     zeroed = set_values(rows, draws.chance("price", zero_price_rate), zero_price)
-    copies = copies_of_first(zeroed, duplicates, [draws.fraction("duplicate"), *rows.columns])
-    strays = top_k(rows, [draws.fraction("orphan"), *rows.columns], orphans, "_rank").withColumns(
+    # Ordering by copy number first takes a row's second copy only if there are too few others.
+    for_copies, for_orphans = (
+        ["_copy", draws.fraction(name), *sales.columns] for name in ("duplicate", "orphan")
+    )
+    copies = copies_of_first(zeroed, duplicates, for_copies)
+    strays = top_k(rows, for_orphans, orphans, "_rank").withColumns(
         {
             "sale_id": zero_padded(F.col("_rank") - 1, 6, "VS-ZZ"),
             "dealer_id": F.lit(UNASSIGNED_DEALER),
@@ -73,7 +77,7 @@ def damage_sales(
         }
     )
     parts = [zeroed, strays.drop("_rank"), copies.withColumn("defect", F.lit("duplicate"))]
-    return union_all(parts).drop("_identity")
+    return union_all(parts).select(*sales.columns, "defect")
 
 
 def damage_service_orders(
@@ -112,14 +116,14 @@ def damage_inventory(
         "date_replaced", draws.chance("hit", rate)
     )
     recent = {"last_movement_date": draws.day("date", RECENT_MOVEMENT_SINCE, days)}
-    damaged = set_values(obsolete, F.col("date_replaced"), recent).drop("_identity")
+    damaged = set_values(obsolete, F.col("date_replaced"), recent).drop("_copy", "_identity")
     in_use = rows.where(~holds(F.col("obsolete_flag"))).withColumn("date_replaced", F.lit(False))
     return in_use.unionByName(damaged)
 
 
 def _with_identity(rows: DataFrame, unique_key: Sequence[str] = ()) -> DataFrame:
-    """Add ``_identity``, a hash that differs even between copies, so each has its own chance."""
+    """Add ``_copy`` and ``_identity``, a hash that gives even exact copies a chance each."""
     if unique_key:
-        return rows.withColumn("_identity", F.xxhash64(*unique_key))
-    numbered = number_copies(rows, "_identity")
+        return rows.withColumns({"_copy": F.lit(0), "_identity": F.xxhash64(*unique_key)})
+    numbered = number_copies(rows, "_copy")
     return numbered.withColumn("_identity", F.xxhash64(*numbered.columns))

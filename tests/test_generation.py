@@ -268,6 +268,12 @@ def test_a_few_sales_are_each_copied_once(spark):
     assert tuples(counts) == [("duplicate", 3), ("none", 3), ("orphan", 3)]
 
 
+def test_a_mass_of_copies_does_not_crowd_out_other_sales(spark):
+    ids = ["hot"] * 5000 + [str(number) for number in range(100)]
+    damaged = defects.damage_sales(frame(spark, SALES, *({"sale_id": one} for one in ids)))
+    assert damaged.where("defect = 'duplicate'").select("sale_id").distinct().count() == 40
+
+
 def test_inflated_totals_are_rounded_to_the_cent_and_nulls_stay_null(spark):
     totals = [None, -0.02, 0.02, 10.01]
     orders = frame(spark, ORDERS, *({"service_order_id": "o", "total_usd": t} for t in totals))

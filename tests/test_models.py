@@ -146,6 +146,11 @@ def test_a_stored_model_scores_any_order_without_training(spark, tiny, awkward_t
     assert scored.select("model_version", "_scored_at").distinct().count() == 1
 
 
+def test_scoring_alone_needs_a_stored_model(spark, tiny, warehouse):
+    with pytest.raises(FileNotFoundError, match="v9"):
+        training.score_service_orders(spark, tiny, warehouse, version="v9")
+
+
 def test_monthly_errors_reveal_a_price_rise_that_the_model_never_saw(spark, small):
     rise = F.when(F.col("order_date") >= "2025-12-01", 200).otherwise(0)
     orders = clean_orders(Inputs(spark, small)).withColumns(

@@ -58,7 +58,7 @@ def test_a_new_session_finds_partitioned_tables_and_what_was_appended(spark, tmp
     warehouse = Warehouse(spark, "spaced", str(tmp_path / "a folder's name"))
     table = Table("log", "bronze", "Entries by code.", partition_by=("code",))
     rows = inline_table(spark, [("007", 1), ("010", 2)], "code string, n int")
-    warehouse.create_if_missing(table, rows.schema)
+    warehouse.prepare(table, rows.schema)
     warehouse.append(table, rows)
     warehouse.append(table, rows.select("n", "code").where("n = 1"))
     assert tuples(reopened(warehouse).read(table)) == [(1, "007"), (1, "007"), (2, "010")]
