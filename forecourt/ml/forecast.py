@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from forecourt.operators.timeseries import fill_calendar
 from forecourt.sources.scratch import checkpointed
 
+# For learning, a day counts as at most this many times the peak of the four weeks before it. One
+# bulk load booked on a single date would otherwise distort a year of forecasts.
+_SPIKE = 3
+
 
 def backtest_daily_counts(
     daily: DataFrame, entity: str, day: str, count: str, test_days: int = 28
@@ -32,7 +36,7 @@ def backtest_daily_counts(
         scored = points.withColumn("prediction", F.lit(0.0))
     else:
         # The normal equations need a single pass. A little ridge copes with collinear signals.
-        regression = LinearRegression(labelCol=count, solver="normal", regParam=1e-4)
+        regression = LinearRegression(labelCol="usual", solver="normal", regParam=1e-4)
         model = regression.fit(points.where(F.col(day) < test_start))
         scored = model.transform(points.where(F.col(day) >= test_start))
     forecast = F.greatest("prediction", F.lit(0.0)).alias("forecast")
@@ -49,16 +53,19 @@ def _with_signals(
     """
     days = Window.partitionBy(entity).orderBy(day)
     same_weekdays = Window.partitionBy(entity, F.dayofweek(day)).orderBy(day)
-    running = series.withColumns(
+    recent_peak = F.zeroifnull(F.max(count).over(days.rowsBetween(-28, -1)))
+    usual = F.col("usual")
+    running = series.withColumn("usual", F.least(count, _SPIKE * (recent_peak + 1))).withColumns(
         {
             "first_day": F.first(day).over(days),
-            "so_far": F.sum(count).over(days) - F.col(count),
-            "weekday_so_far": F.sum(count).over(same_weekdays) - F.col(count),
+            "last_week": F.lag(count, 7, 0).over(days),
+            "so_far": F.sum(usual).over(days) - usual,
+            "weekday_so_far": F.sum(usual).over(same_weekdays) - usual,
         }
     )
     means = {
-        "last_day": F.lag(count, 1, 0).over(days),
-        "last_week": F.lag(count, 7, 0).over(days),
+        "day_ago": F.lag(usual, 1, 0).over(days),
+        "week_ago": F.lag(usual, 7, 0).over(days),
         "week_mean": _trailing_mean("so_far", days, 7),
         "month_mean": _trailing_mean("so_far", days, 28),
         "year_mean": _trailing_mean("so_far", days, 364),

@@ -6,6 +6,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from forecourt.functions.columns import ColumnOrName, as_column
 from forecourt.operators.joins import union_all
+from forecourt.operators.layout import for_sketching
 
 # Sketches have 2**14 registers, for a standard error of about 0.8% in at most 16 KB.
 _SKETCH_BITS = 14
@@ -42,7 +43,8 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
         for name in rows.columns
     ]
     return (
-        hashes.agg(F.count("*").alias("row_count"), F.array(*columns).alias("columns"))
+        for_sketching(hashes)
+        .agg(F.count("*").alias("row_count"), F.array(*columns).alias("columns"))
         .select("row_count", F.inline("columns"))
         .select(
             "column_name",

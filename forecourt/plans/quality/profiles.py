@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt import definitions
 from forecourt.functions.dates import month_start
 from forecourt.operators.joins import align, union_all
+from forecourt.operators.layout import for_sketching
 from forecourt.operators.marts import with_dealer
 from forecourt.operators.metrics import grain_name
 from forecourt.operators.profiling import approximate_profile, distinct_sketch, exact_profile
@@ -59,20 +60,18 @@ def approx_sales_quantiles(
     spark: SparkSession, source: Source, rank_error: float = 0.001
 ) -> DataFrame:
     """Estimated quantiles of valid sales' price and delivery time per country and segment."""
-    # Four times the nominal accuracy leaves room for the error of merging many tasks' summaries.
-    accuracy = math.ceil(4 / rank_error)
+    # Twice the nominal accuracy leaves room for the error of merging many tasks' summaries.
+    shares, accuracy = list(QUANTILES.values()), math.ceil(2 / rank_error)
     measures = [
         F.struct(
             F.lit(name).alias("measure_name"),
             F.count(name).alias("value_count"),
-            F.percentile_approx(F.col(name).cast("double"), [*QUANTILES.values()], accuracy).alias(
-                "estimates"
-            ),
+            F.percentile_approx(F.col(name).cast("double"), shares, accuracy).alias("estimates"),
         )
         for name in ["sale_price_usd", "days_to_deliver"]
     ]
     return (
-        sales_with_country(Inputs(spark, source))
+        for_sketching(sales_with_country(Inputs(spark, source)))
         .groupBy("country", "segment")
         .agg(F.array(*measures).alias("measures"))
         .select("country", "segment", F.inline("measures"))
@@ -91,7 +90,7 @@ def approx_vehicles_serviced(spark: SparkSession, source: Source) -> DataFrame:
     orders = inputs[ORDERS].where(F.col("vin").isNotNull())
     dimensions = {"country": "country", "order_month": "month"}
     return (
-        with_dealer(orders, inputs[DEALERS], "country")
+        for_sketching(with_dealer(orders, inputs[DEALERS], "country"))
         .groupBy("country", month_start("order_date").alias("order_month"))
         .agg(F.count("*").alias("orders"), distinct_sketch("vin").alias("vehicles"))
         .rollup(*dimensions)

@@ -59,6 +59,11 @@ class Warehouse:
         listing = self.spark.sql(f"SHOW TABLES IN {self.schema_of(layer)}").collect()
         return sorted(row.tableName for row in listing if not row.isTemporary)
 
+    def partitions(self, table: Table) -> list[str]:
+        """The partitions that the catalog lists for a table. No file is looked at."""
+        listing = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").collect()
+        return [row.partition for row in listing]
+
     def exists(self, table: Table) -> bool:
         """Whether the table has been stored."""
         return self.spark.catalog.tableExists(self.name_of(table))
@@ -73,8 +78,8 @@ class Warehouse:
         The catalog turns to the new files only when they are complete. Until then the old table
         stays readable, so ``rows`` may be derived from it.
         """
-        with self._next_edition(table, rows.schema) as folder:
-            rows.write.mode("append").partitionBy(*table.partition_by).parquet(folder.path)
+        with self._next_edition(table, rows.schema) as empty_folder:
+            rows.write.mode("append").partitionBy(*table.partition_by).parquet(empty_folder.path)
         return self.read(table)
 
     def prepare(self, table: Table, schema: StructType) -> None:

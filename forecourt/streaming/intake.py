@@ -5,7 +5,9 @@ tables are the memory: a batch is compared with the stored sales of its own date
 new gets appended. A batch that is replayed after a crash is just another redelivery.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -35,19 +37,10 @@ def keep_sales(sales: DataFrame, dealers: DataFrame, warehouse: Warehouse) -> Da
 
 def take_in(batch: DataFrame, dealers: DataFrame, warehouse: Warehouse) -> None:
     """Store the sales of one delivery that are not stored yet."""
-    size, days = batch.agg(F.count("*"), F.collect_set("sale_date")).first()
-    if not size:
-        return
-    months = {day.replace(day=1) for day in days}
-    same_days = F.col("sale_month").isin(months) & F.col("sale_date").between(min(days), max(days))
-    known = stored_sales(warehouse).where(same_days).select(*batch.columns)
-    if size <= _SMALL_BATCH_ROWS:
-        ids = F.broadcast(batch.select(F.xxhash64("sale_id").alias("delivered")).distinct())
-        known = known.join(ids, F.xxhash64("sale_id") == F.col("delivered"), "left_semi")
-
-    # Stored sales are classified afresh, so that a copy meets its original even if the dealers have
-    # changed in between. Every row then goes through exactly one of the two comparisons.
-    arrived, known = _classify(batch, dealers), _classify(known, dealers)
+    # Stored sales are classified afresh, so that a copy meets its original even if the dealers
+    # have changed in between. Every row then goes through exactly one of the two comparisons.
+    arrived = _classify(batch, dealers)
+    known = _classify(_possible_originals(batch, warehouse).select(*batch.columns), dealers)
     accepted = F.col("verdict") == "accepted"
     for table, belongs in [(ACCEPTED_SALES, accepted), (QUARANTINED_SALES, ~accepted)]:
         warehouse.append(table, new_rows(arrived.where(belongs), known.where(belongs)))
@@ -75,6 +68,30 @@ def stream_sales_intake(
     )
 
 
+def _possible_originals(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The stored sales that a row of the batch could be a copy of.
+
+    For a small batch, a scan of just the stored ids and dates finds the days on which an id
+    recurs. Whole rows are then read for those days only, and usually there are none.
+    """
+    stored = stored_sales(warehouse)
+    if not any(map(warehouse.partitions, [ACCEPTED_SALES, QUARANTINED_SALES])):
+        return stored.limit(0)
+    size, days = batch.agg(F.count("*"), F.collect_set("sale_date")).first()
+    if size > _SMALL_BATCH_ROWS:
+        return stored.where(_sold_on(days))
+    ids = F.broadcast(batch.select(F.xxhash64("sale_id").alias("delivered")).distinct())
+    same_id = stored.join(ids, F.xxhash64("sale_id") == F.col("delivered"), "left_semi")
+    recurring = same_id.where(_sold_on(days)).agg(F.collect_set("sale_date")).first()[0]
+    return same_id.where(_sold_on(recurring))
+
+
+def _sold_on(days: list[date]) -> Column:
+    """A filter on the days that also names their months, so that Spark skips other partitions."""
+    months = {day.replace(day=1) for day in days}
+    return F.col("sale_month").isin(months) & F.col("sale_date").isin(days)
+
+
 def _classify(sales: DataFrame, dealers: DataFrame) -> DataFrame:
     return flag_known(sales, dealers, ["dealer_id"]).select(
         *sales.columns,

@@ -32,6 +32,20 @@ def copies_of_first(rows: DataFrame, count: int, order: Sequence[ColumnOrName])
     return rows.orderBy(*order).limit(count)
 
 
+def orphans_of_first(
+    rows: DataFrame,
+    count: int,
+    order: Sequence[ColumnOrName],
+    id_column: str,
+    id_prefix: str,
+    missing_parent: Mapping[str, object],
+) -> DataFrame:
+    """The first ``count`` rows in ``order``, with new ids and a key that no parent has."""
+    values = {name: F.lit(value) for name, value in missing_parent.items()}
+    values[id_column] = zero_padded(F.col("_rank") - 1, 6, id_prefix)
+    return top_k(rows, order, count, "_rank").withColumns(values).drop("_rank")
+
+
 def scaled(amount: ColumnOrName, factor: float) -> Column:
     """The amount times ``factor``, rounded to the cent."""
     return F.round(cents(amount) * factor) / 100
@@ -69,14 +83,13 @@ def damage_sales(
         ["_copy", draws.fraction(name), *sales.columns] for name in ("duplicate", "orphan")
     )
     copies = copies_of_first(zeroed, duplicates, for_copies)
-    strays = top_k(rows, for_orphans, orphans, "_rank").withColumns(
-        {
-            "sale_id": zero_padded(F.col("_rank") - 1, 6, "VS-ZZ"),
-            "dealer_id": F.lit(UNASSIGNED_DEALER),
-            "defect": F.lit("orphan"),
-        }
-    )
-    parts = [zeroed, strays.drop("_rank"), copies.withColumn("defect", F.lit("duplicate"))]
+    no_dealer = {"dealer_id": UNASSIGNED_DEALER}
+    strays = orphans_of_first(rows, orphans, for_orphans, "sale_id", "VS-ZZ", no_dealer)
+    parts = [
+        zeroed,
+        strays.withColumn("defect", F.lit("orphan")),
+        copies.withColumn("defect", F.lit("duplicate")),
+    ]
     return union_all(parts).select(*sales.columns, "defect")
 
 

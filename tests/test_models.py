@@ -66,10 +66,14 @@ def test_a_fifth_is_held_out_and_no_order_ever_changes_sides(spark, small):
 def test_the_training_grid_counts_every_row_and_does_not_grow_with_them(spark):
     rows = spark.range(200_000).selectExpr("id % 997 AS a", "id % 1009 AS b", "id % 997 + 0D AS y")
     grid = TrainingGrid(rows, FeatureSet("y", {"a": 8, "b": 4}))
-    cells, weight, total = grid.cells.agg(
-        F.count("*"), F.sum("_weight"), F.sum(F.col("_weight") * F.col("y"))
+    points, cells, weight, total = grid.points.agg(
+        F.count("*"),
+        F.count_distinct("_features"),
+        F.sum("_weight"),
+        F.sum(F.col("_weight") * F.col("y")),
     ).first()
-    assert (cells, weight) == (32, 200_000)
+    assert cells == 32 and points <= cells + 1000
+    assert weight == pytest.approx(200_000)
     assert total == pytest.approx(rows.agg(F.sum("y")).first()[0])
 
 
@@ -87,6 +91,27 @@ def test_a_forest_copes_with_empty_features_and_endless_levels(spark):
     assert len(held_out) == 300 and r_squared(*zip(*held_out)) > 0.9
 
 
+@pytest.mark.parametrize("size", [1, 3])
+def test_a_forest_can_be_fitted_on_as_few_rows_as_levels(spark, size):
+    rows = spark.range(size).selectExpr("id + 1D AS y", "id AS x", "string(id) AS tag")
+    model = fit_forest(rows, FeatureSet("y", {"x": 4}, ("tag",)))
+    assert all(0 <= row.guess <= size for row in predict(model, rows, "guess").collect())
+
+
+def test_a_forest_learns_what_only_a_category_tells(spark):
+    rows = spark.range(900).selectExpr("id % 9 * 5 % 9 + 0D AS y", "id AS x", "string(id % 9) AS k")
+    model = fit_forest(rows.where("x % 2 = 0"), FeatureSet("y", {"x": 16}, ("k",)), SMALL_FOREST)
+    held_out = predict(model, rows.where("x % 2 = 1"), "guess").select("y", "guess").collect()
+    assert r_squared(*zip(*held_out)) > 0.99
+
+
+def test_every_tree_sees_a_cell_that_holds_a_third_of_the_rows(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 50, id % 100) AS x")
+    rows = rows.selectExpr("x", "string(x = 50) AS kind", "if(x = 50, 900D, x) AS y")
+    model = fit_forest(rows, FeatureSet("y", {"x": 32}, ("kind",)), Forest(tree_count=20))
+    assert predict(model, rows.where("x = 50"), "guess").first().guess == pytest.approx(900)
+
+
 def test_training_without_rows_says_so(spark, empty_tables):
     with pytest.raises(NoTrainingRows):
         training.service_total_model(spark, empty_tables)
@@ -185,6 +210,14 @@ def test_the_forecast_beats_last_week_on_days_it_did_not_learn_from(spark, reque
     assert np.mean((predicted - actual) ** 2) < np.mean((naive - actual) ** 2)
 
 
+def test_one_bulk_load_in_the_history_does_not_spoil_the_forecast(spark, small):
+    orders = Inputs(spark, small)[ORDERS]
+    bulk = orders.withColumns({"dealer_id": F.lit(7), "order_date": F.lit(date(2025, 3, 5))})
+    found = service_demand_forecast(spark, {ORDERS.name: orders.union(bulk)}).collect()
+    actual, naive, predicted = np.array([row[2:] for row in found]).T
+    assert np.mean((predicted - actual) ** 2) < 0.6 * np.mean((naive - actual) ** 2)
+
+
 def test_a_forecast_never_sees_its_own_day(spark, tiny):
     orders, day = Inputs(spark, tiny)[ORDERS], date(2025, 12, 15)
     rush = orders.limit(200).withColumn("order_date", F.lit(day))

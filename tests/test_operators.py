@@ -54,6 +54,7 @@ def test_a_dealer_with_two_countries_does_not_double_its_sales(spark):
     facts = inline_table(spark, [(1, 10), (2, 20), (None, 30)], "id int, amount int")
     dimension = inline_table(spark, [(1, "A"), (1, "B")], "id int, country string")
     assert tuples(lookup(facts, dimension, ["id"], ["country"])) == [(1, 10, "B")]
+    assert tuples(lookup(facts, dimension, ["id"])) == [(1, 10)]
     flagged = [(None, 30, False), (1, 10, True), (2, 20, False)]
     assert tuples(flag_known(facts, dimension, ["id"])) == flagged
 
