@@ -1,7 +1,5 @@
 """Summaries of the sales, service and stock facts, shared by batch jobs and streams."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,9 +143,7 @@ def daily_kpis(
     ).fillna(0, ["vehicle_revenue_usd", "units_sold", "service_revenue_usd", "parts_revenue_usd"])
 
 
-def current_stock(
-    inventory: DataFrame, keys: Sequence[str] = ("dealer_id", "part_number")
-) -> DataFrame:
+def current_stock(inventory: DataFrame) -> DataFrame:
     """The latest count of each dealer's spares. Of recounts on one day, the most cautious wins."""
     lowest_first = [
         -F.col("on_hand_qty").cast("bigint"),
@@ -156,4 +152,4 @@ def current_stock(
         -F.unix_date("last_movement_date"),
         ~F.col("obsolete_flag"),
     ]
-    return dedupe_by_key(inventory, keys, ["snapshot_date", *lowest_first])
+    return dedupe_by_key(inventory, ["dealer_id", "part_number"], ["snapshot_date", *lowest_first])

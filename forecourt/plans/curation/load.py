@@ -16,6 +16,7 @@ from forecourt.sources.warehouse import Target, Warehouse, open_warehouse
 def warehouse_load(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Store the eight source tables as they are, defects included, and report what was stored."""
     inputs, warehouse = Inputs(spark, source), open_warehouse(spark, target)
+    inputs.require({table: table.columns for table in SOURCE_TABLES})
     run_together(spark, lambda table: warehouse.replace(table, inputs[table]), SOURCE_TABLES)
     return describe_tables(warehouse, SOURCE_TABLES)
 

@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from forecourt.session import run_together
 from forecourt.sources.folders import Folder, escape_glob
 from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Warehouse
@@ -77,14 +78,15 @@ class Inputs:
 
         A declared schema would otherwise read a column that is missing as all nulls.
         """
-        faults = []
-        for table, columns in needed.items():
+
+        def fault(table: Table) -> str | None:
             try:
-                if missing := missing_columns(self.as_stored(table), columns):
-                    faults.append(f"{table.name} lacks {', '.join(missing)}")
+                missing = missing_columns(self.as_stored(table), needed[table])
             except (AnalysisException, KeyError):
-                faults.append(f"{table.name} is missing")
-        if faults:
+                return f"{table.name} is missing"
+            return f"{table.name} lacks {', '.join(missing)}" if missing else None
+
+        if faults := list(filter(None, run_together(self.spark, fault, needed))):
             raise SchemaError("; ".join(faults))
 
 

@@ -13,7 +13,7 @@ from forecourt.functions.columns import ColumnOrName
 from forecourt.functions.draws import Draws
 from forecourt.functions.keys import zero_padded
 from forecourt.sources.tables import CUSTOMERS, HEADERS, ITEMS, MATERIALS
-from forecourt.synthetic.retail import DAYS, FIRST_DAY, SEED
+from forecourt.synthetic.retail import DAYS, FIRST_DAY, SEED, row_numbers
 from forecourt.synthetic.vocabulary import Vocabulary, draw_columns
 
 # The client and the unit of measure of all generated rows.
@@ -34,7 +34,7 @@ def make_customers(
         "regio": zero_padded(draws.below("province", 30), 2),
         "pstlz": zero_padded(draws.below("postal code", 99_999), 6),
     }
-    rows = draw_columns(spark.range(count), draws, land1=countries)
+    rows = draw_columns(row_numbers(spark, count), draws, land1=countries)
     return rows.withColumns(columns).select(*CUSTOMERS.columns)
 
 
@@ -52,7 +52,7 @@ def make_materials(
         "ntgew": draws.number("net weight", 0, 1800, places=3),
         "maktx": F.concat_ws(" ", F.lit("Material"), "id"),
     }
-    rows = draw_columns(spark.range(count), draws, mtart=material_types)
+    rows = draw_columns(row_numbers(spark, count), draws, mtart=material_types)
     return rows.withColumns(columns).select(*MATERIALS.columns)
 
 
@@ -76,7 +76,7 @@ def make_headers(
         "kunnr": _customer_number(draws.below("customer", customer_count)),
         "vdatu": draws.day("delivery", FIRST_DAY + timedelta(4), DAYS),
     }
-    rows = draw_columns(spark.range(count), draws, auart=document_types, vkorg=sales_orgs)
+    rows = draw_columns(row_numbers(spark, count), draws, auart=document_types, vkorg=sales_orgs)
     return rows.withColumns(columns).select(*HEADERS.columns)
 
 

@@ -4,6 +4,7 @@ Each fact row is a pure function of its number and the seed, so tasks make their
 without any shuffle, and a table of any size comes out the same on any cluster.
 """
 
+import math
 from collections.abc import Mapping
 from datetime import date
 
@@ -29,6 +30,14 @@ DAYS = 730
 ORDER_STATUSES = {"Closed": 0.85, "Open": 0.1425, "Cancelled": 0.0075}
 
 
+def row_numbers(spark: SparkSession, count: int, rows_per_task: int = 5_000_000) -> DataFrame:
+    """The ``id`` values below ``count``, in enough tasks to keep files and retries small."""
+    tasks = math.ceil(count / rows_per_task)
+    if tasks > spark.sparkContext.defaultParallelism:
+        return spark.range(count, numPartitions=tasks)
+    return spark.range(count)
+
+
 def dealer_cities(dealers: DataFrame, hubs: int = 4) -> DataFrame:
     """The ``country``, ``city``, ``region`` and ``is_hub`` of a dealer table's cities.
 
@@ -80,7 +89,7 @@ def make_sales(
     draws = Draws(seed, "sales", "id")
     price = draws.number("price", 15_000, 75_000, places=2)
     rows = draw_columns(
-        spark.range(count), draws, dealer_id=dealer_ids, oem_brand=brands, segment=segments
+        row_numbers(spark, count), draws, dealer_id=dealer_ids, oem_brand=brands, segment=segments
     )
     return rows.withColumns(
         {
@@ -112,7 +121,9 @@ def make_service_orders(
     hours = draws.number("hours", 0.5, 8.5, places=1)
     parts = draws.number("parts", 0, 900, places=2)
     labor = cents(hours * LABOR_RATE_USD) / 100
-    rows = draw_columns(spark.range(count), draws, dealer_id=dealer_ids, service_type=service_types)
+    rows = draw_columns(
+        row_numbers(spark, count), draws, dealer_id=dealer_ids, service_type=service_types
+    )
     return rows.withColumns(
         {
             "service_order_id": zero_padded("id", 8, "SO-"),
@@ -138,7 +149,9 @@ def make_inventory(
 ) -> DataFrame:
     """Stock counts that cycle through the part numbers, 12% of them obsolete."""
     draws = Draws(seed, "inventory", "id")
-    rows = draw_columns(spark.range(count), draws, dealer_id=dealer_ids, part_category=categories)
+    rows = draw_columns(
+        row_numbers(spark, count), draws, dealer_id=dealer_ids, part_category=categories
+    )
     return rows.withColumns(
         {
             "snapshot_date": draws.day("snapshot", date(2026, 1, 1), 180),

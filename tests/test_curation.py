@@ -90,11 +90,12 @@ def test_cleared_alerts_vanish(spark, awkward_tables, empty_tables, warehouse):
     assert warehouse.read(tables.ALERTS).isEmpty()
 
 
-def test_a_refresh_writes_nothing_if_an_input_lacks_a_column(spark, frames, warehouse):
+@pytest.mark.parametrize("job", [warehouse_load, scheduled_refresh], ids=["load", "refresh"])
+def test_nothing_is_written_if_an_input_lacks_a_column(spark, frames, warehouse, job):
     frames[SALES.name] = frames[SALES.name].drop("units")
     with pytest.raises(SchemaError, match="units"):
-        scheduled_refresh(spark, frames, warehouse)
-    assert not any(map(warehouse.exists, DERIVED))
+        job(spark, frames, warehouse)
+    assert not any(map(warehouse.exists, tables.ALL_TABLES))
 
 
 def test_a_stopped_refresh_resumes_and_a_finished_one_starts_over(spark, tiny, warehouse):

@@ -19,6 +19,7 @@ from forecourt.sources.tables import DEALERS, INVENTORY, ORDERS, SALES, SOURCE_T
 from forecourt.synthetic import defects
 from forecourt.synthetic.blueprint import Blueprint
 from forecourt.synthetic.generator import Generator
+from forecourt.synthetic.retail import row_numbers
 from forecourt.synthetic.vocabulary import Vocabulary
 from tests.helpers import frame, settings, tuples, within_five_sigma
 
@@ -197,6 +198,10 @@ def test_the_two_document_tables_join_to_the_single_one(spark, tiny):
     assert tuples(joined.select(single.columns)) == tuples(single)
 
 
+def test_a_large_table_is_made_by_more_tasks_than_there_are_cores(spark):
+    assert row_numbers(spark, 10**10).rdd.getNumPartitions() == 2000
+
+
 def test_a_long_vocabulary_picks_the_same_values_as_a_short_one(spark, awkward_tables):
     sales = Inputs(spark, awkward_tables)[SALES]
     short, long = (
