@@ -1,6 +1,6 @@
-"""Accept a column by name or as an expression."""
+"""Naming columns, and accepting one by name or as an expression."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -9,3 +9,11 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column that ``value`` names, or ``value`` itself if it is already an expression."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until it is the name of no column of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

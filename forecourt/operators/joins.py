@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.columns import spare_name
 from forecourt.functions.keys import sort_prefix
 from forecourt.operators.survivors import dedupe_by_key
 from forecourt.session import shuffle_partitions
@@ -35,13 +36,15 @@ def skew_join(
     keys: Sequence[str],
     how: str = "inner",
     keys_from: DataFrame | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join many different rows to at most one each, when a few keys may hold most of the many.
 
     A right side that passes the size check is broadcast, and a left side as small needs no help.
     Otherwise one pass over the key columns finds the hot keys. Their left rows are salted over all
     shuffle partitions, and only their own right rows are repeated to meet them. If ``left`` is
-    costly to compute, ``keys_from`` can name a cheaper table with the same keys.
+    costly to compute, ``keys_from`` can name a cheaper table with the same keys. The salt is a
+    hash of the columns ``salt_by``, or else of the whole row.
     """
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys), how)
@@ -50,14 +53,27 @@ def skew_join(
         return left.join(right, list(keys), how)
     key_hash = sort_prefix(*keys)
     hashes = keys_from.select(key_hash.alias("key"))
-    is_hot = key_hash.isin(hashes.freqItems(["key"], _HOT_SHARE).first()[0])
+    if not (hot := _hot_keys(hashes)):
+        return left.join(right, list(keys), how)
+    is_hot = key_hash.isin(hot)
     salt_count = _SALTS_PER_PARTITION * shuffle_partitions(left.sparkSession)
     salts = F.when(is_hot, salt_count).otherwise(1)
-    salted = left.withColumn("_slot", key_hash.bitwiseXOR(F.pmod(F.hash(*left.columns), salts)))
-    repeated = right.withColumn("_slot", F.explode(F.sequence(F.lit(0), salts - 1))).withColumn(
-        "_slot", key_hash.bitwiseXOR(F.col("_slot"))
+    salt, slot = F.pmod(F.hash(*(salt_by or ["*"])), salts), spare_name(left, "_slot")
+    salted = left.withColumn(slot, key_hash.bitwiseXOR(salt))
+    repeated = right.withColumn(slot, F.explode(F.sequence(F.lit(0), salts - 1))).withColumn(
+        slot, key_hash.bitwiseXOR(F.col(slot))
     )
-    return salted.join(repeated, ["_slot", *keys], how).drop("_slot")
+    return salted.join(repeated, [slot, *keys], how).drop(slot)
+
+
+def _hot_keys(hashes: DataFrame) -> list[int]:
+    """The values of ``key`` that hold a hot share of the rows.
+
+    A sketch of fixed size never counts a value too low, and errs by a fraction of the hot share.
+    """
+    most = round(1 / _HOT_SHARE)
+    top, total = hashes.selectExpr(f"approx_top_k(key, {most}, {20 * most})", "count(*)").first()
+    return [each["item"] for each in top or () if each["count"] >= _HOT_SHARE * total]
 
 
 def lookup(

@@ -47,8 +47,12 @@ class Folder:
 
     def write_text(self, name: str, text: str = "") -> None:
         """Create a small UTF-8 file. It is an error if the file exists."""
+        self.write_bytes(name, text.encode("utf-8"))
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file. It is an error if the file exists."""
         with closing(self._files.create(self._entry(name), False)) as stream:
-            stream.write(bytearray(text, "utf-8"))
+            stream.write(bytearray(content))
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""

@@ -68,22 +68,6 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The warehouse as a new session without a metastore finds it: the files, and nothing else."""
     for layer in LAYERS:

@@ -16,10 +16,11 @@ from forecourt.plans.curation.refresh import scheduled_refresh
 from forecourt.plans.reports.alerts import alert_board
 from forecourt.plans.reports.sales import market_share
 from forecourt.plans.sql import equivalent_sql
+from forecourt.session import settings
 from forecourt.sources import tables
 from forecourt.sources.inputs import Inputs, SchemaError
 from forecourt.sources.tables import FLAT_DOCUMENTS, ITEM_CHANGES, SALES, SOURCE_TABLES
-from tests.helpers import NO_BROADCAST, assert_matches_sql, reopened, settings, stopped_at, tuples
+from tests.helpers import NO_BROADCAST, assert_matches_sql, reopened, stopped_at, tuples
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2026, 4, day, tzinfo=UTC) for day in (6, 7, 8))
 DERIVED = [FLAT_DOCUMENTS, tables.SERVICE_SUMMARY, tables.DEALER_MONTHLY_SALES, tables.DAILY_KPIS]

@@ -13,6 +13,7 @@ from forecourt.plans.generation import imitations, injection
 from forecourt.plans.generation.build import synthetic_warehouse_build
 from forecourt.plans.quality.checks import consistency_report
 from forecourt.plans.quality.reconciliation import erp_broken_references
+from forecourt.session import settings
 from forecourt.sources import tables
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.tables import DEALERS, INVENTORY, ORDERS, SALES, SOURCE_TABLES
@@ -21,7 +22,7 @@ from forecourt.synthetic.blueprint import Blueprint
 from forecourt.synthetic.generator import Generator
 from forecourt.synthetic.retail import row_numbers
 from forecourt.synthetic.vocabulary import Vocabulary
-from tests.helpers import frame, settings, tuples, within_five_sigma
+from tests.helpers import frame, tuples, within_five_sigma
 
 SEEDED_JOBS = [
     imitations.generate_dealers,

@@ -21,9 +21,10 @@ from forecourt.operators.statistics import correlation, median_amount
 from forecourt.operators.survivors import dedupe_by_key, new_rows, number_copies
 from forecourt.operators.timeseries import fill_calendar, temporal_features, year_earlier
 from forecourt.plans.quality.defects import sale_price_outliers
+from forecourt.session import settings
 from forecourt.sources.inputs import Inputs, inline_table
 from forecourt.sources.tables import DEALERS, ITEM_CHANGES, ORDERS, SALES
-from tests.helpers import NO_BROADCAST, assert_same_rows, duck, frame, settings, tuples
+from tests.helpers import NO_BROADCAST, assert_same_rows, duck, frame, tuples
 
 DAY = date(2024, 5, 6)
 

@@ -12,9 +12,10 @@ from forecourt.operators.joins import lookup
 from forecourt.operators.rules import count_offenders
 from forecourt.plans.quality.checks import consistency_rules
 from forecourt.plans.sql import equivalent_sql
+from forecourt.session import settings
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.tables import DEALERS, ORDERS, SALES
-from tests.helpers import NO_BROADCAST, final_plan, settings
+from tests.helpers import NO_BROADCAST, final_plan
 
 READ_ONLY_JOBS = [
     name
