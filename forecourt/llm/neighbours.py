@@ -1,0 +1,43 @@
+"""Pairing each row with its neighbour in the order of ids, without one task seeing all rows."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from forecourt.functions.columns import spare_name
+from forecourt.session import shuffle_partitions
+
+# Ranges fall on partitions at random, so it takes several per partition to load them evenly.
+_RANGES_PER_PARTITION = 8
+
+
+def with_predecessor(rows: DataFrame, row_id: str, value: str, into: str) -> DataFrame:
+    """Add the ``value`` of the row with the next smaller integer id; the smallest gets the largest's.
+
+    Ids are cut into ranges of equal size. The last row of a range also visits the next range, so one
+    shuffle does. Null ids come first, and rows with the same id are ordered by their values.
+    """
+    place = F.coalesce(F.col(row_id).cast("long"), F.lit(-(2**63)))
+    count = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shares = F.expr(f"array({', '.join(f'{step / count}D' for step in range(count))})")
+    inner, last = rows.agg(F.percentile_approx(place, shares, 10 * count), F.max(place)).first()
+    ends = sorted({*(inner or ()), last or 0})
+    table = F.expr(f"array({', '.join(f'{end}L' for end in ends)})")
+
+    home, visit = spare_name(rows, "_range"), spare_name(rows, "_visit")
+    is_last = table[F.col(home)] == place
+    dealt = rows.withColumn(home, _count_below(table, len(ends), place)).withColumn(
+        visit, F.explode(F.sequence(F.lit(0), is_last.cast("int")))
+    )
+    in_range = Window.partitionBy((F.col(home) + F.col(visit)) % len(ends))
+    before = F.lag(value).over(in_range.orderBy(F.desc(visit), place, value))
+    return dealt.withColumn(into, before).where(F.col(visit) == 0).drop(home, visit)
+
+
+def _count_below(table: Column, size: int, value: Column) -> Column:
+    """How many elements of a sorted array are less than the value, by binary search."""
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda low, step: F.when(F.get(table, low + step - 1) < value, low + step).otherwise(low),
+    )
