@@ -110,8 +110,8 @@ class TextEncoder:
         spots = np.flatnonzero(data[1:-1] < ord("A")) + 1
         before, here, after = data[spots - 1], data[spots], data[spots + 1]
         after_letter = (before | np.uint8(32)) - np.uint8(ord("a")) < 26
-        safe = is_blank(here) & self._begins_word[after] | self._is_mark[here] & after_letter
-        cuts[spots[safe]] = True
+        before_word = is_blank(here) & self._begins_word[after] & ~cuts[spots + 1]
+        cuts[spots[before_word | self._is_mark[here] & after_letter]] = True
         cuts = np.flatnonzero(cuts)
         parts = arrays.to_binary(data, cuts).dictionary_encode()
         ids, offsets = self._cache.ids(parts.dictionary, parts.indices.to_numpy())
