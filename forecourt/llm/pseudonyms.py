@@ -102,12 +102,13 @@ def _formats(day_first: bool) -> list[_Format]:
     local, label = r"[A-Za-z0-9._%+-]", r"[A-Za-z0-9-]{1,63}+"
     iban = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
     grouped = r"\d{3}(?<gap>[ -])(?:\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{6}\k<gap>\d{4,5})"
-    north_american = r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
+    with_plus_one = r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}"
+    domestic = r"(?:1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
     return [
         _Format("email", rf"(?<!{local}){local}{{1,64}}+@{label}(?:\.{label}){{1,8}}", _email),
         _Format("iban", rf"(?<!\w){iban}(?!\w)", _iban),
-        _Format("card", rf"(?<!\w)(?<!\d\.)[2-6](?:\d{{12,18}}|{grouped})(?!\w)", _card),
-        _Format("phone", apart(rf"{north_american}|\+1 ?[2-9]\d\d[2-9]\d{{6}}"), _american_phone),
+        _Format("card", rf"(?<!\w)(?<!\d\.)[2-9](?:\d{{12,18}}|{grouped})(?!\w)", _card),
+        _Format("phone", apart(f"{with_plus_one}|{domestic}"), _american_phone),
         _Format("phone", r"(?<!\w)\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}(?!\d)", _world_phone),
         _Format("ssn", apart(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"), _social_security),
         _Format("ip", apart(rf"{_OCTET}(?:\.{_OCTET}){{3}}", "."), _ip_address),
@@ -174,13 +175,16 @@ def _card(value: Column, cipher: Feistel) -> Column:
 
 
 def _american_phone(value: Column, cipher: Feistel) -> Column:
-    """Area code and exchange begin with 2 to 9."""
-    lowest = F.array(*map(F.lit, (2, 0, 0, 2, 0, 0, 0, 0, 0, 0)))
+    """Area code and exchange begin with 2 to 9. One that was mistyped with 0 or 1 stays so."""
+
+    def permuted(number: Column) -> Column:
+        lowest = F.transform(number, lambda n, at: F.when(at.isin(0, 3) & (n > 1), 2).otherwise(0))
+        highest = F.transform(number, lambda n, at: F.when(at.isin(0, 3) & (n < 2), 1).otherwise(9))
+        return _permute_between(cipher, "phone", number, lowest, highest)
 
     def rewrite(digits: Column) -> Column:
-        highest = F.array_repeat(F.lit(9), 10)
-        number = _permute_between(cipher, "phone", F.slice(digits, -10, 10), lowest, highest)
-        return _refill(value, F.concat(F.slice(digits, 1, F.size(digits) - 10), number))
+        prefix, number = F.slice(digits, 1, F.size(digits) - 10), F.slice(digits, -10, 10)
+        return _refill(value, F.concat(prefix, let(number, permuted)))
 
     return let(_digits(value), rewrite)
 
