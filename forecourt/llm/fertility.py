@@ -48,28 +48,31 @@ class Band:
     """The values of one measure that a group of documents accepts.
 
     The band reaches ``spread`` interquartile ranges from the group's median, and at least ``below``
-    and ``above``. It never passes ``lowest`` and ``highest``, which catch a group that is all junk.
+    and ``above``. A short text is measured less exactly, and gets ``noise`` over the root of its
+    number of words on top. ``lowest`` and ``highest`` always hold, for a group that is all junk.
     """
 
     below: float
     above: float
+    noise: float
     lowest: float
     highest: float
     spread: float = 3.0
 
-    def around(self, quartiles: Column) -> Column:
-        """The limits ``(low, high)`` for a group with these three quartiles."""
+    def accepts(self, value: Column, quartiles: Column, n_words: Column) -> Column:
+        """Whether the value is within the band of a group with these three quartiles."""
         median, reach = quartiles[1], self.spread * (quartiles[2] - quartiles[0])
-        low = F.greatest(median - F.greatest(reach, F.lit(self.below)), F.lit(self.lowest))
-        high = F.least(median + F.greatest(reach, F.lit(self.above)), F.lit(self.highest))
-        return F.struct(low.alias("low"), high.alias("high"))
+        leeway = self.noise / F.sqrt(F.greatest(n_words, F.lit(1)))
+        low = median - F.greatest(reach, self.below + leeway)
+        high = median + F.greatest(reach, self.above + leeway)
+        return value.between(low, high) & value.between(self.lowest, self.highest)
 
 
 BANDS = {
-    "chars_per_token": Band(below=0.6, above=1.5, lowest=0.2, highest=12.0),
-    "chars_per_piece": Band(below=0.5, above=1.5, lowest=0.3, highest=12.0),
-    "byte_fallback_share": Band(below=1.0, above=0.05, lowest=0.0, highest=0.8),
-    "token_entropy": Band(below=2.0, above=16.0, lowest=3.0, highest=16.0),
+    "chars_per_token": Band(below=0.6, above=1.5, noise=1.5, lowest=0.2, highest=12),
+    "letters_per_piece": Band(below=0.28, above=1.5, noise=1.2, lowest=0.3, highest=12),
+    "byte_fallback_share": Band(below=1, above=0.05, noise=0.3, lowest=0, highest=0.8),
+    "token_entropy": Band(below=0.6, above=16, noise=6, lowest=3, highest=16),
 }
 
 
@@ -79,16 +82,16 @@ def measure_fertility(
     """Add the `BASE_COUNTS`, the ``script`` of most letters, and four measures of each text.
 
     ``chars_per_token`` and ``token_entropy`` (in bits) come from a byte-level tokenizer.
-    ``chars_per_piece`` and ``byte_fallback_share`` come from a SentencePiece model, applied to each
-    word. A null text counts as empty, and a measure without tokens is 0. Every row stays, and
-    columns with these names are replaced.
+    ``letters_per_piece`` (digits count too) and ``byte_fallback_share`` come from a SentencePiece
+    model, applied to each word. A null text counts as empty, and a measure without tokens is 0.
+    Every row stays, and columns with these names are replaced.
     """
     tokens, pieces = (VocabularyFile(docs.sparkSession, file) for file in (tokenizer, piece_model))
 
     def measure(piece: pa.RecordBatch) -> Columns:
         words = Words(piece["text"])
         counts = text_statistics(words)
-        n_chars, scripts = _characters(words)
+        n_chars, n_letters, scripts = _characters(words)
         ids, offsets = tokens.load(TextEncoder).encode(piece["text"])
         n_pieces, n_bytes = pieces.load(_PieceCounter).count(words)
         return {
@@ -96,7 +99,7 @@ def measure_fertility(
             "script": scripts,
             "chars_per_token": n_chars / np.maximum(np.diff(offsets), 1),
             "token_entropy": _entropy(ids, offsets),
-            "chars_per_piece": counts["word_chars"] / np.maximum(n_pieces, 1),
+            "letters_per_piece": (n_letters + counts["n_digits"]) / np.maximum(n_pieces, 1),
             "byte_fallback_share": n_bytes / np.maximum(n_pieces, 1),
         }
 
@@ -168,23 +171,24 @@ def _entropy(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.bincount(owners, shares * np.log2(1 / shares), len(lengths)).astype(float)
 
 
-def _characters(words: Words) -> tuple[np.ndarray, list[str]]:
-    """Per text: its code points, and the script of most letters. A tie goes to the earlier one."""
+def _characters(words: Words) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Per text: code points, letters, and the script of most. A tie goes to the earlier script."""
     names = np.array(["None", *SCRIPTS, "Other"])
     points, offsets = arrays.code_points(words.data, words.bounds)
     lengths = np.diff(offsets)
     cells = np.repeat(np.arange(len(lengths)) * len(names), lengths) + _script_table()[points]
     counts = np.bincount(cells, minlength=len(lengths) * len(names)).reshape(-1, len(names))
     counts[:, 0] = 0
-    return lengths, names[counts.argmax(axis=1)].tolist()
+    return lengths, counts.sum(axis=1), names[counts.argmax(axis=1)].tolist()
 
 
 @cache
 def _script_table() -> np.ndarray:
-    """For each code point: 0 if it is no letter, or else its script's number from 1."""
+    """For each code point: 0 unless it is a letter or a mark, and else its script's number."""
     characters = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "replace")
-    known = "|".join(rf"([\p{{L}}&&\p{{Script={name}}}]+)" for name in SCRIPTS)
+    letter = r"[\p{L}\p{M}]"
+    known = "|".join(rf"([{letter}&&\p{{Script={name}}}]+)" for name in SCRIPTS)
     table = np.zeros(len(characters), np.uint8)
-    for letters in regex.finditer(rf"(?V1)(?=\p{{L}})(?:{known}|(.))", characters):
+    for letters in regex.finditer(rf"(?V1)(?={letter})(?:{known}|(.))", characters):
         table[letters.start() : letters.end()] = letters.lastindex
     return table
