@@ -61,7 +61,7 @@ class MergeTable:
     """The merges of a vocabulary, sorted by the key of their pair."""
 
     def __init__(self, merges: np.ndarray):
-        """``merges`` has a row per rank: the ids of the left part, the right part and the result."""
+        """``merges`` has a row per rank, with the ids of the two parts and of the result."""
         lefts, rights, self._results = merges.astype(np.int64).reshape(-1, 3).T
         keys = lefts << 32 | rights
         self._ranks = np.argsort(keys)

@@ -6,7 +6,7 @@ before. Position ids and attention intervals make each path look as if it stood
 dealt out in ranges and a tree is bounded, so a very common opening is spread over many tasks.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -34,22 +34,25 @@ class _Turn(NamedTuple):
 @dataclass
 class _Node:
     turn: _Turn
-    number: int
-    parent: int | None
-    start: int
-    position: int
-    ancestors: list[tuple[int, int]]
+    number: int = 0
+    parent: int | None = None
+    start: int = 0
+    position: int = 0
+    ancestors: Sequence[tuple[int, int]] = ()
     n_conversations: int = 0
 
     @property
     def end(self) -> int:
         return self.start + len(self.turn.ids)
 
-    def visible(self) -> list[tuple[int, int]]:
-        """The intervals that a child attends to: the ancestors' and this turn's, joined if adjacent."""
+    def child(self, turn: _Turn, after: "_Node") -> "_Node":
+        """A turn that follows this one in a conversation, and ``after`` in the tree's tokens."""
         if self.ancestors and self.ancestors[-1][1] == self.start:
-            return [*self.ancestors[:-1], (self.ancestors[-1][0], self.end)]
-        return [*self.ancestors, (self.start, self.end)]
+            visible = [*self.ancestors[:-1], (self.ancestors[-1][0], self.end)]
+        else:
+            visible = [*self.ancestors, (self.start, self.end)]
+        position = self.position + len(self.turn.ids)
+        return _Node(turn, after.number + 1, self.number, after.end, position, visible)
 
 
 def format_chat_trees(
@@ -128,7 +131,8 @@ def read_conversations(trees: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame
     schema = f"""
         conv_id {type_of(trees, F.get("conversations", 0).conv_id)}, formatted string,
         turns array<struct<role: string, text: string>>, loss_text string"""
-    return map_pieces(trees.select("input_ids", "loss_mask", "turns", "conversations"), read, schema)
+    needed = trees.select("input_ids", "loss_mask", "turns", "conversations")
+    return map_pieces(needed, read, schema)
 
 
 class _Tree:
@@ -153,12 +157,7 @@ class _Tree:
     def add(self, conversation: object, turns: list[_Turn]) -> None:
         del self.path[self.shared(turns) :]
         for turn in turns[len(self.path) :]:
-            if self.path:
-                parent, start = self.path[-1], self.nodes[-1].end
-                position = parent.position + len(parent.turn.ids)
-                node = _Node(turn, len(self.nodes), parent.number, start, position, parent.visible())
-            else:
-                node = _Node(turn, 0, None, 0, 0, [])
+            node = self.path[-1].child(turn, after=self.nodes[-1]) if self.path else _Node(turn)
             self.nodes.append(node)
             self.path.append(node)
         for node in self.path:

@@ -19,8 +19,9 @@ class Feistel:
     """An alternating Feistel network whose two halves are the even and the odd places.
 
     Each step adds to the symbols of one half, modulo their radices, numbers drawn from the SHA-256
-    of the key and the other half. Every step can be undone, so the whole is a permutation of exactly
-    the values that the radices allow. It is not one of the ciphers that NIST has standardised.
+    of the key and the other half. Every step can be undone, so the whole is a permutation of
+    exactly the values that the radices allow. It is not one of the ciphers that NIST has
+    standardised.
     """
 
     key: str

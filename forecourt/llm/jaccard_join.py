@@ -265,7 +265,7 @@ def _compare(
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> Columns:
-    """Verify the pairs that the sketches allow, nearest first, unless they are connected by then."""
+    """Verify the pairs that the sketches allow, nearest first, unless already connected."""
     sets = ShingleSets.of_binary(tile["shingles"])
     sketches, nodes = sets.folded(), tile["node"].to_numpy()
     blocks, labels = tile["block"].to_numpy(), tile["label"].to_numpy().copy()

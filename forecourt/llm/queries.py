@@ -73,7 +73,8 @@ def archive_round_trip(spark: SparkSession, folder: str, target: str | None = No
         F.sha2("payload", 256).alias("payload_digest"),
         *("record_id", "record_type", "refers_to"),
     )
-    resolved = web_archives.resolve_revisits(records, ["page_id", "payload_bytes", "payload_digest"])
+    inherited = ["page_id", "payload_bytes", "payload_digest"]
+    resolved = web_archives.resolve_revisits(records, inherited)
     return resolved.select(
         *("page_id", "original.payload_bytes", "original.payload_digest", "record_type"),
         F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
@@ -81,7 +82,7 @@ def archive_round_trip(spark: SparkSession, folder: str, target: str | None = No
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Per piece of a document: its place in a sequence of 1,024 tokens, and a checksum of its ids."""
+    """Per piece of a document: its place in a 1,024-token sequence, and a checksum of its ids."""
     return packing_manifest(read_table(spark, folder, "documents"))
 
 

@@ -96,7 +96,8 @@ class TextEncoder:
         self.tokenizer.no_padding()
         splitter = self.tokenizer.pre_tokenizer
         _require_cuttable(json.loads(splitter.__getstate__()) if splitter else {})
-        added = [each.content.encode() for each in self.tokenizer.get_added_tokens_decoder().values()]
+        added_tokens = self.tokenizer.get_added_tokens_decoder().values()
+        added = [token.content.encode() for token in added_tokens]
         doubtful = {*_WIDE_SPACE_LEADS, *(token[0] for token in added)}
         self._begins_word = np.array([byte > 32 and byte not in doubtful for byte in range(256)])
         self._is_mark = np.isin(np.arange(256), list(set(_PUNCTUATION) - set(b"".join(added))))
@@ -140,4 +141,4 @@ def _require_cuttable(splitter: dict) -> None:
     *others, last = splitter.get("pretokenizers", [splitter])
     splits = last.get("use_regex") or any(step["type"] == "Split" for step in others)
     if last.get("type") != "ByteLevel" or last["add_prefix_space"] or not splits:
-        raise ValueError("The tokenizer must split by a pattern, into bytes, adding no prefix space")
+        raise ValueError("The tokenizer must split by a pattern into bytes, with no prefix space")

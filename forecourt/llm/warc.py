@@ -95,7 +95,7 @@ def _message(data: bytes) -> tuple[str, dict[str, str], bytes]:
 
 
 def _decoded(body: bytes, http: Mapping[str, str]) -> bytes:
-    """Undo the encodings that the headers name. Crawlers often have, so a misfit is left as it is."""
+    """Undo the encodings that the headers name, unless the crawler has done so already."""
     if "chunked" in http.get("transfer-encoding", "").lower():
         body = _unchunked(body)
     if http.get("content-encoding", "").lower() in ("gzip", "deflate"):

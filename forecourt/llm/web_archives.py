@@ -101,7 +101,8 @@ def list_archives(spark: SparkSession, folder: str, pattern: str = "*.{wacz,zip}
     if source.has(_MANIFEST):
         manifest = spark.read.parquet(escape_glob((source / _MANIFEST).path))
         return manifest.select(F.concat(F.lit(f"{source.path}/"), "archive").alias("archive"))
-    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = spark.read.format("binaryFile")
+    files = files.options(pathGlobFilter=pattern, recursiveFileLookup=True)
     return files.load(escape_glob(source.path)).select(F.col("path").alias("archive"))
 
 
@@ -180,7 +181,9 @@ def _write(
         yield {"archive": [archive], "n_records": [count]}
 
 
-def _fill(package: zipfile.ZipFile, pages: Iterator[dict], captured_at: datetime, limit: int) -> int:
+def _fill(
+    package: zipfile.ZipFile, pages: Iterator[dict], captured_at: datetime, limit: int
+) -> int:
     """Write pages until the archive is full, then its index and description. Returns how many."""
     lines, size, digest, timestamp = [], 0, hashlib.sha256(), f"{captured_at:%Y%m%d%H%M%S}"
     with package.open(_DATA_MEMBER, "w", force_zip64=True) as member:

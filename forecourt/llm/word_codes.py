@@ -21,7 +21,7 @@ MAX_CODES = 1 << 19
 
 
 class WordCodes:
-    """Codes for at most `MAX_CODES` words, which are given with their hashes, most frequent first."""
+    """Codes for at most `MAX_CODES` words, given with their hashes and the most frequent first."""
 
     def __init__(self, words: pa.Array, hashes: np.ndarray):
         rest, last = np.divmod(np.arange(len(words)), len(_LAST_BYTES))

@@ -18,7 +18,8 @@ class Words:
     """The longest runs of bytes that are not blank, numbered through all the texts.
 
     Text ``t`` is the bytes ``bounds[t]:bounds[t + 1]`` of ``data`` and has the words
-    ``offsets[t]:offsets[t + 1]``. Word ``w`` is the bytes ``starts[w]:ends[w]``. A null has no words.
+    ``offsets[t]:offsets[t + 1]``. Word ``w`` is the bytes ``starts[w]:ends[w]``. A null has no
+    words.
     """
 
     def __init__(self, texts: pa.Array):

@@ -25,9 +25,9 @@ ODD_TEXTS = [
     "\t\n\x0b\x0c\r ",
     "one",
     "  padded  words \n\n\nand lines\n",
-    "no break space   and \x85 \x1c   separators 　x",
-    "ÀÉÎ İstanbul ΟΔΟΣ straße ǅ é ́ ﬁ",
-    "emoji 🚗🇪🇸 \U0010ffff nul\x00byte ﻿�",
+    "no\u00a0break\u2003space \u2028 and \x85 \x1c \u1680 separators \u3000x",
+    "ÀÉÎ İstanbul ΟΔΟΣ straße ǅ e\u0301 \u0301 ﬁ",
+    "emoji 🚗🇪🇸 \U0010ffff nul\x00byte \ufeff\ufffd",
     "漢字かなカナ 한글 عربى हिन्दी ไทย",
     "it's they'll I'VE 'twas 12345 ½ x.y,z!? a***b (c).",
     "a \n<|endoftext|> b<|endoftext|><|startoftext|>c <|ENDOFTEXT|> <|endof",

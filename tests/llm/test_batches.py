@@ -15,7 +15,7 @@ from forecourt.llm.words import Words
 from forecourt.sources.scratch import scratch_root
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, words_of
 
-texts = st.lists(st.none() | st.text("ab é🚗\n\t\x0b\x1c ", max_size=20), max_size=8)
+texts = st.lists(st.none() | st.text("ab é🚗\n\t\x0b\x1c\u00a0", max_size=20), max_size=8)
 
 
 @given(texts, st.integers(0, 3))
@@ -46,7 +46,7 @@ def test_a_filter_on_a_computed_column_does_not_compute_it_again(spark):
     def compute(piece):
         return {"a": piece["id"], "b": piece["id"]}
 
-    rows = add_columns(spark.range(9), {"id": F.col("id")}, compute, "a long, b long").where("a > 6")
+    rows = add_columns(spark.range(9), {"id": F.col("id")}, compute, "a int, b int").where("a > 6")
     assert rows._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     assert sorted(rows.collect()) == [(7, 7, 7), (8, 8, 8)]
 

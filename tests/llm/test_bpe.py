@@ -29,7 +29,7 @@ from tests.llm.corpora import (
 )
 
 fragments = st.sampled_from(
-    [*" \n\t\r.,!*)'<|aZé1  ́\x1f", "  ", "'s", "the", "<|endoftext|>"]
+    [*" \n\t\r.,!*)'<|aZé1\u00a0\u2003\u0301\x1f", "  ", "'s", "the", "<|endoftext|>"]
 )
 texts = st.lists(st.text(max_size=12) | st.lists(fragments, max_size=12).map("".join), max_size=6)
 
@@ -58,7 +58,8 @@ def test_any_text_gets_the_ids_of_the_library(kind, name, values):
 def test_a_very_long_word_and_a_cache_that_overflows(monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 20)
     for seed in range(3):
-        assert_same_ids(MergeEncoder, WORD_BPE, [prose(99, seed), prose(5000, seed).replace(" ", "")])
+        long_word = prose(5000, seed).replace(" ", "")
+        assert_same_ids(MergeEncoder, WORD_BPE, [prose(99, seed), long_word])
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -90,7 +91,8 @@ def test_odd_rows_encode_and_decode_as_in_the_library(spark, name):
 
 
 def test_null_and_unknown_ids_are_skipped_and_no_rows_give_no_rows(spark):
-    lists = inline_table(spark, [(0, None), (1, [64, None, -5, 10**8, 65])], "n int, ids array<int>")
+    rows = [(0, None), (1, [64, None, -5, 10**8, 65])]
+    lists = inline_table(spark, rows, "n int, ids array<int>")
     assert tuples(decode_ids(lists, BYTE_BPE).drop("ids")) == [(0, ""), (1, "ab")]
     assert decode_ids(encode_texts(documents(spark, []))).isEmpty()
 

@@ -58,7 +58,7 @@ def test_counts_and_measures_are_those_of_a_plain_loop(spark):
 
 
 def test_the_script_is_that_of_most_letters(spark):
-    scripts = {"12 ...": "None", "да да no": "Cyrillic", "漢字 a": "Han", "ab αβ": "Latin", "ᚠᚢ": "Other"}
+    scripts = {"1.": "None", "да да no": "Cyrillic", "漢字a": "Han", "ab αβ": "Latin", "ᚠ": "Other"}
     found = in_order(measure_fertility(documents(spark, scripts)))
     assert [row.script for row in found] == list(scripts.values())
 

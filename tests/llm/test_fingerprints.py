@@ -21,7 +21,8 @@ texts = st.text("ab\x00🚗", max_size=12)
 @given(st.lists(st.tuples(texts, texts, texts, texts), min_size=1, max_size=5))
 def test_spans_agree_exactly_as_far_as_their_characters_do(rows):
     lefts, rights = (PrefixHashes(pa.array([r[i] + r[i + 1] for r in rows])) for i in (0, 2))
-    starts, left_lengths, other_starts, right_lengths = np.array([list(map(len, r)) for r in rows]).T
+    lengths = np.array([list(map(len, row)) for row in rows])
+    starts, left_lengths, other_starts, right_lengths = lengths.T
     equal = lefts.spans(starts, left_lengths) == rights.spans(other_starts, right_lengths)
     assert equal.tolist() == [b == d for _, b, _, d in rows]
     extensions = lefts.common_extension(rights, starts, other_starts)
@@ -67,11 +68,12 @@ def test_extensions_from_any_places(spark):
 
 
 @pytest.mark.parametrize(
-    "ids", [[], [4], [None, None], [None, -(2**63) + 1, 3, 3, 2**63 - 1], [n * n for n in range(999)]]
+    "ids", [[], [4], [None, None], [None, 1 - 2**63, 3, 3, 2**63 - 1], [n * n for n in range(999)]]
 )
 def test_each_row_gets_its_predecessor_and_the_first_gets_the_last(spark, ids):
     rows = [(key, f"{place:04d}") for place, key in enumerate(ids)]
-    table = with_extras(inline_table(spark, rows[::-1], "id long, value string"), "_range", "_visit")
+    table = inline_table(spark, rows[::-1], "id long, value string")
+    table = with_extras(table, "_range", "_visit")
     paired = with_predecessor(table, "id", "value", "before")
     expected = [(*row, "_range", "_visit", rows[at - 1][1]) for at, row in enumerate(rows)]
     assert_same_rows(paired.collect(), expected)

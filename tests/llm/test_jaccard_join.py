@@ -48,7 +48,8 @@ def all_pairs_groups(texts: dict, similarity: Similarity = Similarity()) -> list
         for a, b in combinations(filter(sets.get, sets), 2)
         if 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b])
     ]
-    return sorted((key, len(sets[key]), top) for key, top in smallest_reachable(sets, links).items())
+    groups = smallest_reachable(sets, links)
+    return sorted((key, len(sets[key]), groups[key]) for key in sets)
 
 
 def edited(text: str, edits: int, seed: int) -> str:
@@ -90,7 +91,7 @@ def test_other_shingles_and_thresholds(spark):
 
 def test_one_row_of_each_group_stays_whatever_the_ids_and_columns(spark):
     a, b, c = (prose(40, seed) for seed in range(3))
-    rows = [(None, a), (None, a), (5, a), (5, a), (6, f"{a} more"), (6, b), (7, b), (8, None), (9, c)]
+    rows = [*[(None, a), (5, a)] * 2, (6, f"{a} more"), (6, b), (7, b), (8, None), (9, c)]
     extras = ["_place", "component_id", "node", "id", "size"]
     docs = with_extras(inline_table(spark, rows, "doc_id long, text string"), *extras)
     kept = [(None, a), (None, a), (5, a), (8, None), (9, c)]

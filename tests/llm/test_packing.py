@@ -66,8 +66,9 @@ def test_a_limit_of_nothing_is_refused():
 
 def test_instructions_stay_whole_and_prompts_bear_no_loss(spark):
     # Made-up prompts and answers.
-    rows = [("a", "Say hi.", " Hi."), ("a", "Say hi.", " Hi."), (None, None, "x"), ("b", "Why?", None)]
-    table = with_extras(inline_table(spark, rows, "key string, ask string, reply string"), "text", "id")
+    rows = [*[("a", "Say hi.", " Hi.")] * 2, (None, None, "x"), ("b", "Why?", None)]
+    table = inline_table(spark, rows, "key string, ask string, reply string")
+    table = with_extras(table, "text", "id")
     sequences = pack_examples(table, Limits(8, 2, 4), "key", "reply", "ask", end_id=50256)
     assert "Exchange" not in final_plan(sequences)
 

@@ -79,7 +79,7 @@ def test_the_network_permutes_its_whole_domain_and_can_be_undone(spark):
 
 
 def test_pseudonyms_keep_format_validity_and_equality(spark):
-    cases = [(kind, group[0], v) for kind, groups in VALUES.items() for group in groups for v in group]
+    cases = [(kind, ways[0], value) for kind in VALUES for ways in VALUES[kind] for value in ways]
     texts = [f"é {value}, and again\n{value}." for _, _, value in cases]
     docs = with_extras(documents(spark, texts), "n_card", "_found")
     result, linked = pseudonymize(docs, SECRET), {}

@@ -43,9 +43,10 @@ def test_a_conjunction_is_learned_with_few_rules(spark):
     ids=["no labels", "one class", "equal features"],
 )
 def test_with_too_little_to_learn_every_text_gets_the_share_of_good_ones(spark, labels, share):
-    docs = with_extras(documents(spark, [*ODD_TEXTS, prose(50_000)]), "id", "label", "stutter_share")
+    docs = with_extras(documents(spark, [*ODD_TEXTS, prose(50_000)]), "id", "label", "digit_share")
     features = with_quality_features(docs)
-    model = fit_quality_classifier(features, inline_table(spark, labels, "doc_id long, quality int"))
+    marks = inline_table(spark, labels, "doc_id long, quality int")
+    model = fit_quality_classifier(features, marks)
     rows = in_order(features.withColumn("score", model.score()))
     assert [row.score for row in rows] == pytest.approx([share] * (len(ODD_TEXTS) + 1))
     assert all(math.isfinite(row[name]) for row in rows for name in FEATURES)
@@ -54,7 +55,8 @@ def test_with_too_little_to_learn_every_text_gets_the_share_of_good_ones(spark,
 
 def test_no_more_labels_are_used_than_allowed(spark, monkeypatch):
     monkeypatch.setattr(quality_classifier, "fit_rule_ensemble", lambda rows, *_: rows.count())
-    rows = spark.range(5000).toDF("doc_id").withColumns(dict.fromkeys(["quality", *FEATURES], F.lit(1)))
+    ones = dict.fromkeys(["quality", *FEATURES], F.lit(1))
+    rows = spark.range(5000).toDF("doc_id").withColumns(ones)
     assert fit_quality_classifier(rows, rows, max_rows=70) == 70
     assert with_quality_features(documents(spark, [])).isEmpty()
 

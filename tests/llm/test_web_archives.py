@@ -76,7 +76,7 @@ def test_damage_is_reported():
 def test_odd_pages_read_back_and_copies_are_revisits(spark, tmp_path):
     hundred, fewer, fake = "é" * 50, "x" * 99, "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n" * 9
     responses = [
-        *((100 + number, "http://a.example/é x\r\ny", text) for number, text in enumerate(ODD_TEXTS)),
+        *((key, "http://a.example/é x\r\ny", text) for key, text in enumerate(ODD_TEXTS, 100)),
         *[(2, None, hundred)] * 2,
         *((number, "", fewer) for number in (5, 6)),
         (None, "no scheme", fake),
@@ -137,7 +137,8 @@ def test_an_archive_from_another_writer(spark, tmp_path, monkeypatch):
     (tmp_path / "my crawl.wacz").write_bytes(zipped(members))
 
     archives = list_archives(spark, str(tmp_path))
-    assert tuples(read_records(read_index(archives)).select("record_type", "status", "payload")) == [
+    read = read_records(read_index(archives))
+    assert tuples(read.select("record_type", "status", "payload")) == [
         ("resource", None, b"a\r\n\r\nb"),
         ("response", 404, b"hello"),
         ("response", 404, b"plain"),
