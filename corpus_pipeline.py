@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return the columns of the documents. Each result is written as Parquet below
-``spark.checkpoint.dir`` and read again, so a lost executor never costs more than the current stage.
+tables. All but the last return the columns of the documents. Each result is written as Parquet
+below ``spark.checkpoint.dir`` and read again, so a lost executor never costs more than the current
+stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
