@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.jobs import JOBS, succeeded
 from forecourt.plans.sql import sql_query
 from forecourt.session import build_session
-from forecourt.sources.editions import Editions
 from forecourt.sources.exports import export_report
 from forecourt.sources.folders import Folder
 from forecourt.sources.warehouse import Warehouse
@@ -130,7 +129,7 @@ def _list_jobs() -> None:
 
 def _present(spark: SparkSession, result: DataFrame, options: argparse.Namespace) -> None:
     if options.export:
-        folder = export_report(result, Editions(Folder(spark, options.export)))
-        log.info("Exported to %s", folder.path)
+        export_report(result, Folder(spark, options.export))
+        log.info("Exported to %s", options.export)
     if options.show:
         result.show(options.show, truncate=40)

@@ -1,6 +1,6 @@
 """Calendar arithmetic."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ColumnOrName
@@ -14,3 +14,9 @@ def month_start(day: ColumnOrName) -> Column:
 def date_number(day: ColumnOrName) -> Column:
     """The date as the integer yyyymmdd, so that one calendar year back is 10000 less."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+
+
+def months_spanned(rows: DataFrame, day: str) -> Column:
+    """The first day of each month from the earliest row's through the latest's; null if none."""
+    first, last = month_start(F.min(day)), month_start(F.max(day))
+    return rows.agg(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).scalar()

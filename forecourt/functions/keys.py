@@ -1,12 +1,18 @@
 """Building and normalising identifiers."""
 
+import hashlib
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ColumnOrName, as_column
 
+_FULL_TIMESTAMPS = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def zero_padded(number: ColumnOrName, width: int, prefix: str = "") -> Column:
     """``prefix`` and the number in at least ``width`` digits. Longer numbers are never cut."""
@@ -35,6 +41,30 @@ def sort_prefix(*keys: ColumnOrName) -> Column:
     return F.xxhash64(*keys)
 
 
+def row_hash(*columns: str) -> Column:
+    """A 64-bit hash of the columns. Unlike Spark's own, it matters which of them are null."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def row_digest(rows: DataFrame) -> Column:
+    """32 bytes that stand in for a whole row, so that rows are compared without moving them."""
+    # Adding 0 turns -0.0 into 0.0, which Spark takes as equal.
+    values = (
+        (F.col(name) + 0.0 if kind == "double" else F.col(name)).alias(name)
+        for name, kind in rows.dtypes
+    )
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), _FULL_TIMESTAMPS), 256))
+
+
+def keyed_token(value: ColumnOrName, secret: str) -> Column:
+    """Hexadecimal HMAC-SHA-256 of a text: without the secret, it cannot be computed or reversed."""
+    key = secret.encode()
+    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
+    first = F.sha2(F.concat(inner, as_column(value).cast("binary")), 256)
+    return F.sha2(F.concat(outer, F.unhex(first)), 256)
+
+
 def names_vehicle(vin: ColumnOrName) -> Column:
     """The vehicle number is neither blank nor the all-zero placeholder."""
     return unpadded(vin) != ""

@@ -4,11 +4,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from forecourt.plans.curation import cleaning, documents, load, marts, refresh
+from forecourt.ml.evaluation import error_measures, passes_gate
+from forecourt.plans.curation import (
+    cleaning,
+    documents,
+    load,
+    marts,
+    refresh,
+    sharing,
+    star,
+    vehicles,
+)
 from forecourt.plans.generation import build, imitations, injection
 from forecourt.plans.modeling import features, monitoring, training
-from forecourt.plans.quality import acceptance, checks, defects, profiles, reconciliation, repairs
-from forecourt.plans.reports import alerts, customers, dealers, sales, stock
+from forecourt.plans.quality import (
+    acceptance,
+    checks,
+    defects,
+    mending,
+    profiles,
+    reconciliation,
+    repairs,
+)
+from forecourt.plans.reports import alerts, customers, dealers, order_book, sales, stock
 from forecourt.streaming import intake, kpis, replica, scoring
 
 _ALL = (
@@ -24,7 +42,12 @@ _ALL = (
     marts.dealer_service_summary,
     marts.clustered_revenue_by_region,
     refresh.scheduled_refresh,
+    load.catalog_audit_in_sql,
+    star.publish_sales_star,
+    sharing.governed_country_share,
+    vehicles.vehicle_history,
     build.synthetic_warehouse_build,
+    build.erp_curation_rehearsal,
     imitations.generate_dealers,
     imitations.generate_vehicle_sales,
     imitations.generate_service_orders,
@@ -44,7 +67,10 @@ _ALL = (
     monitoring.feature_drift,
     monitoring.model_error_by_month,
     monitoring.service_demand_forecast,
+    monitoring.service_feature_importance,
     training.service_total_model,
+    training.gated_model_release,
+    training.release_service_model,
     training.compare_service_models,
     training.batch_score_service_orders,
     training.score_service_orders,
@@ -76,6 +102,7 @@ _ALL = (
     reconciliation.erp_broken_references,
     repairs.spelling_variants,
     repairs.erp_key_repairs,
+    mending.repair_warehouse,
     alerts.low_score_alert,
     alerts.low_volume_brands,
     alerts.alert_board,
@@ -95,6 +122,8 @@ _ALL = (
     sales.sales_metrics_by_grain,
     stock.stock_reorder_alerts,
     stock.stock_value_by_age,
+    stock.month_end_stock,
+    order_book.order_book_rollforward,
     intake.stream_sales_intake,
     kpis.stream_daily_sales_kpis,
     kpis.stream_daily_service_kpis,
@@ -110,6 +139,9 @@ _FAILURES = {
     checks.table_presence_check: "NOT passed",
     checks.consistency_report: "NOT passed",
     training.compare_service_models: "NOT passed",
+    training.gated_model_release: "NOT passed",
+    training.release_service_model: "NOT passed",
+    build.erp_curation_rehearsal: "unresolved_rows > 0",
     reconciliation.reconcile_sales_to_mart: "NOT reconciled",
 }
 _MUST_HAVE_ROWS = (marts.dealer_monthly_sales, marts.dealer_service_summary)
@@ -119,4 +151,7 @@ def succeeded(job: Callable[..., DataFrame], result: DataFrame) -> bool:
     """Whether a scheduler should count the run as a success, given the job's result."""
     if job in _FAILURES:
         return result.where(_FAILURES[job]).isEmpty()
+    if job is training.service_total_model:
+        tested = result.where("is_test").agg(*error_measures("total_usd", "predicted_usd"))
+        return passes_gate(tested.first().r2)
     return job not in _MUST_HAVE_ROWS or not result.isEmpty()

@@ -2,10 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import union_all
 from forecourt.sources.inputs import inline_table
 
 # The share that an empty bucket is raised to, which keeps the logarithm finite.
@@ -13,22 +12,21 @@ _LEAST_SHARE = 0.0001
 
 
 def drift(
-    baseline: DataFrame, current: DataFrame, edges: Mapping[str, Sequence[float] | None]
+    rows: DataFrame, in_baseline: Column, edges: Mapping[str, Sequence[float] | None]
 ) -> DataFrame:
-    """One row per feature: both row counts and means, and the population stability index.
+    """One row per feature, from one scan: row counts, means and the population stability index.
 
     ``edges`` cuts a numeric feature into buckets, a value on an edge going to the upper one. With
     ``None`` in their place, each different value is a bucket. Null is always a bucket of its own.
     As a rule of thumb, an index below 0.1 is stable and one above 0.25 calls for retraining.
     """
     cells = F.inline(F.array(*(_cell(name, cuts) for name, cuts in edges.items())))
-    periods = {"baseline": baseline, "current": current}
-    entries = [rows.select(cells, F.lit(name).alias("period")) for name, rows in periods.items()]
+    period = F.when(in_baseline, "baseline").otherwise("current").alias("period")
     # Entries of neither period give each feature its row even if both tables are empty.
-    blanks = inline_table(baseline.sparkSession, [(name,) for name in edges], "feature_name string")
+    blanks = inline_table(rows.sparkSession, [(name,) for name in edges], "feature_name string")
 
     subtotals, totals, shares = [], [], {}
-    for name, rows in periods.items():
+    for name in ("baseline", "current"):
         member = F.col("period") == name
         value = F.when(member, F.col("value"))
         subtotals += [
@@ -40,12 +38,13 @@ def drift(
             F.sum(f"{name}_rows").alias(f"{name}_rows"),
             F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_values")).alias(f"{name}_mean"),
         ]
-        share = F.try_divide(f"{name}_rows", rows.agg(F.count("*")).scalar())
+        all_buckets = F.sum(f"{name}_rows").over(Window.partitionBy("feature_name"))
+        share = F.try_divide(f"{name}_rows", all_buckets)
         shares[f"{name}_share"] = F.when(share < _LEAST_SHARE, _LEAST_SHARE).otherwise(share)
 
     then, now = F.col("baseline_share"), F.col("current_share")
     return (
-        union_all(entries)
+        rows.select(cells, period)
         .unionByName(blanks, allowMissingColumns=True)
         .groupBy("feature_name", "bucket", "level")
         .agg(*subtotals)

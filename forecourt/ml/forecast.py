@@ -1,18 +1,23 @@
-"""One-day-ahead forecasts of daily counts, from one linear model shared by all entities."""
+"""One-day-ahead forecasts of daily counts, from one linear model shared by all entities.
+
+No count is ever cut. A bulk load booked on a single date still does no harm, because the signals
+are medians and the loss is Huber's. No weight is negative, so signals that disagree, as they do
+after a closure, cannot push a forecast beyond them all.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.operators.timeseries import fill_calendar
 from forecourt.sources.scratch import checkpointed
 
-# For learning, a day counts as at most this many times the peak of the four weeks before it. One
-# bulk load booked on a single date would otherwise distort a year of forecasts.
-_SPIKE = 3
+# The loss is quadratic up to this many standard deviations of a count, and linear beyond.
+_HUBER_LIMIT = 4
+_REWEIGHTINGS = 2
+_SWEEPS = 2000
 
 
 def backtest_daily_counts(
@@ -30,17 +35,33 @@ def backtest_daily_counts(
     filled = fill_calendar(daily.dropna(subset=entity), entity, day, count, through=last_day)
     series, signals = _with_signals(filled, entity, day, count)
     series = checkpointed(series.where(F.col("first_day") < test_start))
-    points = VectorAssembler(inputCols=signals, outputCol="features").transform(series)
+    forecast, history = F.col("year_weekday_level"), series.where(F.col(day) < test_start)
+    for _ in range(_REWEIGHTINGS):
+        forecast = _refit(history, signals, count, forecast)
+    tested = series.where(F.col(day) >= test_start)
+    return tested.select(entity, day, count, "last_week", forecast.alias("forecast"))
+
+
+def _refit(history: DataFrame, signals: list[str], count: str, forecast: Column) -> Column:
+    """One pass of least squares, in which days far from the last forecast weigh less."""
+    limit = _HUBER_LIMIT * F.sqrt(F.col("forecast") + 1)
+    weight = limit / F.greatest(F.abs(F.col(count) - F.col("forecast")), limit)
+    weighted = history.withColumn("forecast", forecast).withColumn("weight", weight)
+    names = [*signals, count]
+    upper, moments = np.triu_indices(len(names)), np.zeros((len(names), len(names)))
+    sums = (f"zeroifnull(sum(weight * `{names[a]}` * `{names[b]}`))" for a, b in zip(*upper))
+    moments[upper] = moments.T[upper] = weighted.selectExpr(*sums).first()
+    factors = _non_negative_solution(moments[:-1, :-1], moments[:-1, -1])
+    return sum(float(factor) * F.col(name) for factor, name in zip(factors, signals))
 
-    if series.isEmpty():
-        scored = points.withColumn("prediction", F.lit(0.0))
-    else:
-        # The normal equations need a single pass. A little ridge copes with collinear signals.
-        regression = LinearRegression(labelCol="usual", solver="normal", regParam=1e-4)
-        model = regression.fit(points.where(F.col(day) < test_start))
-        scored = model.transform(points.where(F.col(day) >= test_start))
-    forecast = F.greatest("prediction", F.lit(0.0)).alias("forecast")
-    return scored.select(entity, day, count, "last_week", forecast)
+
+def _non_negative_solution(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve the normal equations by coordinate descent, keeping every factor at 0 or above."""
+    factors = np.zeros(len(target))
+    for index in np.tile(np.flatnonzero(gram.diagonal()), _SWEEPS):
+        step = (target[index] - gram[index] @ factors) / gram[index, index]
+        factors[index] = max(factors[index] + step, 0)
+    return factors
 
 
 def _with_signals(
@@ -53,38 +74,46 @@ def _with_signals(
     """
     days = Window.partitionBy(entity).orderBy(day)
     same_weekdays = Window.partitionBy(entity, F.dayofweek(day)).orderBy(day)
-    recent_peak = F.zeroifnull(F.max(count).over(days.rowsBetween(-28, -1)))
-    usual = F.col("usual")
-    running = series.withColumn("usual", F.least(count, _SPIKE * (recent_peak + 1))).withColumns(
+    running = series.withColumns(
         {
             "first_day": F.first(day).over(days),
             "last_week": F.lag(count, 7, 0).over(days),
-            "so_far": F.sum(usual).over(days) - usual,
-            "weekday_so_far": F.sum(usual).over(same_weekdays) - usual,
+            "so_far": F.sum(count).over(days) - F.col(count),
+            "weekday_so_far": F.sum(count).over(same_weekdays) - F.col(count),
+            "days_before": F.row_number().over(days) - 1,
+            "weekdays_before": F.row_number().over(same_weekdays) - 1,
         }
     )
-    means = {
-        "day_ago": F.lag(usual, 1, 0).over(days),
-        "week_ago": F.lag(usual, 7, 0).over(days),
-        "week_mean": _trailing_mean("so_far", days, 7),
-        "month_mean": _trailing_mean("so_far", days, 28),
-        "year_mean": _trailing_mean("so_far", days, 364),
-        "recent_weekday_mean": _trailing_mean("weekday_so_far", same_weekdays, 8),
-        "year_weekday_mean": _trailing_mean("weekday_so_far", same_weekdays, 52),
+    daily = "so_far", "days_before", days
+    weekly = "weekday_so_far", "weekdays_before", same_weekdays
+    levels = {
+        "day_level": _median_of_means(*daily, 1),
+        "week_level": _median_of_means(*daily, 7),
+        "month_level": _median_of_means(*daily, 28),
+        "year_level": _median_of_means(*daily, 119),
+        "recent_weekday_level": _median_of_means(*weekly, 3),
+        "year_weekday_level": _median_of_means(*weekly, 17),
     }
-    weekday_factor = F.coalesce(F.try_divide("year_weekday_mean", "year_mean"), F.lit(1.0))
+    weekday_factor = F.coalesce(F.try_divide("year_weekday_level", "year_level"), F.lit(1.0))
     shaped = {
-        "week_level": F.col("week_mean") * weekday_factor,
-        "month_level": F.col("month_mean") * weekday_factor,
+        "constant": F.lit(1.0),
+        "shaped_week_level": F.col("week_level") * weekday_factor,
+        "shaped_month_level": F.col("month_level") * weekday_factor,
     }
-    for weekday in range(2, 8):
-        on_that_day = F.when(F.dayofweek(day) == weekday, F.col("year_mean"))
+    for weekday in range(1, 8):
+        on_that_day = F.when(F.dayofweek(day) == weekday, F.col("year_level"))
         shaped[f"level_on_weekday_{weekday}"] = on_that_day.otherwise(0)
-    return running.withColumns(means).withColumns(shaped), [*means, *shaped]
+    return running.withColumns(levels).withColumns(shaped), [*levels, *shaped]
+
 
+def _median_of_means(total: str, rows_before: str, window: WindowSpec, length: int) -> Column:
+    """The median of the means of the last three blocks of ``length`` rows, from running totals.
 
-def _trailing_mean(running_total: str, window: WindowSpec, length: int) -> Column:
-    """The mean of up to ``length`` earlier rows, from two running totals; 0 on the first row."""
-    rows = F.least(F.row_number().over(window) - 1, F.lit(length))
-    total = F.col(running_total) - F.lag(running_total, length, 0).over(window)
-    return total / F.greatest(rows, F.lit(1))
+    A block before the first row takes the mean of the block after it, so the first row gets 0.
+    """
+    means = [F.lit(0.0)]
+    for block in range(3):
+        newer, older = (F.lag(total, edge * length, 0).over(window) for edge in (block, block + 1))
+        rows = F.least(F.col(rows_before) - block * length, F.lit(length))
+        means.append(F.when(rows > 0, (newer - older) / rows).otherwise(means[-1]))
+    return F.sort_array(F.array(*means[1:]))[1]

@@ -33,12 +33,11 @@ def deciding_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def overlay_changes(settled: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The deciding row of each key, given ``settled`` with one row per key and further changes.
 
-    If the changed keys pass the broadcast size check, only the rows they touch are shuffled.
+    Only the settled rows that a change touches are sorted or shuffled, provided that the changed
+    keys pass the broadcast size check or that ``settled`` is bucketed by key.
     """
     changed = changes.select(*keys)
-    if not fits_broadcast(changed):
-        return deciding_changes(settled.unionByName(changes), keys)
-    changed = F.broadcast(changed.distinct())
+    changed = changed.distinct().hint("broadcast" if fits_broadcast(changed) else "shuffle_hash")
     touched = settled.join(changed, list(keys), "left_semi")
     untouched = settled.join(changed, list(keys), "left_anti")
     return deciding_changes(changes.unionByName(touched), keys).unionByName(untouched)

@@ -3,10 +3,10 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import spare_name
+from forecourt.functions.columns import ColumnOrName, spare_name
 from forecourt.functions.keys import sort_prefix
 from forecourt.operators.survivors import dedupe_by_key
 from forecourt.session import shuffle_partitions
@@ -36,7 +36,7 @@ def skew_join(
     keys: Sequence[str],
     how: str = "inner",
     keys_from: DataFrame | None = None,
-    salt_by: Sequence[str] = (),
+    salt_by: Sequence[ColumnOrName] = (),
 ) -> DataFrame:
     """Join many different rows to at most one each, when a few keys may hold most of the many.
 
@@ -44,7 +44,7 @@ def skew_join(
     Otherwise one pass over the key columns finds the hot keys. Their left rows are salted over all
     shuffle partitions, and only their own right rows are repeated to meet them. If ``left`` is
     costly to compute, ``keys_from`` can name a cheaper table with the same keys. The salt is a
-    hash of the columns ``salt_by``, or else of the whole row.
+    hash of ``salt_by``, or else of the whole row.
     """
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(keys), how)
@@ -66,6 +66,17 @@ def skew_join(
     return salted.join(repeated, [slot, *keys], how).drop(slot)
 
 
+def for_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
+    """Keys and ``values`` of the scanned rows whose key is in ``wanted``, a table of unique keys.
+
+    If it passes the size check, the values are computed for the matching rows alone. Otherwise only
+    keys and values are shuffled. Even exact copies of a row are spread, by the task that read them.
+    """
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), list(keys), "left_semi").select(*keys, *values)
+    return skew_join(rows.select(*keys, *values), wanted, keys, salt_by=[F.spark_partition_id()])
+
+
 def _hot_keys(hashes: DataFrame) -> list[int]:
     """The values of ``key`` that hold a hot share of the rows.
 

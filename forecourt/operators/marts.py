@@ -1,11 +1,14 @@
 """Summaries of the sales, service and stock facts, shared by batch jobs and streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import definitions
 from forecourt.functions.columns import ColumnOrName
 from forecourt.functions.dates import month_start
+from forecourt.functions.keys import sort_prefix
 from forecourt.functions.money import (
     growth_pct,
     margin_pct,
@@ -15,11 +18,18 @@ from forecourt.functions.money import (
     usd_or_zero,
 )
 from forecourt.operators.joins import align, lookup
-from forecourt.operators.survivors import dedupe_by_key
 from forecourt.operators.timeseries import year_earlier
 
 KPI_GRAIN = ["kpi_date", "country", "region"]
 
+_RECOUNT_ORDER = (
+    "on_hand_qty",
+    "reorder_point",
+    "unit_cost_usd",
+    "last_movement_date",
+    "obsolete_flag",
+)
+
 
 def with_dealer(facts: DataFrame, dealers: DataFrame, *attributes: str) -> DataFrame:
     """The facts of known dealers, with the named attributes of the dealer."""
@@ -143,13 +153,14 @@ def daily_kpis(
     ).fillna(0, ["vehicle_revenue_usd", "units_sold", "service_revenue_usd", "parts_revenue_usd"])
 
 
-def current_stock(inventory: DataFrame) -> DataFrame:
-    """The latest count of each dealer's spares. Of recounts on one day, the most cautious wins."""
-    lowest_first = [
-        -F.col("on_hand_qty").cast("bigint"),
-        -F.col("reorder_point").cast("bigint"),
-        -F.col("unit_cost_usd"),
-        -F.unix_date("last_movement_date"),
-        ~F.col("obsolete_flag"),
-    ]
-    return dedupe_by_key(inventory, ["dealer_id", "part_number"], ["snapshot_date", *lowest_first])
+def current_stock(inventory: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The latest count of each dealer's spares, for each value of the columns ``within``.
+
+    Of recounts on one day the most cautious wins: the least in each measure in turn, nulls last.
+    """
+    keys = ["dealer_id", "part_number", *within]
+    measures = [*_RECOUNT_ORDER, *inventory.drop(*keys, "snapshot_date", *_RECOUNT_ORDER).columns]
+    ranking = [part for name in measures for part in (F.isnull(name), name)]
+    best = F.min(F.struct(-F.unix_date("snapshot_date"), *ranking, "snapshot_date")).alias("_best")
+    values = (F.col("_best")[name].alias(name) for name in ("snapshot_date", *measures))
+    return inventory.groupBy(sort_prefix(*keys), *keys).agg(best).select(*keys, *values)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ColumnOrName, as_column
 from forecourt.functions.money import cents
-from forecourt.operators.joins import union_all
-from forecourt.sources.scratch import staged, stored
+from forecourt.operators.joins import skew_join, union_all
+from forecourt.sources.scratch import Stage, stages, stored
 
 _SUMS = ("n", "total", "squares")
 
@@ -35,23 +35,26 @@ def clipped_rows(
     group that loses nothing is finished.
     """
     priced = rows.withColumns({"_group": F.struct(*groups), "_cents": cents(amount).cast("bigint")})
-    with staged(priced.dropna(subset="_cents").groupBy("_group", "_cents").count()) as histogram:
-        steps = stored(_limits_of_all_passes(histogram, deviations, max_passes))
+    with stages(rows.sparkSession) as stage:
+        histogram = stage(priced.dropna(subset="_cents").groupBy("_group", "_cents").count())
+        steps = stored(_limits_of_all_passes(histogram, deviations, max_passes, stage))
     missed = F.filter("_steps", lambda step: ~_within(step.low, step.high))
     return (
-        priced.join(steps, "_group")
+        skew_join(priced, steps, ["_group"], salt_by=["_cents", F.spark_partition_id()])
         .where(~_within("_low", "_high"))
         .select(*rows.columns, F.array_min(missed)["number"].alias(pass_as))
     )
 
 
-def _limits_of_all_passes(histogram: DataFrame, deviations: float, max_passes: int) -> DataFrame:
+def _limits_of_all_passes(
+    histogram: DataFrame, deviations: float, max_passes: int, stage: Stage
+) -> DataFrame:
     """Per group with outliers: the range of cents kept by each pass, and by the last one."""
     extremes = [F.min("_cents").alias("low"), F.max("_cents").alias("high")]
     remaining = histogram.groupBy("_group").agg(*_sums(), *extremes)
     passes = []
     for number in range(1, max_passes + 1):
-        limits = stored(_tighten(remaining, deviations))
+        limits = stage(_tighten(remaining, deviations))
         passes.append(limits.select("_group", F.lit(number).alias("number"), "low", "high"))
         if limits.isEmpty():
             break

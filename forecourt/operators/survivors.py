@@ -36,27 +36,17 @@ def dedupe_by_key(
     return best.select(*columns, *counts)
 
 
-def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The different rows that are not among the ``known`` ones, null being equal to null.
-
-    One aggregation removes both the copies and the known rows, where ``subtract`` would first
-    send all copies of a row to one task of a join.
-    """
-    stacked = rows.withColumn("_is_known", F.lit(False)).unionByName(
-        known.select(*rows.columns, F.lit(True).alias("_is_known"))
-    )
-    seen = stacked.groupBy(*rows.columns).agg(F.bool_or("_is_known").alias("_is_known"))
-    return seen.where(~F.col("_is_known")).drop("_is_known")
-
-
-def number_copies(rows: DataFrame, number_as: str, copies_per_task: int = 100_000) -> DataFrame:
-    """Return every row, with the exact copies of a row numbered from 0 to tell them apart.
+def number_copies(
+    rows: DataFrame, number_as: str, copies_per_task: int = 100_000, least_copies: int = 1
+) -> DataFrame:
+    """Every row that comes ``least_copies`` times or more, with its copies numbered from 0.
 
     Copies are counted before the shuffle and expanded after it. A row with very many copies is
     expanded in slices that are spread over the cluster.
     """
     copies, first = F.col("_copies"), F.col("_first")
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    counted = counted.where(copies >= least_copies)
     few = counted.where(copies <= copies_per_task).withColumn("_first", F.lit(0))
     many = (
         counted.where(copies > copies_per_task)

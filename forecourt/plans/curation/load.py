@@ -1,17 +1,32 @@
 """Setting up the warehouse, and documenting it from its catalog."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import union_all
+from forecourt.operators.marts import daily_kpis
 from forecourt.operators.profiling import table_size
+from forecourt.plans.sql import sql_query
 from forecourt.session import run_together
-from forecourt.sources.inputs import Inputs, Source, inline_table
-from forecourt.sources.tables import LAYERS, SOURCE_TABLES, Table
+from forecourt.sources.catalog import catalog_columns
+from forecourt.sources.inputs import Inputs, SchemaError, Source
+from forecourt.sources.tables import DAILY_KPIS, DEALERS, ORDERS, SALES, SOURCE_TABLES, Table
 from forecourt.sources.warehouse import Target, Warehouse, open_warehouse
 
+LAYER_AUDIT = """
+    SELECT layer, table_name, int(count(*)) AS column_count,
+           int(count_if(endswith(column_name, '_usd'))) AS money_columns,
+           description IS NOT NULL AS is_documented
+    FROM catalog_tables JOIN catalog_columns USING (layer, table_name)
+    WHERE layer = :layer
+    GROUP BY layer, table_name, description
+"""
+
+_FEWEST_GOLD_TABLES = 5
+
 
 def warehouse_load(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Store the eight source tables as they are, defects included, and report what was stored."""
@@ -31,13 +46,37 @@ def data_dictionary(
     """
     if isinstance(source, Warehouse):
         return catalog_columns(source)
-    inputs, warehouse = Inputs(spark, source), open_warehouse(spark, target)
+    warehouse = open_warehouse(spark, target)
+    _register_missing(Inputs(spark, source), warehouse, SOURCE_TABLES)
+    return catalog_columns(warehouse)
 
-    def register(table: Table) -> None:
-        warehouse.register(table, inputs.path_of(table), inputs.as_stored(table).schema)
 
-    run_together(spark, register, [table for table in SOURCE_TABLES if not warehouse.exists(table)])
-    return catalog_columns(warehouse)
+def catalog_audit_in_sql(
+    spark: SparkSession,
+    source: str | Warehouse,
+    target: Target = None,
+    layer: str = "gold",
+    text: str = LAYER_AUDIT,
+) -> DataFrame:
+    """Ask the catalog in SQL, by default for a layer's tables and whether they are documented.
+
+    Given a folder, its tables and the daily KPIs are first entered in ``target``. The dealers and
+    the ERP tables get their descriptions; the facts are entered bare, for their owners to document.
+    """
+    warehouse = source if isinstance(source, Warehouse) else open_warehouse(spark, target)
+    if warehouse is not source:
+        inputs = Inputs(spark, source)
+        tables = [
+            table if table.layer == "raw" or table == DEALERS else replace(table, description="")
+            for table in SOURCE_TABLES
+        ]
+        _register_missing(inputs, warehouse, tables)
+        if not warehouse.exists(DAILY_KPIS):
+            kpis = daily_kpis(inputs[SALES], inputs[ORDERS], inputs[DEALERS])
+            warehouse.replace(replace(DAILY_KPIS, description=""), kpis)
+    if len(gold := warehouse.table_names("gold")) < _FEWEST_GOLD_TABLES:
+        raise SchemaError(f"The gold layer is incomplete: it lists only {gold}")
+    return sql_query(spark, warehouse, text, {"layer": layer})
 
 
 def describe_tables(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
@@ -47,30 +86,14 @@ def describe_tables(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
             F.lit(table.name).alias("table_name"),
             F.lit(table.layer).alias("layer"),
             "*",
-            F.lit(_comment(warehouse, table.layer, table.name)).alias("description"),
+            F.lit(warehouse.comment_on(table)).alias("description"),
         )
         for table in tables
     )
 
 
-def catalog_columns(warehouse: Warehouse) -> DataFrame:
-    """One row per column of every table in the warehouse's layers."""
-    rows = []
-    for layer in LAYERS:
-        for name in warehouse.table_names(layer):
-            comment = _comment(warehouse, layer, name)
-            types = warehouse.spark.table(f"{warehouse.schema_of(layer)}.{name}").dtypes
-            rows += [
-                (layer, name, column, ordinal, data_type, comment)
-                for ordinal, (column, data_type) in enumerate(types, start=1)
-            ]
-    return inline_table(
-        warehouse.spark,
-        rows,
-        """layer string, table_name string, column_name string, ordinal int, data_type string,
-        table_description string""",
-    )
-
+def _register_missing(inputs: Inputs, warehouse: Warehouse, tables: Sequence[Table]) -> None:
+    def register(table: Table) -> None:
+        warehouse.register(table, inputs.path_of(table), inputs.as_stored(table).schema)
 
-def _comment(warehouse: Warehouse, layer: str, name: str) -> str | None:
-    return warehouse.spark.catalog.getTable(f"{warehouse.schema_of(layer)}.{name}").description
+    run_together(inputs.spark, register, [table for table in tables if not warehouse.exists(table)])

@@ -1,20 +1,34 @@
-"""Building a whole test warehouse in one run."""
+"""Building a whole test warehouse, or its ERP part, in one run."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forecourt.functions.money import money_sum, usd
+from forecourt.operators.documents import BUSINESS_NAMES
+from forecourt.operators.joins import skew_join, union_all
+from forecourt.plans.curation.documents import sales_document_flat
 from forecourt.plans.curation.load import describe_tables
 from forecourt.plans.curation.marts import daily_kpis
 from forecourt.session import run_together
 from forecourt.sources import tables
 from forecourt.sources.inputs import Inputs, Source
-from forecourt.sources.warehouse import Target, open_warehouse
+from forecourt.sources.warehouse import Target, Warehouse, open_warehouse
 from forecourt.synthetic import defects
-from forecourt.synthetic.blueprint import Blueprint
+from forecourt.synthetic.blueprint import Blueprint, Variety
 from forecourt.synthetic.generator import Generator
 from forecourt.synthetic.retail import SEED
 
+# The ERP tables, each with the fields by which it refers to another.
+_REFERENCES = {
+    tables.CUSTOMERS: {},
+    tables.MATERIALS: {},
+    tables.HEADERS: {"kunnr": tables.CUSTOMERS},
+    tables.ITEMS: {"vbeln": tables.HEADERS, "matnr": tables.MATERIALS},
+}
+_REFERENCES[tables.FLAT_DOCUMENTS] = _REFERENCES[tables.HEADERS] | _REFERENCES[tables.ITEMS]
+
 
 def synthetic_warehouse_build(
     spark: SparkSession,
@@ -23,16 +37,17 @@ def synthetic_warehouse_build(
     sizes: Mapping[str, int] | None = None,
     scale: float = 1.0,
     seed: int = SEED,
+    variety: Variety = Variety(),
 ) -> DataFrame:
     """Store eight generated tables with known defects, and the daily KPIs derived from them.
 
-    The tables imitate those of ``source``. Without one they have invented values and the standard
-    sizes, at which the acceptance suite passes. ``sizes`` sets row counts by table name, and
-    ``scale`` multiplies the rest.
+    The tables imitate those of ``source``. Without one they have made-up values in the given
+    ``variety``, and the standard sizes, at which the acceptance suite passes. ``sizes`` sets row
+    counts by table name, and ``scale`` multiplies the rest.
     """
     warehouse = open_warehouse(spark, target)
     model = None if source is None else Inputs(spark, source)
-    make = Generator(Blueprint(spark, model, sizes, scale), seed)
+    make = Generator(Blueprint(spark, model, sizes, scale, variety), seed)
 
     dealers = warehouse.replace(tables.DEALERS, defects.damage_dealers(make.dealers()))
     headers = make.headers()
@@ -55,3 +70,54 @@ def synthetic_warehouse_build(
     daily_kpis(spark, warehouse, warehouse)
     stored = describe_tables(warehouse, tables.SOURCE_TABLES)
     return stored.select("table_name", "layer", "row_count", "column_count")
+
+
+def erp_curation_rehearsal(
+    spark: SparkSession,
+    source: Source | None = None,
+    target: Target = None,
+    sizes: Mapping[str, int] | None = None,
+    scale: float = 1.0,
+    seed: int = SEED,
+) -> DataFrame:
+    """Store four generated ERP tables, curate them, and show that no item or value is lost.
+
+    Sizes and values are chosen as in `synthetic_warehouse_build`. No other table is needed.
+    """
+    warehouse = open_warehouse(spark, target)
+    model = None if source is None else Inputs(spark, source)
+    make = Generator(Blueprint(spark, model, sizes, scale), seed)
+    headers = make.headers()
+    recipes = {
+        tables.CUSTOMERS: make.customers,
+        tables.MATERIALS: make.materials,
+        tables.HEADERS: lambda: headers,
+        tables.ITEMS: lambda: make.items(headers),
+    }
+    run_together(spark, lambda table: warehouse.replace(table, recipes[table]()), recipes)
+    sales_document_flat(spark, warehouse, warehouse)
+    return erp_control_totals(warehouse)
+
+
+def erp_control_totals(warehouse: Warehouse) -> DataFrame:
+    """Per stored ERP table and the flat table: rows, rows with a broken reference, and value."""
+    totals = []
+    for table, references in _REFERENCES.items():
+        field_names = {business: field for field, business in BUSINESS_NAMES.items()}
+        rows, unresolved = warehouse.read(table).withColumnsRenamed(field_names), F.lit(False)
+        value = F.col("netwr") if references else F.lit(None).cast("double")
+        rows = keys = rows.select("mandt", *references, value.alias("value"))
+        for key, parent in references.items():
+            known = warehouse.read(parent).select("mandt", key, F.lit(True).alias(f"has_{key}"))
+            rows = skew_join(rows, known, ["mandt", key], "left", keys_from=keys)
+            unresolved |= F.isnull(f"has_{key}")
+        totals.append(
+            rows.agg(
+                F.lit(table.name).alias("table_name"),
+                F.lit(table.layer).alias("layer"),
+                F.count("*").alias("row_count"),
+                F.count_if(unresolved).alias("unresolved_rows"),
+                usd(money_sum("value")).alias("net_value_usd"),
+            )
+        )
+    return union_all(totals)

@@ -7,8 +7,10 @@ customer gets into test data. ``scale`` multiplies the size.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.session import run_together
 from forecourt.sources.inputs import Inputs, Source
-from forecourt.sources.tables import DEALERS
+from forecourt.sources.tables import DEALERS, HEADERS, ITEMS
+from forecourt.sources.warehouse import Target, open_warehouse
 from forecourt.synthetic.blueprint import Blueprint
 from forecourt.synthetic.generator import Generator
 from forecourt.synthetic.retail import SEED
@@ -54,28 +56,22 @@ def generate_materials(
     return _imitator(spark, source, scale, seed).materials()
 
 
-def generate_document_tables(
-    spark: SparkSession, source: Source, scale: float = 1.0, seed: int = SEED
-) -> tuple[DataFrame, DataFrame]:
-    """Make test ERP documents as two tables: the headers and their items."""
-    generator = _imitator(spark, source, scale, seed)
-    headers = generator.headers()
-    return headers, generator.items(headers)
-
-
 def generate_sales_documents(
-    spark: SparkSession, source: Source, scale: float = 1.0, seed: int = SEED
+    spark: SparkSession, source: Source, target: Target = None, scale: float = 1.0, seed: int = SEED
 ) -> DataFrame:
-    """Make test ERP documents as one table, each item beside the values of its header.
+    """Store test ERP headers and items as two tables, and return each item beside its header.
 
-    These are the rows of ``generate_document_tables``. Items are expanded from their header, so
-    the two need no join.
+    Items are expanded from their header, so the result has the stored rows without a join.
     """
-    generator = _imitator(spark, source, scale, seed)
+    if target is source:
+        raise ValueError("The test documents would replace the real ones that they imitate")
+    generator, warehouse = _imitator(spark, source, scale, seed), open_warehouse(spark, target)
+    headers = generator.headers()
     of_header = ("erdat", "ernam", "auart", "header_netwr", "waerk", "vkorg", "kunnr", "vdatu")
-    headers = generator.headers().withColumnRenamed("netwr", "header_netwr")
     of_item = ("matnr", "arktx", "kwmeng", F.col("netwr").alias("item_netwr"), "werks", "meins")
-    items = generator.items(headers, carry=of_header)
+    items = generator.items(headers.withColumnRenamed("netwr", "header_netwr"), carry=of_header)
+    tables = {HEADERS: headers, ITEMS: items.drop(*of_header)}
+    run_together(spark, lambda table: warehouse.replace(table, tables[table]), tables)
     return items.select("mandt", "vbeln", "posnr", *of_header, *of_item)
 
 

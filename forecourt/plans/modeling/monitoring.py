@@ -12,10 +12,11 @@ from forecourt.ml.drift import drift
 from forecourt.ml.evaluation import error_measures
 from forecourt.ml.forecast import backtest_daily_counts
 from forecourt.ml.forest import Forest, fit_forest, predict
+from forecourt.ml.importance import scrambled_errors
 from forecourt.operators.timeseries import daily_counts
 from forecourt.plans.modeling.features import DEMAND, clean_orders
-from forecourt.plans.modeling.training import ORDER_FEATURES
-from forecourt.sources.inputs import Inputs, Source
+from forecourt.plans.modeling.training import ORDER_FEATURES, split_orders
+from forecourt.sources.inputs import Inputs, Source, inline_table
 from forecourt.sources.tables import ORDERS
 
 # Orders before this day are the baseline that later ones are compared with.
@@ -29,6 +30,15 @@ DRIFT_EDGES = {
     "service_type": None,
 }
 
+# The model's features, each with the column that it is computed from.
+FEATURE_COLUMNS = {
+    "service_type": "service_type",
+    "labor_hours": "labor_hours",
+    "parts_cost_usd": "parts_cost_usd",
+    "dealer_id": "dealer_id",
+    "day_of_week": "order_date",
+}
+
 
 def regression_metrics(
     spark: SparkSession, source: Source, hourly_rate: float = LABOR_RATE_USD
@@ -59,7 +69,7 @@ def feature_drift(
     edges: Mapping[str, Sequence[float] | None] = DRIFT_EDGES,
 ) -> DataFrame:
     """How far the model's inputs and label have moved between the baseline and all later orders."""
-    return drift(*_before_and_after(Inputs(spark, source)[ORDERS], baseline_end), edges)
+    return drift(Inputs(spark, source)[ORDERS], F.col("order_date") < F.lit(baseline_end), edges)
 
 
 def model_error_by_month(
@@ -80,6 +90,30 @@ def model_error_by_month(
     )
 
 
+def service_feature_importance(
+    spark: SparkSession, source: Source, forest: Forest = Forest(), seed: int = 42
+) -> DataFrame:
+    """Rank the model's features by how much its test error grows when each one is scrambled."""
+    orders, training, gate = split_orders(Inputs(spark, source), forest.seed)
+    model = fit_forest(training, ORDER_FEATURES, forest)
+    errors = scrambled_errors(
+        model, gate.rows, "service_order_id", gate.label, FEATURE_COLUMNS, seed
+    )
+    base, variance = errors.get(None), gate.rows.agg(F.var_pop(gate.label)).first()[0]
+    shared = orders.count(), base, 1 - base**2 / variance if variance else None
+    increases = {name: error - base for name, error in errors.items()}
+    ranked = sorted(FEATURE_COLUMNS, key=lambda name: (-increases.get(name, 0), name))
+    return inline_table(
+        spark,
+        [
+            (name, *shared, errors.get(name), increases.get(name), rank)
+            for rank, name in enumerate(ranked, start=1)
+        ],
+        """feature_name string, clean_rows bigint, base_rmse double, base_r2 double,
+        scrambled_rmse double, rmse_increase double, importance_rank int""",
+    )
+
+
 def service_demand_forecast(spark: SparkSession, source: Source, test_days: int = 28) -> DataFrame:
     """Forecast each dealer's orders a day ahead in the last weeks, beside last week's count."""
     orders = Inputs(spark, source)[ORDERS]

@@ -72,9 +72,11 @@ class Trial:
 def acceptance_suite(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Run all acceptance checks, store their JSON summary, and count the passes per section.
 
-    A warehouse is checked as it stands. Any other source is first loaded into ``target``.
+    A source other than a warehouse is first loaded into ``target``. The daily KPIs are stored
+    before the checks. What cannot be stored fails its checks.
     """
     warehouse = source if isinstance(source, Warehouse) else _load(spark, source, target)
+    _attempt(lambda: marts.daily_kpis(spark, warehouse, warehouse))
     outcomes = inline_table(
         spark,
         [astuple(outcome) for outcome in check_warehouse(warehouse)],
@@ -175,23 +177,22 @@ def standard_trials(warehouse: Warehouse) -> list[Trial]:
 
 
 def _load(spark: SparkSession, source: Source, target: Target) -> Warehouse:
-    """Store the source tables and the daily KPIs. What cannot be stored fails its checks later."""
     inputs, warehouse = Inputs(spark, source), open_warehouse(spark, target)
 
-    def attempt(work: Callable[[], Any]) -> None:
-        try:
-            work()
-        except Exception as error:
-            log.error("The warehouse could not be loaded in full: %s", error)
-
     def store(table: Table) -> None:
-        attempt(lambda: warehouse.replace(table, inputs[table]))
+        _attempt(lambda: warehouse.replace(table, inputs[table]))
 
     run_together(spark, store, SOURCE_TABLES)
-    attempt(lambda: marts.daily_kpis(spark, warehouse, warehouse))
     return warehouse
 
 
+def _attempt(work: Callable[[], Any]) -> None:
+    try:
+        work()
+    except Exception as error:
+        log.error("The warehouse could not be loaded in full: %s", error)
+
+
 def _row_count(band: Band) -> Test:
     def test(rows: DataFrame) -> tuple[bool, str]:
         count = rows.count()
@@ -213,7 +214,7 @@ def _report_line(name: str) -> Test:
 
 
 def _has_technical_columns(flat: DataFrame) -> tuple[bool, str]:
-    missing = missing_columns(flat, TECHNICAL_COLUMNS)
+    missing = missing_columns(flat.columns, TECHNICAL_COLUMNS)
     return not missing, f"missing: {', '.join(missing) or 'none'}"
 
 

@@ -20,9 +20,10 @@ broken AS (
     WHERE number IS NOT NULL
     GROUP BY ALL
 )
-SELECT b.*, min(e.number) AS repaired_key
+SELECT b.*, min(e.number) AS proposed_key
 FROM broken b
 JOIN existing e ON e.link_name = b.link_name AND e.mandt = b.mandt
                AND ltrim(trim(e.number, ' '), '0') = ltrim(trim(b.missing_key, ' '), '0')
+WHERE trim(b.missing_key, ' ') <> '' AND trim(e.number, ' ') <> ''
 GROUP BY ALL
 HAVING count(*) = 1

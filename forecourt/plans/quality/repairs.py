@@ -50,19 +50,21 @@ def spelling_variants(
 def erp_key_repairs(spark: SparkSession, source: Source) -> DataFrame:
     """Broken ERP keys that match exactly one existing key but for leading zeros or padding.
 
-    That is the usual fate of a key that has been through a spreadsheet.
+    That is the usual fate of a key that has been through a spreadsheet. A blank key says nothing
+    about the one that was meant, so it neither gets a proposal nor is one.
     """
     inputs = Inputs(spark, source)
     repairs = []
     for link, (_, key, parent) in ERP_LINKS.items():
         candidates = (
             inputs[parent]
+            .where(F.trim(key) != "")
             .groupBy("mandt", unpadded(key).alias("bare"))
-            .agg(F.count("*").alias("matches"), F.min(key).alias("repaired_key"))
+            .agg(F.count("*").alias("matches"), F.min(key).alias("proposed_key"))
             .where(F.col("matches") == 1)
         )
-        broken = broken_keys(inputs, link)
+        broken = broken_keys(inputs, link).where(F.trim("missing_key") != "")
         wanted = broken.withColumn("bare", unpadded("missing_key"))
         matched = wanted.join(candidates, ["mandt", "bare"])
-        repairs.append(matched.select(*broken.columns, "repaired_key"))
+        repairs.append(matched.select(*broken.columns, "proposed_key"))
     return union_all(repairs)

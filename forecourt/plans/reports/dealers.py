@@ -7,7 +7,6 @@ from forecourt import definitions
 from forecourt.functions.money import money_sum, usd, usd_or_zero
 from forecourt.operators.marts import sales_totals, valid_sales, with_dealer
 from forecourt.operators.survivors import dedupe_by_key
-from forecourt.sources.editions import Editions
 from forecourt.sources.exports import export_report, read_csv_export
 from forecourt.sources.folders import Folder
 from forecourt.sources.inputs import Inputs, Source
@@ -60,9 +59,10 @@ def export_dealer_report(
 ) -> DataFrame:
     """Export yearly dealer sales as CSV and Parquet, and return the rows read back from the CSV.
 
-    Each run publishes a new edition in ``folder``, which takes the place of the one before.
+    The files go to ``<folder>/csv`` and ``<folder>/parquet``, in place of an earlier export.
     """
     inputs = Inputs(spark, source)
     report = dealer_yearly_sales(inputs[SALES], inputs[DEALERS])
     home = Folder(spark, folder) if folder else scratch_root(spark).new_subfolder("export")
-    return read_csv_export(export_report(report, Editions(home)), report.schema)
+    export_report(report, home)
+    return read_csv_export(home, report.schema)

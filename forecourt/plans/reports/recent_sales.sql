@@ -1,4 +1,4 @@
--- Four columns of the sales in the 3650 days before 2035-06-29, or later.
+-- Four columns of the sales in the 365 days before the reporting date, or later.
 SELECT dealer_id, sale_date, sale_price_usd, oem_brand
 FROM fact_vehicle_sales
-WHERE sale_date >= DATE '2035-06-29' - 3650
+WHERE sale_date >= DATE '2026-07-01' - 365

@@ -1,8 +1,9 @@
 """Reports on the spares in stock, going by each dealer's latest count of each spare."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import month_start, months_spanned
 from forecourt.functions.money import cents, money_sum, usd_or_zero
 from forecourt.functions.predicates import holds
 from forecourt.operators.marts import current_stock
@@ -48,3 +49,29 @@ def stock_value_by_age(spark: SparkSession, source: Source) -> DataFrame:
             usd_or_zero(money_sum(obsolete_value)).alias("obsolete_value_usd"),
         )
     )
+
+
+def month_end_stock(spark: SparkSession, source: Source) -> DataFrame:
+    """Stock per dealer and category at every month end, each count standing until the next one.
+
+    Counts are cut down to the last of each month first, so a spare's history is at most a row per
+    month. The months in which a count stands are totalled by the task that lists them.
+    """
+    inventory = Inputs(spark, source)[INVENTORY]
+    dated = inventory.withColumn("counted", month_start("snapshot_date"))
+    monthly = current_stock(dated, within=["counted"])
+    history = Window.partitionBy("dealer_id", "part_number").orderBy("counted")
+    latest_month = F.array_max(months_spanned(inventory, "snapshot_date"))
+    last = F.coalesce(F.add_months(F.lead("counted").over(history), -1), latest_month)
+    quantity = F.greatest("on_hand_qty", F.lit(0))
+    return (
+        monthly.withColumn("last", last)
+        .withColumn("month", F.explode(F.sequence("counted", "last", F.expr("INTERVAL 1 MONTH"))))
+        .groupBy(F.last_day("month").alias("month_end"), "dealer_id", "part_category")
+        .agg(
+            F.count("*").alias("part_count"),
+            F.count_if(F.col("counted") < F.col("month")).alias("carried_count"),
+            F.sum(quantity).alias("stock_qty"),
+            usd_or_zero(money_sum(quantity * F.col("unit_cost_usd"))).alias("stock_value_usd"),
+        )
+    )

@@ -6,8 +6,10 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.sources.catalog import CATALOG_LISTS
 from forecourt.sources.inputs import Inputs, Source
 from forecourt.sources.tables import ALL_TABLES
+from forecourt.sources.warehouse import Warehouse
 
 
 def sql_query(
@@ -15,6 +17,7 @@ def sql_query(
 ) -> DataFrame:
     """Run a query in which the source's tables go by their bare names, ``:name`` marking ``args``.
 
+    A warehouse also offers ``catalog_tables`` and ``catalog_columns``, as they are at this moment.
     The names hold for this query only. No view is left in the session, and none is replaced.
     """
     inputs = Inputs(spark, source)
@@ -24,6 +27,8 @@ def sql_query(
         for table in ALL_TABLES
         if table.name in words and inputs.has(table)
     }
+    if isinstance(source, Warehouse):
+        tables |= {name: read(source) for name, read in CATALOG_LISTS.items() if name in words}
     if not tables:
         return spark.sql(text, args)
     bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)

@@ -5,8 +5,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from forecourt.sources.editions import Editions
-from forecourt.sources.folders import Folder
+from forecourt.sources.folders import Folder, escape_glob
+from forecourt.sources.scratch import scratch_folder
 
 # RFC 4180 quoting with nothing trimmed. Null is an empty field and empty text is "".
 _CSV_DIALECT = {
@@ -17,29 +17,41 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT}
 
 
-def export_report(report: DataFrame, exports: Editions) -> Folder:
-    """Replace the export with ``report``, and return the folder with its ``csv`` and ``parquet``.
+def export_report(report: DataFrame, folder: Folder) -> None:
+    """Make ``<folder>/csv`` and ``<folder>/parquet`` hold the report in place of an earlier one.
 
-    The report is computed once, and both formats are published together.
+    Both formats are first written whole in scratch storage, so a report that fails leaves the old
+    one. The files ``report-00000`` and up are then rewritten, and any that the new report does not
+    need are left without rows. Nothing in ``folder`` is deleted, and no other file is touched.
     """
-    with exports.publish() as folder:
-        report.write.parquet(f"{folder.path}/parquet")
-        rows = read_parquet_export(folder, report.schema)
-        rows.write.options(**_CSV_DIALECT).csv(f"{folder.path}/csv")
-    return folder
+    with scratch_folder(folder.spark) as draft:
+        _write(report, "parquet", draft / "parquet")
+        _write(read_parquet_export(draft, report.schema), "csv", draft / "csv")
+        for kind in _OPTIONS:
+            parts = (draft / kind).files("part-*")
+            earlier = (folder / kind).files(f"report-{'[0-9]' * 5}.{kind}")
+            if (surplus := len(earlier) - len(parts)) > 0:
+                _write(report.limit(0), kind, draft / f"empty-{kind}")
+                parts += (draft / f"empty-{kind}").files("part-*") * surplus
+            for number, part in enumerate(parts):
+                (folder / kind).copy_in(part, f"report-{number:05d}.{kind}")
 
 
 def read_csv_export(folder: Folder, schema: StructType | str) -> DataFrame:
     """The rows of an export's CSV files."""
     reader = folder.spark.read.schema(schema).options(**_CSV_DIALECT)
     # Spark reads "" as null unless nullValue names some other text, so name one that never occurs.
-    return reader.csv(
-        f"{folder.path}/csv", multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST"
-    )
+    reader = reader.options(multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST")
+    return reader.csv(escape_glob(f"{folder.path}/csv"))
 
 
 def read_parquet_export(folder: Folder, schema: StructType | str) -> DataFrame:
     """The rows of an export's Parquet files."""
-    return folder.spark.read.schema(schema).parquet(f"{folder.path}/parquet")
+    return folder.spark.read.schema(schema).parquet(escape_glob(f"{folder.path}/parquet"))
+
+
+def _write(rows: DataFrame, kind: str, folder: Folder) -> None:
+    rows.write.format(kind).options(**_OPTIONS[kind]).save(folder.path)

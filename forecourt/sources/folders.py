@@ -16,6 +16,17 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def parquet_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The column names in a Parquet file's footer, read without starting a Spark job."""
+    parquet, path = spark._jvm.org.apache.parquet.hadoop, spark._jvm.org.apache.hadoop.fs.Path
+    location, configuration = path(spark._jvm.java.net.URI(uri)), spark._jsc.hadoopConfiguration()
+    file = parquet.util.HadoopInputFile.fromPath(location, configuration)
+    options = spark._jvm.org.apache.parquet.HadoopReadOptions.builder(configuration).build()
+    with closing(parquet.ParquetFileReader.open(file, options)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+
+
 class Folder:
     """A folder, which need not exist yet."""
 
@@ -45,6 +56,17 @@ class Folder:
         """Sorted names of the subfolders that hold a file called ``name``."""
         return sorted(entry.getPath().getParent().getName() for entry in self._find(f"*/{name}"))
 
+    def files(self, pattern: str) -> list[str]:
+        """Sorted paths of the files inside whose names match."""
+        return sorted(entry.getPath().toString() for entry in self._find(pattern) if entry.isFile())
+
+    def copy_in(self, path: str, name: str) -> None:
+        """Give the file ``name`` the content of the one at ``path``, creating it if need be."""
+        source = Folder(self.spark, path)
+        with closing(source._files.open(source._location)) as content:
+            with closing(self._files.create(self._entry(name), True)) as copy:
+                content.transferTo(copy)
+
     def write_text(self, name: str, text: str = "") -> None:
         """Create a small UTF-8 file. It is an error if the file exists."""
         self.write_bytes(name, text.encode("utf-8"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt.session import run_together
-from forecourt.sources.folders import Folder, escape_glob
+from forecourt.sources.folders import Folder, escape_glob, parquet_columns
 from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Warehouse
 
@@ -31,10 +31,19 @@ class Inputs:
         self.source = source
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows. Files are read with the declared schema, so nothing is inferred."""
-        if self.path_of(table) and table.schema:
-            return self.spark.read.schema(table.schema).parquet(escape_glob(self.path_of(table)))
-        return self.as_stored(table)
+        """The table's rows. Files are read with the declared schema, so nothing is inferred.
+
+        That would read a missing column as all nulls, so it is a `SchemaError` if the first or the
+        last file lacks one.
+        """
+        if not (self.path_of(table) and table.schema):
+            return self.as_stored(table)
+        rows = self.spark.read.schema(table.schema).parquet(escape_glob(self.path_of(table)))
+        files = sorted(rows.inputFiles())
+        for file in {*files[:1], *files[-1:]}:
+            if missing := missing_columns(parquet_columns(self.spark, file), rows.columns):
+                raise SchemaError(f"{table.name} lacks {', '.join(missing)} in {file}")
+        return rows
 
     __getitem__ = read
 
@@ -61,27 +70,28 @@ class Inputs:
         return self.spark.read.parquet(escape_glob(self.path_of(table)))
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream. A mapping has to hold a streaming DataFrame for it."""
+        """The table as a stream. A mapping has to hold a streaming DataFrame for it.
+
+        A warehouse is refused: its tables are replaced whole, and a stream cannot follow that.
+        """
         if isinstance(self.source, Mapping):
             return self.source[table.name]
-        reader = self.spark.readStream
+        if isinstance(self.source, Warehouse):
+            raise ValueError(f"Name a folder that only gains files as the feed of {table.name}")
+        checked_schema = self.read(table).schema if self.has(table) else table.schema
+        reader = self.spark.readStream.schema(checked_schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if isinstance(self.source, Warehouse):
-            return reader.table(self.source.name_of(table))
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{escape_glob(str(self.source))}/{{{table.name}.parquet}}"
-        return reader.schema(table.schema).parquet(pattern)
+        return reader.parquet(pattern)
 
     def require(self, needed: Mapping[Table, Iterable[str]]) -> None:
-        """Raise ``SchemaError``, naming every fault, unless the tables have the needed columns.
-
-        A declared schema would otherwise read a column that is missing as all nulls.
-        """
+        """Raise ``SchemaError``, naming every fault, unless the tables have the needed columns."""
 
         def fault(table: Table) -> str | None:
             try:
-                missing = missing_columns(self.as_stored(table), needed[table])
+                missing = missing_columns(self.as_stored(table).columns, needed[table])
             except (AnalysisException, KeyError):
                 return f"{table.name} is missing"
             return f"{table.name} lacks {', '.join(missing)}" if missing else None
@@ -90,9 +100,9 @@ class Inputs:
             raise SchemaError("; ".join(faults))
 
 
-def missing_columns(rows: DataFrame, required: Iterable[str]) -> list[str]:
-    """The required columns that ``rows`` lacks. As in Spark, letter case does not matter."""
-    present = {name.lower() for name in rows.columns}
+def missing_columns(columns: Iterable[str], required: Iterable[str]) -> list[str]:
+    """The required names that are not among the columns. As in Spark, case does not matter."""
+    present = {name.lower() for name in columns}
     return [name for name in required if name.lower() not in present]
 
 

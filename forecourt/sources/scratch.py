@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,8 @@ from forecourt.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def scratch_root(spark: SparkSession) -> Folder:
     """The shared folder for intermediate results.
@@ -47,10 +49,24 @@ def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in shared storage for the length of the block only."""
-    folder = scratch_root(rows.sparkSession).new_subfolder("stage")
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder in shared storage, for the length of the block only."""
+    folder = scratch_root(spark).new_subfolder("stage")
     try:
-        yield stored(rows, folder)
+        yield folder
     finally:
         folder.remove()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in shared storage for the length of the block only."""
+    with scratch_folder(rows.sparkSession) as folder:
+        yield stored(rows, folder)
+
+
+@contextmanager
+def stages(spark: SparkSession) -> Iterator[Stage]:
+    """A function like `stored`, whose tables last for the length of the block only."""
+    with scratch_folder(spark) as folder:
+        yield lambda rows: stored(rows, folder.new_subfolder("rows"))

@@ -1,6 +1,6 @@
 """The tables of the warehouse: name, layer, description and, for inputs, the declared schema."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,8 @@ class Table:
     description: str
     schema: str | None = None
     partition_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
+    buckets: int = 0
 
     @property
     def columns(self) -> list[str]:
@@ -99,17 +101,21 @@ ITEM_REPLICA = Table(
     "vbap_replica",
     "bronze",
     "Copy of the ERP items that the change feed keeps current, deletion marks included.",
-    partition_by=("_is_settled",),
+    bucket_by=("mandt", "vbeln", "posnr"),
+    buckets=4,
 )
 FLAT_DOCUMENTS = Table(
     "sales_document_flat",
     "silver",
     "ERP items with their header, customer and material, under business names.",
 )
+# The same table once changes are merged into it, laid out so that a merge rewrites only a part.
+MERGED_DOCUMENTS = replace(FLAT_DOCUMENTS, partition_by=("document_range",))
 MERGED_CHANGES = Table(
     "sales_document_merged_changes",
     "silver",
     "The last change merged into the flat table for each item, deletes included.",
+    partition_by=("document_range",),
 )
 ITEM_HISTORY = Table(
     "document_item_history", "silver", "Every version of each ERP item, with its validity period."
@@ -154,6 +160,26 @@ ORDER_PREDICTIONS = Table(
 LIVE_ORDER_SCORES = Table(
     "service_order_scores_live", "gold", "Predicted totals and residuals, added as orders arrive."
 )
+VEHICLE_HISTORY = Table(
+    "vehicle_history", "gold", "Each vehicle's sales and visits, with flags for contradictions."
+)
+COUNTRY_SHARE = Table(
+    "country_share",
+    "gold",
+    "Sales and service records for the country teams, with tokens for vehicle numbers.",
+    partition_by=("recipient",),
+)
+
+STAR_SALES = Table("star_sales", "gold", "Every sale, with its dealer, product and date keys.")
+STAR_DEALERS = Table("star_dealers", "gold", "Each dealer once, and the unknown dealer.")
+STAR_PRODUCTS = Table("star_products", "gold", "Each brand, segment and model that was sold.")
+STAR_CALENDAR = Table("star_calendar", "gold", "Every day of the years with sales.")
+
+REPAIRED = {
+    table: Table(f"{table.name}_repaired", "silver", f"{table.name} with certain defects mended.")
+    for table in (DEALERS, SALES, ORDERS, INVENTORY, HEADERS, ITEMS)
+}
+REPAIR_LOG = Table("repair_log", "silver", "The old and new value of every repaired cell.")
 
 ALL_TABLES = (
     *SOURCE_TABLES,
@@ -175,4 +201,12 @@ ALL_TABLES = (
     LIVE_SERVICE_KPIS,
     ORDER_PREDICTIONS,
     LIVE_ORDER_SCORES,
+    VEHICLE_HISTORY,
+    COUNTRY_SHARE,
+    STAR_SALES,
+    STAR_DEALERS,
+    STAR_PRODUCTS,
+    STAR_CALENDAR,
+    *REPAIRED.values(),
+    REPAIR_LOG,
 )

@@ -3,11 +3,13 @@
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.sources.editions import Editions
@@ -17,6 +19,9 @@ from forecourt.sources.tables import LAYERS, Table
 
 _DEFINITION = "_table.json"
 
+# Below a table's folder: the partitions that were written anew, and the mark of a complete write.
+_REWRITES, _REWRITTEN = "_rewrites", "_REWRITTEN"
+
 
 class Warehouse:
     """The schemas ``<namespace>_raw``, ``_bronze``, ``_silver`` and ``_gold``, and their files.
@@ -68,6 +73,10 @@ class Warehouse:
         """Whether the table has been stored."""
         return self.spark.catalog.tableExists(self.name_of(table))
 
+    def comment_on(self, table: Table) -> str | None:
+        """The comment that the catalog has for the table."""
+        return self.spark.catalog.getTable(self.name_of(table)).description or None
+
     def read(self, table: Table) -> DataFrame:
         """The stored rows."""
         return self.spark.table(self.name_of(table))
@@ -79,9 +88,23 @@ class Warehouse:
         stays readable, so ``rows`` may be derived from it.
         """
         with self._next_edition(table, rows.schema) as empty_folder:
-            rows.write.mode("append").partitionBy(*table.partition_by).parquet(empty_folder.path)
+            self._write(table, rows, empty_folder)
         return self.read(table)
 
+    def replace_partitions(self, table: Table, rows: DataFrame, values: Sequence[int]) -> None:
+        """Make ``rows`` the content of some partitions of a table partitioned by one integer.
+
+        No other partition is read or written. Each partition turns to its new files on its own.
+        """
+        (column,), rewrites = table.partition_by, self.folder_of(table) / _REWRITES
+        folder = rewrites.next_subfolder(after=rewrites.subfolders_with(_REWRITTEN))
+        self._write(table, rows, folder)
+        partitions = [f"{column}={value}" for value in values]
+        for emptied in set(partitions).difference(folder.subfolders()):
+            (folder / emptied).write_text("_EMPTY")
+        folder.write_text(_REWRITTEN)
+        self._point_partitions(table, dict.fromkeys(partitions, folder))
+
     def prepare(self, table: Table, schema: StructType) -> None:
         """Get a table ready for a stream: start it empty, or refresh it if it exists."""
         if self.exists(table):
@@ -102,10 +125,14 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a stored table, matching the columns by name.
 
-        The rows are rebalanced first, so that each partition gains a few well-filled files.
+        The rows are dealt out first, so that each partition or bucket gains a few well-filled
+        files.
         """
-        name = self.name_of(table)
-        balanced = rows.select(*self.read(table).columns).hint("rebalance", *table.partition_by)
+        name, rows = self.name_of(table), rows.select(*self.read(table).columns)
+        if table.bucket_by:
+            balanced = rows.repartition(self._bucket_count(table), *table.bucket_by)
+        else:
+            balanced = by_partition(rows, table)
         # A micro-batch has a session of its own, and each session caches file listings.
         rows.sparkSession.catalog.refreshTable(name)
         balanced.write.insertInto(name)
@@ -117,7 +144,8 @@ class Warehouse:
         name, columns = self.name_of(table), schema.toNullable()
         location, comment = _quoted(Folder(self.spark, path).path), _quoted(table.description)
         present = self.read(table).schema if self.exists(table) and not table.partition_by else None
-        if present and columns[: len(present)] == present:
+        fits = present and columns[: len(present)] == present
+        if fits and (not table.bucket_by or self._bucket_count(table) == table.buckets):
             # Where altering the table is enough, readers never find it missing.
             if added := columns[len(present) :]:
                 self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
@@ -125,6 +153,8 @@ class Warehouse:
             self.spark.sql(f"COMMENT ON TABLE {name} IS {comment}")
             return
         layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        if table.bucket_by:
+            layout += f" CLUSTERED BY ({', '.join(table.bucket_by)}) INTO {table.buckets} BUCKETS"
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
             f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet {layout} "
@@ -132,6 +162,10 @@ class Warehouse:
         )
         if table.partition_by:
             self.refresh(table)
+            rewrites = Folder(self.spark, path) / _REWRITES
+            folders = [rewrites / each for each in rewrites.subfolders_with(_REWRITTEN)]
+            latest = {partition: folder for folder in folders for partition in folder.subfolders()}
+            self._point_partitions(table, latest)
 
     def editions(self, path: str) -> Editions:
         """The editions of a table, model or report kept at ``path`` below the root."""
@@ -153,16 +187,35 @@ class Warehouse:
     @contextmanager
     def _next_edition(self, table: Table, schema: StructType) -> Iterator[Folder]:
         self._refuse_if_managed(table)
-        definition = {
-            "description": table.description,
-            "partition_by": table.partition_by,
-            "schema": schema.jsonValue(),
-        }
+        definition = asdict(table) | {"schema": schema.jsonValue()}
         with self.editions(f"{table.layer}/{table.name}").publish() as folder:
             yield folder
             folder.write_text(_DEFINITION, json.dumps(definition))
         self.register(table, folder.path, schema)
 
+    def _write(self, table: Table, rows: DataFrame, empty_folder: Folder) -> None:
+        if not table.bucket_by:
+            rows.write.mode("append").partitionBy(*table.partition_by).parquet(empty_folder.path)
+            return
+        # Spark writes buckets only into a table. Dropping an external one leaves its files.
+        draft = replace(table, name=f"{table.name}_draft")
+        self.register(draft, empty_folder.path, rows.schema)
+        try:
+            self.append(draft, rows)
+        finally:
+            self.spark.sql(f"DROP TABLE {self.name_of(draft)}")
+
+    def _point_partitions(self, table: Table, homes: Mapping[str, Folder]) -> None:
+        name, known = self.name_of(table), set(self.partitions(table) if homes else ())
+        for partition, home in homes.items():
+            action = "PARTITION ({}) SET" if partition in known else "ADD PARTITION ({})"
+            location = _quoted((home / partition).path)
+            self.spark.sql(f"ALTER TABLE {name} {action.format(partition)} LOCATION {location}")
+
+    def _bucket_count(self, table: Table) -> int:
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name_of(table)} AS JSON").first()[0]
+        return json.loads(details).get("num_buckets", 0)
+
     def _refuse_if_managed(self, table: Table) -> None:
         """Dropping a managed table deletes its files, and this library never makes one."""
         name = self.name_of(table)
@@ -185,9 +238,7 @@ class Warehouse:
         for name in set(home.subfolders()).difference(self.table_names(layer)):
             if folder := self.editions(f"{layer}/{name}").current():
                 saved = json.loads(folder.read_text(_DEFINITION))
-                table = Table(
-                    name, layer, saved["description"], partition_by=tuple(saved["partition_by"])
-                )
+                table = Table(**saved | {"name": name, "layer": layer, "schema": None})
                 self.register(table, folder.path, StructType.fromJson(saved["schema"]))
 
 
@@ -201,5 +252,10 @@ def open_warehouse(spark: SparkSession, target: Target) -> Warehouse:
     return Warehouse(spark, target) if target else Warehouse.scratch(spark)
 
 
+def by_partition(rows: DataFrame, table: Table) -> DataFrame:
+    """Deal rows out so that a task writes few partitions, and many tasks share a large one."""
+    return rows.repartitionByRange(*table.partition_by, F.xxhash64(*rows.columns))
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -5,6 +5,7 @@ so a caller can choose the source and the trigger. Each ``stream_`` job runs suc
 files that have arrived since its last run, and returns the stored result.
 
 No job has a watermark, since none may drop a row for being late. Progress is checkpointed in the
-warehouse, so a job started again on the same one resumes where it stopped. A streamed table may
-only gain files: if it is rewritten, all of its rows arrive a second time.
+warehouse, so a job started again on the same one resumes where it stopped. A stream follows a
+folder that only gains files: ``feed``, or else the source. A warehouse replaces its tables whole,
+so it can supply the other inputs but not the feed, and reloading it disturbs no stream.
 """

@@ -5,26 +5,21 @@ tables are the memory: a batch is compared with the stored sales of its own date
 new gets appended. A batch that is replayed after a crash is just another redelivery.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt import definitions
 from forecourt.functions.dates import month_start
+from forecourt.functions.keys import row_digest
 from forecourt.functions.money import money_sum, usd_or_zero
-from forecourt.operators.joins import flag_known
-from forecourt.operators.survivors import new_rows
+from forecourt.operators.joins import flag_known, for_keys
 from forecourt.sources.inputs import Inputs, Source
+from forecourt.sources.scratch import Stage, stages
 from forecourt.sources.tables import ACCEPTED_SALES, DEALERS, QUARANTINED_SALES, SALES
 from forecourt.sources.warehouse import Target, Warehouse, open_warehouse
 from forecourt.streaming.runner import catch_up, writer_for
 
-# Up to this size, 8 bytes per row of a batch are broadcast to pick out the stored sales with the
-# same ids. The other stored sales then stay out of the shuffle.
-_SMALL_BATCH_ROWS = 1_000_000
-
 
 def keep_sales(sales: DataFrame, dealers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each different sale once: to the accepted sales, or with a verdict to quarantine."""
@@ -37,13 +32,11 @@ def keep_sales(sales: DataFrame, dealers: DataFrame, warehouse: Warehouse) -> Da
 
 def take_in(batch: DataFrame, dealers: DataFrame, warehouse: Warehouse) -> None:
     """Store the sales of one delivery that are not stored yet."""
-    # Stored sales are classified afresh, so that a copy meets its original even if the dealers
-    # have changed in between. Every row then goes through exactly one of the two comparisons.
-    arrived = _classify(batch, dealers)
-    known = _classify(_possible_originals(batch, warehouse).select(*batch.columns), dealers)
-    accepted = F.col("verdict") == "accepted"
-    for table, belongs in [(ACCEPTED_SALES, accepted), (QUARANTINED_SALES, ~accepted)]:
-        warehouse.append(table, new_rows(arrived.where(belongs), known.where(belongs)))
+    with stages(warehouse.spark) as stage:
+        arrived = stage(_classify(batch.distinct(), dealers))
+        new, accepted = _unstored(arrived, warehouse, stage), F.col("verdict") == "accepted"
+        warehouse.append(ACCEPTED_SALES, new.where(accepted))
+        warehouse.append(QUARANTINED_SALES, new.where(~accepted))
 
 
 def stored_sales(warehouse: Warehouse) -> DataFrame:
@@ -53,11 +46,16 @@ def stored_sales(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_sales_intake(
-    spark: SparkSession, source: Source, target: Target = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    files_per_batch: int | None = None,
+    feed: str | None = None,
 ) -> DataFrame:
     """Take in newly arrived sales, and total all stored ones by day and verdict."""
-    inputs, warehouse = Inputs(spark, source), open_warehouse(spark, target)
-    catch_up(keep_sales(inputs.stream(SALES, files_per_batch), inputs[DEALERS], warehouse))
+    sales = Inputs(spark, feed or source).stream(SALES, files_per_batch)
+    warehouse = open_warehouse(spark, target)
+    catch_up(keep_sales(sales, Inputs(spark, source)[DEALERS], warehouse))
     return (
         stored_sales(warehouse)
         .groupBy("sale_date", "verdict")
@@ -68,26 +66,28 @@ def stream_sales_intake(
     )
 
 
-def _possible_originals(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The stored sales that a row of the batch could be a copy of.
+def _unstored(arrived: DataFrame, warehouse: Warehouse, stage: Stage) -> DataFrame:
+    """The arrived sales that are no copy of a stored one, whatever the verdict on that was.
 
-    For a small batch, a scan of just the stored ids and dates finds the days on which an id
-    recurs. Whole rows are then read for those days only, and usually there are none.
+    Only ids and dates are joined, and only for the dates that arrived. Where an id recurs, which is
+    seldom, digests of the whole rows decide. No stored row is ever shuffled whole.
     """
-    stored = stored_sales(warehouse)
     if not any(map(warehouse.partitions, [ACCEPTED_SALES, QUARANTINED_SALES])):
-        return stored.limit(0)
-    size, days = batch.agg(F.count("*"), F.collect_set("sale_date")).first()
-    if size > _SMALL_BATCH_ROWS:
-        return stored.where(_sold_on(days))
-    ids = F.broadcast(batch.select(F.xxhash64("sale_id").alias("delivered")).distinct())
-    same_id = stored.join(ids, F.xxhash64("sale_id") == F.col("delivered"), "left_semi")
-    recurring = same_id.where(_sold_on(days)).agg(F.collect_set("sale_date")).first()[0]
-    return same_id.where(_sold_on(recurring))
-
-
-def _sold_on(days: list[date]) -> Column:
-    """A filter on the days that also names their months, so that Spark skips other partitions."""
+        return arrived
+    stored, key = stored_sales(warehouse), ["sale_id", "sale_date"]
+    delivered = stage(arrived.select(*key).distinct())
+    recurring = stage(for_keys(stored.where(_sold_on(delivered)), delivered, key).distinct())
+    if recurring.isEmpty():
+        return arrived
+    digest = row_digest(arrived.drop("verdict", "sale_month")).alias("_digest")
+    originals = stage(for_keys(stored.where(_sold_on(recurring)), recurring, key, digest))
+    new = arrived.select("*", digest).join(originals, "_digest", "left_anti")
+    return stage(new.drop("_digest"))
+
+
+def _sold_on(sales: DataFrame) -> Column:
+    """A filter on the sales' days. It names their months too, so other partitions are skipped."""
+    days = sales.agg(F.collect_set("sale_date")).first()[0]
     months = {day.replace(day=1) for day in days}
     return F.col("sale_month").isin(months) & F.col("sale_date").isin(days)
 

@@ -33,20 +33,30 @@ def keep_totals(totals: DataFrame, warehouse: Warehouse, table: Table) -> DataSt
 
 
 def stream_daily_sales_kpis(
-    spark: SparkSession, source: Source, target: Target = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    files_per_batch: int | None = None,
+    feed: str | None = None,
 ) -> DataFrame:
     """Update daily revenue, units and margin per country and region with newly arrived sales."""
-    inputs, warehouse = Inputs(spark, source), open_warehouse(spark, target)
-    kpis = daily_sales_kpis(inputs.stream(SALES, files_per_batch), inputs[DEALERS])
+    sales = Inputs(spark, feed or source).stream(SALES, files_per_batch)
+    kpis = daily_sales_kpis(sales, Inputs(spark, source)[DEALERS])
+    warehouse = open_warehouse(spark, target)
     catch_up(keep_totals(kpis, warehouse, LIVE_SALES_KPIS))
     return warehouse.read(LIVE_SALES_KPIS)
 
 
 def stream_daily_service_kpis(
-    spark: SparkSession, source: Source, target: Target = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    files_per_batch: int | None = None,
+    feed: str | None = None,
 ) -> DataFrame:
     """Update daily service revenue, satisfaction and defect counts with newly arrived orders."""
-    inputs, warehouse = Inputs(spark, source), open_warehouse(spark, target)
-    kpis = daily_service_kpis(inputs.stream(ORDERS, files_per_batch), inputs[DEALERS])
+    orders = Inputs(spark, feed or source).stream(ORDERS, files_per_batch)
+    kpis = daily_service_kpis(orders, Inputs(spark, source)[DEALERS])
+    warehouse = open_warehouse(spark, target)
     catch_up(keep_totals(kpis, warehouse, LIVE_SERVICE_KPIS))
     return warehouse.read(LIVE_SERVICE_KPIS)

@@ -1,14 +1,16 @@
 """A stored copy of the ERP items that follows the change feed.
 
-Rewriting a large copy for each small batch would cost far more than the batch. So the copy has two
-partitions: a settled one with a single row per item, and one to which batches add their changes.
-The latest row of an item is the item. When the added rows have grown to a share of the settled
-ones, they are folded in.
+The copy is bucketed by item. It holds one *settled* row per item, and batches append their changes
+to the same buckets. The latest row of an item is the item, so a read matches the two kinds bucket
+by bucket and shuffles no untouched row. When the added rows have grown to a share of the settled
+ones, they are folded in, which keeps the cost per change constant.
 
 Deletes stay as marks, so that an older change that arrives late cannot bring an item back. Since
 "the latest wins" gives the same answer in any order and any number of times, so does a replay.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,6 +22,8 @@ from forecourt.sources.tables import ITEM_CHANGES, ITEM_REPLICA, ITEMS
 from forecourt.sources.warehouse import Target, Warehouse, open_warehouse
 from forecourt.streaming.runner import catch_up, writer_for
 
+_ROWS_PER_BUCKET = 2_000_000
+
 
 class ItemReplica:
     """The copy in a warehouse, folded when the added rows exceed ``fold_share`` of the rest."""
@@ -35,31 +39,36 @@ class ItemReplica:
             self.warehouse.refresh(ITEM_REPLICA)
         else:
             feed_shape = inline_table(self.warehouse.spark, [], ITEM_CHANGES.schema)
-            self._settle(feed_shape.unionByName(items, allowMissingColumns=True))
+            self._settle(feed_shape.unionByName(items, allowMissingColumns=True), items.count())
 
     def apply(self, changes: DataFrame) -> None:
         """Make a batch of changes part of the copy."""
-        settled, added = self._partitions()
+        settled, added = self._settled_and_added()
         if self._settled_rows is None:
             self._settled_rows = settled.count()
         pending = added.unionByName(changes)
-        if pending.count() > self._fold_share * self._settled_rows:
-            self._settle(overlay_changes(settled, pending, ITEM_KEY))
+        if (pending_rows := pending.count()) > self._fold_share * self._settled_rows:
+            folded = overlay_changes(settled, pending, ITEM_KEY)
+            self._settle(folded, self._settled_rows + pending_rows)
         else:
             latest = deciding_changes(changes, ITEM_KEY)
             self.warehouse.append(ITEM_REPLICA, latest.withColumn("_is_settled", F.lit(False)))
 
     def items(self) -> DataFrame:
         """The items that exist now, each with the ``last_change_id`` that made it what it is."""
-        latest = overlay_changes(*self._partitions(), ITEM_KEY).where(~is_delete())
+        latest = overlay_changes(*self._settled_and_added(), ITEM_KEY).where(~is_delete())
         return latest.select(*ITEMS.columns, F.col("change_id").alias("last_change_id"))
 
-    def _partitions(self) -> tuple[DataFrame, DataFrame]:
+    def _settled_and_added(self) -> tuple[DataFrame, DataFrame]:
+        """No file mixes the two kinds, so Parquet's statistics skip those of the other."""
         rows, settled = self.warehouse.read(ITEM_REPLICA), F.col("_is_settled")
         return rows.where(settled).drop("_is_settled"), rows.where(~settled).drop("_is_settled")
 
-    def _settle(self, rows: DataFrame) -> None:
-        self.warehouse.replace(ITEM_REPLICA, rows.withColumn("_is_settled", F.lit(True)))
+    def _settle(self, rows: DataFrame, most_rows: int) -> None:
+        """The number of buckets doubles when the copy does."""
+        buckets = max(ITEM_REPLICA.buckets, 1 << (most_rows // _ROWS_PER_BUCKET).bit_length())
+        settled = rows.withColumn("_is_settled", F.lit(True))
+        self.warehouse.replace(replace(ITEM_REPLICA, buckets=buckets), settled)
         self._settled_rows = None
 
 
@@ -70,11 +79,15 @@ def keep_replica(changes: DataFrame, replica: ItemReplica) -> DataStreamWriter:
 
 
 def stream_item_replica(
-    spark: SparkSession, source: Source, target: Target = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    files_per_batch: int | None = None,
+    feed: str | None = None,
 ) -> DataFrame:
     """Apply newly arrived changes to the stored copy of the ERP items, and return the items."""
-    inputs = Inputs(spark, source)
+    changes = Inputs(spark, feed or source).stream(ITEM_CHANGES, files_per_batch)
     replica = ItemReplica(open_warehouse(spark, target))
-    replica.start_from(inputs[ITEMS])
-    catch_up(keep_replica(inputs.stream(ITEM_CHANGES, files_per_batch), replica))
+    replica.start_from(Inputs(spark, source)[ITEMS])
+    catch_up(keep_replica(changes, replica))
     return replica.items()

@@ -36,10 +36,12 @@ def stream_score_service_orders(
     version: str = "v1",
     files_per_batch: int | None = None,
     forest: Forest = Forest(),
+    feed: str | None = None,
 ) -> DataFrame:
     """Score newly arrived orders with the stored model, which is trained first if it is missing."""
+    orders = Inputs(spark, feed or source).stream(ORDERS, files_per_batch)
     inputs, warehouse = Inputs(spark, source), open_warehouse(spark, target)
     model = ensure_model(inputs, warehouse, version, forest).load()
-    catch_up(keep_scores(inputs.stream(ORDERS, files_per_batch), model, warehouse))
+    catch_up(keep_scores(orders, model, warehouse))
     warehouse.refresh(LIVE_ORDER_SCORES)
     return warehouse.read(LIVE_ORDER_SCORES)

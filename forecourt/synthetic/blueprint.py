@@ -1,10 +1,12 @@
 """What a test warehouse looks like: the size of each table and the values in its columns."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forecourt.sources.inputs import Inputs, inline_table
+from forecourt.sources.inputs import Inputs
 from forecourt.sources.tables import (
     CUSTOMERS,
     DEALERS,
@@ -28,34 +30,24 @@ STANDARD_SIZES = {
     HEADERS.name: 20_000,
 }
 
-# Invented markets: each country's region and cities. They make 56 dealers.
-STANDARD_MARKETS = {
-    "Arvelia": ("Highlands", ["Arvel", "Brisca", "Corvane", "Dunmarra"]),
-    "Borunda": ("Southern Coast", ["Borun", "Eskel", "Farrowby"]),
-    "Caldora": ("Highlands", ["Calda", "Gavril", "Hestra"]),
-    "Dravonia": ("Highlands", ["Dravo", "Ilmere"]),
-    "Estrala": ("Isthmus", ["Port Estral", "Jorvale"]),
-    "Fenmark": ("Isthmus", ["Fenna", "Kestwick"]),
-}
-STANDARD_HUBS = {"Arvel", "Borun", "Calda", "Port Estral"}
 
-# Invented values for the columns that are drawn from a list.
-STANDARD_VALUES = {
-    "dealer_type": ["Branch", "Showroom", "Used cars", "Workshop"],
-    "oem_brand": ["Astrel", "Boreon", "Cindral", "Dovan", "Evorra", "Falken", "Gryphel"],
-    "segment": ["City car", "Electric", "Estate", "Off-road", "Saloon", "Utility"],
-    "service_type": ["Inspection", "Recall", "Repair", "Warranty"],
-    "part_category": ["Body", "Brakes", "Cooling", "Electrics", "Engine", "Steering", "Wheels"],
-    "land1": ["XA", "XB", "XC", "XD", "XE", "XF"],
-    "mtart": ["ZGDS", "ZSRV", "ZVEH"],
-    "auart": ["ZORD", "ZRET", "ZRSH"],
-    "vkorg": ["XA01", "XB01", "XC01", "XD01", "XE01", "XF01"],
-    "werks": ["W001", "W002", "W003"],
-}
+@dataclass(frozen=True)
+class Variety:
+    """How many different places and labels to make up where no tables are there to imitate.
+
+    Each is named by its kind and a number. Cities go to the countries in turn, and countries to the
+    regions; the first ``hubs`` cities get more dealers. Every other list has ``labels`` entries.
+    """
+
+    cities: int = 19
+    countries: int = 7
+    regions: int = 2
+    hubs: int = 3
+    labels: int = 9
 
 
 class Blueprint:
-    """Sizes and values taken from the tables of ``model``, or the standard ones without it.
+    """Sizes and values taken from the tables of ``model``, or standard sizes and made-up values.
 
     ``sizes`` sets the row counts of the tables it names, and ``scale`` multiplies the others.
     """
@@ -66,6 +58,7 @@ class Blueprint:
         model: Inputs | None = None,
         sizes: Mapping[str, int] | None = None,
         scale: float = 1.0,
+        variety: Variety = Variety(),
     ):
         if unknown := set(sizes or ()).difference(STANDARD_SIZES):
             raise ValueError(f"No size can be set for {', '.join(sorted(unknown))}")
@@ -73,6 +66,7 @@ class Blueprint:
         self._model = model
         self._sizes = dict(sizes or {})
         self._scale = scale
+        self._variety = variety
 
     def size(self, table: Table) -> int:
         """The number of rows to make."""
@@ -85,16 +79,15 @@ class Blueprint:
         """The values to draw a column from."""
         if self._model:
             return Vocabulary.of_column(self._model[table], column)
-        return Vocabulary(STANDARD_VALUES[column])
+        return Vocabulary([f"{column}-{number}" for number in range(self._variety.labels)])
 
     def cities(self) -> DataFrame:
         """The cities to put dealers in."""
         if self._model:
             return dealer_cities(self._model[DEALERS])
-        rows = [
-            (country, city, region, city in STANDARD_HUBS)
-            for country, (region, cities) in STANDARD_MARKETS.items()
-            for city in cities
-        ]
-        schema = "country string, city string, region string, is_hub boolean"
-        return inline_table(self.spark, rows, schema)
+        city, variety = F.col("id"), self._variety
+        country = city % variety.countries
+        numbers = {"country": country, "city": city, "region": country % variety.regions}
+        names = (F.concat_ws("-", F.lit(kind), numbers[kind]).alias(kind) for kind in numbers)
+        is_hub = (city < variety.hubs).alias("is_hub")
+        return self.spark.range(variety.cities).select(*names, is_hub)

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from forecourt.definitions import RECENT_MOVEMENT_SINCE, UNASSIGNED_DEALER
 from forecourt.functions.columns import ColumnOrName
 from forecourt.functions.draws import Draws
-from forecourt.functions.keys import zero_padded
+from forecourt.functions.keys import row_hash, zero_padded
 from forecourt.functions.money import cents
 from forecourt.functions.predicates import holds
 from forecourt.operators.joins import union_all
 from forecourt.operators.ranking import top_k
 from forecourt.operators.survivors import dedupe_by_key, number_copies
+from forecourt.sources.scratch import staged, stored
 from forecourt.synthetic.retail import SEED
 
 
@@ -72,19 +73,27 @@ def damage_sales(
 ) -> DataFrame:
     """Zero some prices, then append orphans and exact copies. ``defect`` says which is which.
 
-    Naming a ``unique_key``, if the table has one, saves the shuffle that tells copies apart.
+    Each row draws from its own hash, so the table is not shuffled. Naming a ``unique_key``, if it
+    has one, also saves the search for exact copies.
     """
-    rows = _with_identity(sales, unique_key).withColumn("defect", F.lit("none"))
-    draws = Draws(seed, "sales defects", "_identity")
+    draws, picks = Draws(seed, "sales defects", "_hash", "_copy"), orphans + duplicates
+    is_zeroed, luck = draws.chance("price", zero_price_rate), draws.fraction("pick")
+    rows = sales.withColumn("_hash", row_hash(*(unique_key or sales.columns)))
+    if unique_key:
+        rows = rows.withColumn("_copy", _first_copy())
+    else:
+        rows = _number_affected_copies(rows, is_zeroed, luck, picks)
+    rows = rows.withColumns({"defect": F.lit("none"), "_luck": luck})
     zero_price = {"sale_price_usd": 0.0, "defect": "zero_price"}
-    zeroed = set_values(rows, draws.chance("price", zero_price_rate), zero_price)
+    zeroed = set_values(rows, is_zeroed, zero_price)
+
     # Ordering by copy number first takes a row's second copy only if there are too few others.
-    for_copies, for_orphans = (
-        ["_copy", draws.fraction(name), *sales.columns] for name in ("duplicate", "orphan")
-    )
-    copies = copies_of_first(zeroed, duplicates, for_copies)
+    order = ["_copy", "_luck", *sales.columns]
+    picked = stored(copies_of_first(rows, picks, order))
+    from_other_end = ["_copy", F.desc("_luck"), *sales.columns]
+    copies = set_values(copies_of_first(picked, duplicates, from_other_end), is_zeroed, zero_price)
     no_dealer = {"dealer_id": UNASSIGNED_DEALER}
-    strays = orphans_of_first(rows, orphans, for_orphans, "sale_id", "VS-ZZ", no_dealer)
+    strays = orphans_of_first(picked, orphans, order, "sale_id", "VS-ZZ", no_dealer)
     parts = [
         zeroed,
         strays.withColumn("defect", F.lit("orphan")),
@@ -134,9 +143,24 @@ def damage_inventory(
     return in_use.unionByName(damaged)
 
 
-def _with_identity(rows: DataFrame, unique_key: Sequence[str] = ()) -> DataFrame:
+def _with_identity(rows: DataFrame) -> DataFrame:
     """Add ``_copy`` and ``_identity``, a hash that gives even exact copies a chance each."""
-    if unique_key:
-        return rows.withColumns({"_copy": F.lit(0), "_identity": F.xxhash64(*unique_key)})
     numbered = number_copies(rows, "_copy")
     return numbered.withColumn("_identity", F.xxhash64(*numbered.columns))
+
+
+def _number_affected_copies(rows: DataFrame, is_hit: Column, luck: Column, picks: int) -> DataFrame:
+    """Add ``_copy``, telling exact copies apart only where that changes the result.
+
+    That is where one of them is hit or could be picked, which a shuffle of the hashes alone tells.
+    """
+    hashes = number_copies(rows.select("_hash"), "_copy", least_copies=2)
+    with staged(hashes) as repeated:
+        hit, lucky = repeated.where(is_hit), copies_of_first(repeated, picks, ["_copy", luck])
+        affected = stored(hit.union(lucky).select("_hash").distinct())
+    others = rows.join(affected, "_hash", "left_anti").withColumn("_copy", _first_copy())
+    return others.unionByName(number_copies(rows.join(affected, "_hash", "left_semi"), "_copy"))
+
+
+def _first_copy() -> Column:
+    return F.lit(0).cast("bigint")

@@ -1,6 +1,7 @@
 """Building inputs and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
@@ -30,13 +31,24 @@ def frame(spark: SparkSession, table: Table, *rows: Mapping) -> DataFrame:
     return spark.createDataFrame(to_arrow(table, rows), table.schema)
 
 
+def source_of(
+    spark: SparkSession, content: Mapping[Table, tuple[str, list[tuple]]]
+) -> dict[str, DataFrame]:
+    """All input tables, from column names and rows. What is left out is null or empty."""
+    source = {}
+    for table in (*SOURCE_TABLES, ITEM_CHANGES):
+        names, rows = content.get(table, ("", []))
+        records = (dict(zip(names.split(), row, strict=True)) for row in rows)
+        source[table.name] = frame(spark, table, *records)
+    return source
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in a source folder."""
     connection = duckdb.connect()
-    for table in (*SOURCE_TABLES, ITEM_CHANGES):
-        path = Path(folder) / f"{table.name}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
@@ -68,6 +80,14 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_columns(rows: DataFrame) -> list[list[str]]:
+    """For each shuffle in the plan, the names of the columns that it moves."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", plan, re.MULTILINE)
+    return [re.findall(r"(\w+)#\d", columns) for columns in inputs]
+
+
 def reopened(warehouse: Warehouse) -> Warehouse:
     """The warehouse as a new session without a metastore finds it: the files, and nothing else."""
     for layer in LAYERS:
@@ -81,10 +101,10 @@ def stopped_at(warehouse: Warehouse, method: str, table: Table, after: int = 0)
     """Expect the block to die when it calls a warehouse method on the table ``after`` + 1 times."""
     original, calls = getattr(warehouse, method), count()
 
-    def failing(target: Table, rows: DataFrame):
-        if target == table and next(calls) >= after:
+    def failing(target: Table, *arguments):
+        if target.name == table.name and next(calls) >= after:
             raise RuntimeError("stopped on purpose")
-        return original(target, rows)
+        return original(target, *arguments)
 
     with patch.object(warehouse, method, failing), pytest.raises(Exception, match="on purpose"):
         yield

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.cli import main
 from forecourt.jobs import JOBS
@@ -21,8 +22,7 @@ def test_every_job_is_listed_with_a_description(capsys):
 def test_a_job_takes_parameters_and_exports_its_result(tiny, tmp_path):
     options = ["--source", tiny, "--set", "k=3", "--export", str(tmp_path)]
     assert main(["run", "top_dealers", *options]) == 0
-    (export,) = tmp_path.glob("*/parquet")
-    assert list(pd.read_parquet(export).revenue_rank) == [1, 2, 3]
+    assert list(pd.read_parquet(tmp_path / "parquet").revenue_rank) == [1, 2, 3]
 
 
 def test_a_stored_table_is_stamped_with_the_clock_and_can_be_queried(spark, tiny, tmp_path, capsys):
@@ -39,6 +39,17 @@ def test_failed_checks_fail_the_command(job):
     assert main(["run", job, "--namespace", "vacant"]) == 1
 
 
+@pytest.mark.parametrize("job", ["service_total_model", "release_service_model"])
+def test_a_model_that_misses_its_gate_fails_the_command(spark, tiny, tmp_path, job):
+    noise = F.pmod(F.xxhash64("service_order_id"), F.lit(100_000))
+    orders = spark.read.parquet(f"{tiny}/fact_service_orders.parquet")
+    amounts = "labor_cost_usd", "total_usd"
+    noisy = orders.withColumns({name: F.col(name) + noise for name in amounts})
+    noisy.write.parquet(str(tmp_path / "fact_service_orders.parquet"))
+    command = ["run", job, "--show", "0", "--set", 'forest={"tree_count": 3, "max_depth": 5}']
+    assert [main([*command, "--source", source]) for source in (tiny, str(tmp_path))] == [0, 1]
+
+
 def test_an_empty_data_product_fails_the_command(empty_tables):
     assert main(["run", "dealer_monthly_sales", "--source", empty_tables]) == 1
 

@@ -20,7 +20,7 @@ from forecourt.session import settings
 from forecourt.sources import tables
 from forecourt.sources.inputs import Inputs, SchemaError
 from forecourt.sources.tables import FLAT_DOCUMENTS, ITEM_CHANGES, SALES, SOURCE_TABLES
-from tests.helpers import NO_BROADCAST, assert_matches_sql, reopened, stopped_at, tuples
+from tests.helpers import NO_BROADCAST, assert_matches_sql, frame, reopened, stopped_at, tuples
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2026, 4, day, tzinfo=UTC) for day in (6, 7, 8))
 DERIVED = [FLAT_DOCUMENTS, tables.SERVICE_SUMMARY, tables.DEALER_MONTHLY_SALES, tables.DAILY_KPIS]
@@ -126,7 +126,7 @@ def test_a_merge_renews_the_audit_columns_of_changed_rows_once(spark, frames, wa
     for merged_at in (TUESDAY, WEDNESDAY):
         merge_document_changes(spark, frames, warehouse, merged_at)
     flat = warehouse.read(FLAT_DOCUMENTS)
-    assert flat.columns == [*columns, "last_change_id"]
+    assert flat.columns == [*columns, "last_change_id", "document_range"]
     audits = flat.select(F.isnotnull("last_change_id"), "_batch_date").distinct()
     assert tuples(audits) == [(False, MONDAY.date()), (True, TUESDAY.date())]
 
@@ -139,10 +139,12 @@ def test_a_feed_can_be_merged_in_parts_and_backwards(spark, awkward_tables, fram
     assert_matches_sql(merged, equivalent_sql(merge_document_changes), awkward_tables)
 
 
-@pytest.mark.parametrize("table", [FLAT_DOCUMENTS, tables.MERGED_CHANGES], ids=lambda t: t.name)
-def test_a_stopped_merge_leaves_a_readable_table(spark, awkward_tables, warehouse, table):
+@pytest.mark.parametrize(
+    "table, after", [(FLAT_DOCUMENTS, 0), (tables.MERGED_CHANGES, 1)], ids=["table", "ledger"]
+)
+def test_a_stopped_merge_leaves_a_readable_table(spark, awkward_tables, warehouse, table, after):
     sales_document_flat(spark, awkward_tables, warehouse)
-    with stopped_at(warehouse, "replace", table):
+    with stopped_at(warehouse, "replace", table, after):
         merge_document_changes(spark, awkward_tables, warehouse)
     warehouse = reopened(warehouse)
     assert warehouse.read(FLAT_DOCUMENTS).count() > 0
@@ -155,3 +157,34 @@ def test_changes_are_merged_again_into_a_table_curated_anew(spark, awkward_table
     sales_document_flat(spark, awkward_tables, warehouse)
     merged = merge_document_changes(spark, awkward_tables, warehouse)
     assert_matches_sql(merged, equivalent_sql(merge_document_changes), awkward_tables)
+
+
+def test_a_later_merge_touches_only_its_ranges_and_can_be_stopped(spark, warehouse):
+    def item(millions: int, **values) -> dict:
+        key = {"mandt": "1", "vbeln": f"{millions:04d}000001", "posnr": "10"}
+        return key | {"netwr": 1.0} | values
+
+    def merged(*changes: tuple[int, str]) -> list[tuple]:
+        at = datetime(2026, 1, 1)
+        feed = [item(n, netwr=5.0, change_id=n, changed_at=at, change_type=c) for n, c in changes]
+        source[ITEM_CHANGES.name] = frame(spark, ITEM_CHANGES, *feed)
+        rows = merge_document_changes(spark, source, warehouse)
+        return tuples(rows.selectExpr("int(left(document_id, 4))", "net_value_usd"))
+
+    def files(number: int) -> list[str]:
+        stored = (warehouse.read(table) for table in (FLAT_DOCUMENTS, tables.MERGED_CHANGES))
+        own = (rows.where(f"document_range = {number}") for rows in stored)
+        return [row[0] for rows in own for row in rows.select("_metadata.file_path").collect()]
+
+    source = {table.name: frame(spark, table) for table in (tables.CUSTOMERS, tables.MATERIALS)}
+    source[tables.HEADERS.name] = frame(spark, tables.HEADERS, *map(item, range(5)))
+    source[tables.ITEMS.name] = frame(spark, tables.ITEMS, *map(item, range(4)))
+    assert merged((0, "U")) == [(0, 5), (1, 1), (2, 1), (3, 1)]
+    untouched, delivery = files(0) + files(3), [(0, "U"), (1, "U"), (2, "D"), (4, "I")]
+
+    with stopped_at(warehouse, "replace_partitions", tables.MERGED_CHANGES):
+        merged(*delivery)
+    assert merged(*delivery) == [(0, 5), (1, 5), (3, 1), (4, 5)]
+    warehouse = reopened(warehouse)
+    assert merged() == [(0, 5), (1, 5), (3, 1), (4, 5)]
+    assert files(0) + files(3) == untouched

@@ -18,7 +18,7 @@ from forecourt.sources import tables
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.tables import DEALERS, INVENTORY, ORDERS, SALES, SOURCE_TABLES
 from forecourt.synthetic import defects
-from forecourt.synthetic.blueprint import Blueprint
+from forecourt.synthetic.blueprint import Blueprint, Variety
 from forecourt.synthetic.generator import Generator
 from forecourt.synthetic.retail import row_numbers
 from forecourt.synthetic.vocabulary import Vocabulary
@@ -187,15 +187,15 @@ def test_sales_documents(spark, small, given):
     assert_uniform(headers.header_netwr, 10_000, 80_000, places=2)
 
 
-def test_the_two_document_tables_join_to_the_single_one(spark, tiny):
-    headers, items = imitations.generate_document_tables(spark, tiny)
+def test_the_two_document_tables_join_to_the_single_one(spark, tiny, warehouse):
+    single = imitations.generate_sales_documents(spark, tiny, warehouse)
+    headers, items = warehouse.read(tables.HEADERS), warehouse.read(tables.ITEMS)
     inputs = Inputs(spark, tiny)
     assert headers.dtypes == inputs[tables.HEADERS].dtypes
     assert items.dtypes == inputs[tables.ITEMS].dtypes
     joined = headers.withColumnRenamed("netwr", "header_netwr").join(
         items.withColumnRenamed("netwr", "item_netwr"), ["mandt", "vbeln"]
     )
-    single = imitations.generate_sales_documents(spark, tiny)
     assert tuples(joined.select(single.columns)) == tuples(single)
 
 
@@ -239,7 +239,7 @@ def test_the_rules_find_nothing_in_clean_tables_and_exactly_what_was_planted(spa
 
     sales, orders = defects.damage_sales(sales), defects.damage_service_orders(orders)
     planted = {
-        "null_region": 15,
+        "null_region": dealers.count() // 4 + 1,
         "duplicate_dealer_id": 5,
         "duplicate_sale_id": 40,
         "orphan_sales": 60,
@@ -274,6 +274,19 @@ def test_a_few_sales_are_each_copied_once(spark):
     assert tuples(counts) == [("duplicate", 3), ("none", 3), ("orphan", 3)]
 
 
+def test_each_copy_of_a_sale_has_its_own_chance_of_a_zero_price(spark):
+    copies = frame(spark, SALES, *({"sale_id": str(number % 3)} for number in range(6000)))
+    damaged = defects.damage_sales(copies, zero_price_rate=0.1, orphans=1, duplicates=0)
+    assert within_five_sigma(damaged.where("defect = 'zero_price'").count(), 6000, 0.1)
+
+
+def test_made_up_places_and_labels_follow_their_counts(spark):
+    variety = Variety(cities=10, countries=4, regions=3, hubs=1, labels=2)
+    dealers = Generator(Blueprint(spark, variety=variety)).dealers()
+    counts = map(F.count_distinct, ["dealer_id", "city", "country", "region", "oem_brand"])
+    assert dealers.agg(*counts).first() == (32, 10, 4, 3, 2)
+
+
 def test_a_mass_of_copies_does_not_crowd_out_other_sales(spark):
     ids = ["hot"] * 5000 + [str(number) for number in range(100)]
     damaged = defects.damage_sales(frame(spark, SALES, *({"sale_id": one} for one in ids)))

@@ -9,22 +9,26 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from forecourt.functions.draws import Draws
+from forecourt.jobs import succeeded
 from forecourt.ml.evaluation import error_measures
 from forecourt.ml.features import one_hot
-from forecourt.ml.forest import (
-    FeatureSet,
-    Forest,
-    NoTrainingRows,
-    TrainingGrid,
-    fit_forest,
-    predict,
-)
+from forecourt.ml.forecast import backtest_daily_counts
+from forecourt.ml.forest import FeatureSet, Forest, NoTrainingRows, fit_forest, predict
+from forecourt.ml.importance import scrambled_errors
 from forecourt.ml.registry import StoredModel
+from forecourt.ml.releases import ModelReleases
 from forecourt.plans.modeling import training
 from forecourt.plans.modeling.features import clean_orders, service_train_test_split
-from forecourt.plans.modeling.monitoring import model_error_by_month, service_demand_forecast
+from forecourt.plans.modeling.monitoring import (
+    model_error_by_month,
+    service_demand_forecast,
+    service_feature_importance,
+)
 from forecourt.sources.inputs import Inputs, inline_table
 from forecourt.sources.tables import ORDERS
 from tests.helpers import assert_same_rows, frame, reopened, tuples, within_five_sigma
@@ -63,29 +67,47 @@ def test_a_fifth_is_held_out_and_no_order_ever_changes_sides(spark, small):
     assert set(service_train_test_split(spark, {ORDERS.name: fewer}).collect()) < set(split)
 
 
-def test_the_training_grid_counts_every_row_and_does_not_grow_with_them(spark):
-    rows = spark.range(200_000).selectExpr("id % 997 AS a", "id % 1009 AS b", "id % 997 + 0D AS y")
-    grid = TrainingGrid(rows, FeatureSet("y", {"a": 8, "b": 4}))
-    points, cells, weight, total = grid.points.agg(
-        F.count("*"),
-        F.count_distinct("_features"),
-        F.sum("_weight"),
-        F.sum(F.col("_weight") * F.col("y")),
-    ).first()
-    assert cells == 32 and points <= cells + 1000
-    assert weight == pytest.approx(200_000)
-    assert total == pytest.approx(rows.agg(F.sum("y")).first()[0])
+def held_out_r2(model, rows) -> float:
+    return r_squared(*zip(*predict(model, rows, "guess").select("y", "guess").collect()))
+
+
+def priced_by(spark, groups: int):
+    """Training and test orders whose hourly rate is set by their group, and by nothing else."""
+    draws = Draws(1, "orders", "id")
+    rows = spark.range(20_000).withColumns(
+        {"group": draws.below("group", groups), "hours": draws.number("hours", 1, 3)}
+    )
+    rows = rows.withColumn("y", F.col("hours") * Draws(1, "rates", "group").number("rate", 20, 200))
+    rows = rows.withColumn("kind", F.col("group").cast("string"))
+    return rows.where("id % 5 > 0"), rows.where("id % 5 = 0")
+
+
+def test_each_of_200_price_setting_types_is_kept_apart(spark):
+    training_rows, test_rows = priced_by(spark, 200)
+    model = fit_forest(training_rows, FeatureSet("y", ("hours",), ("kind",)), SMALL_FOREST)
+    assert held_out_r2(model, test_rows) > 0.95
 
 
-def test_a_forest_copes_with_empty_features_and_endless_levels(spark):
+def test_a_rate_per_dealer_is_learned_as_well_as_by_plain_mllib(spark):
+    training_rows, test_rows = priced_by(spark, 56)
+    ours = fit_forest(training_rows, FeatureSet("y", ("hours", "group")), Forest(tree_count=5))
+    plain = RandomForestRegressor(
+        labelCol="y", numTrees=5, maxDepth=10, maxBins=64, featureSubsetStrategy="all", seed=42
+    )
+    points = VectorAssembler(inputCols=["hours", "group"], outputCol="features").transform
+    scored = plain.fit(points(training_rows)).transform(points(test_rows))
+    plain_r2 = RegressionEvaluator(labelCol="y", metricName="r2").evaluate(scored)
+    assert held_out_r2(ours, test_rows) == pytest.approx(plain_r2, abs=0.03)
+
+
+def test_a_forest_copes_with_empty_features(spark):
     rows = spark.range(600).selectExpr(
         "id + 0D AS y",
         "id AS x",
         "double(NULL) AS blank",
         "string(NULL) AS none",
-        "string(id) AS tag",
     )
-    features = FeatureSet("y", {"x": 16, "blank": 4}, ("none", "tag"))
+    features = FeatureSet("y", ("x", "blank"), ("none",))
     model = fit_forest(rows.where("x % 2 = 0"), features, SMALL_FOREST)
     held_out = predict(model, rows.where("x % 2 = 1"), "guess").select("y", "guess").collect()
     assert len(held_out) == 300 and r_squared(*zip(*held_out)) > 0.9
@@ -94,21 +116,21 @@ def test_a_forest_copes_with_empty_features_and_endless_levels(spark):
 @pytest.mark.parametrize("size", [1, 3])
 def test_a_forest_can_be_fitted_on_as_few_rows_as_levels(spark, size):
     rows = spark.range(size).selectExpr("id + 1D AS y", "id AS x", "string(id) AS tag")
-    model = fit_forest(rows, FeatureSet("y", {"x": 4}, ("tag",)))
+    model = fit_forest(rows, FeatureSet("y", ("x",), ("tag",)))
     assert all(0 <= row.guess <= size for row in predict(model, rows, "guess").collect())
 
 
 def test_a_forest_learns_what_only_a_category_tells(spark):
     rows = spark.range(900).selectExpr("id % 9 * 5 % 9 + 0D AS y", "id AS x", "string(id % 9) AS k")
-    model = fit_forest(rows.where("x % 2 = 0"), FeatureSet("y", {"x": 16}, ("k",)), SMALL_FOREST)
+    model = fit_forest(rows.where("x % 2 = 0"), FeatureSet("y", ("x",), ("k",)), SMALL_FOREST)
     held_out = predict(model, rows.where("x % 2 = 1"), "guess").select("y", "guess").collect()
     assert r_squared(*zip(*held_out)) > 0.99
 
 
-def test_every_tree_sees_a_cell_that_holds_a_third_of_the_rows(spark):
+def test_every_tree_sees_a_row_that_makes_up_a_third_of_the_table(spark):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 50, id % 100) AS x")
     rows = rows.selectExpr("x", "string(x = 50) AS kind", "if(x = 50, 900D, x) AS y")
-    model = fit_forest(rows, FeatureSet("y", {"x": 32}, ("kind",)), Forest(tree_count=20))
+    model = fit_forest(rows, FeatureSet("y", ("x",), ("kind",)), Forest(tree_count=20))
     assert predict(model, rows.where("x = 50"), "guess").first().guess == pytest.approx(900)
 
 
@@ -176,6 +198,46 @@ def test_scoring_alone_needs_a_stored_model(spark, tiny, warehouse):
         training.score_service_orders(spark, tiny, warehouse, version="v9")
 
 
+def test_only_a_passing_and_complete_release_goes_live(spark, tiny, warehouse):
+    releases = ModelReleases(warehouse, training.MODEL_NAME)
+    with pytest.raises(FileNotFoundError):
+        releases.load_live()
+    good = training.forest_candidate("v1", SMALL_FOREST)
+    candidates = [training.mean_candidate("v0"), good, training.mean_candidate("v2")]
+    report = training.gated_model_release(spark, tiny, warehouse, candidates)
+    v0, v1, v2 = rows = report.collect()
+    assert [row.passed for row in rows] == [False, True, False]
+    assert [row.live_version for row in rows] == [None, "v1", "v1"]
+    assert v0.live_r2 is None and v1.live_r2 == v2.live_r2 == pytest.approx(v1.r2) and v2.r2 <= 0
+    assert v1.test_rows == v2.test_rows and within_five_sigma(v1.test_rows, v1.clean_rows, 0.2)
+    assert not succeeded(training.gated_model_release, report)
+    assert releases.records()[1]["parameters"]["tree_count"] == 5
+
+    with patch("pyspark.ml.PipelineModel.save", side_effect=OSError), pytest.raises(OSError):
+        training.release_service_model(spark, tiny, warehouse, "v3", SMALL_FOREST)
+    scored = training.score_service_orders(spark, tiny, reopened(warehouse))
+    assert tuples(scored.select("model_version").distinct()) == [("v1",)]
+
+
+def test_hours_and_spares_matter_most_and_a_constant_not_at_all(spark, tiny):
+    orders = {ORDERS.name: Inputs(spark, tiny)[ORDERS].withColumn("dealer_id", F.lit(3))}
+    rows = service_feature_importance(spark, orders, SMALL_FOREST).collect()
+    assert [row.importance_rank for row in rows] == [1, 2, 3, 4, 5]
+    assert rows == sorted(rows, key=lambda row: (-row.rmse_increase, row.feature_name))
+    assert {row.feature_name for row in rows[:2]} == {"labor_hours", "parts_cost_usd"}
+    assert [row.rmse_increase for row in rows if row.feature_name == "dealer_id"] == [0]
+    metrics = training.train_service_model(spark, orders, forest=SMALL_FOREST).metrics
+    assert (rows[0].base_rmse, rows[0].base_r2) == pytest.approx((metrics["rmse"], metrics["r2"]))
+
+
+def test_scrambling_is_a_permutation_independent_of_the_label(spark):
+    rows = spark.range(4000).selectExpr("id", "id % 2 AS x", "id % 2 * 1D AS y")
+    model = fit_forest(rows, FeatureSet("y", ("x",)), SMALL_FOREST)
+    errors = scrambled_errors(model, rows, "id", "y", {"x": "x"})
+    swapped = round(4000 * errors["x"] ** 2)
+    assert errors[None] == 0 and swapped % 2 == 0 and within_five_sigma(swapped, 4000, 0.5)
+
+
 def test_monthly_errors_reveal_a_price_rise_that_the_model_never_saw(spark, small):
     rise = F.when(F.col("order_date") >= "2025-12-01", 200).otherwise(0)
     orders = clean_orders(Inputs(spark, small)).withColumns(
@@ -218,6 +280,16 @@ def test_one_bulk_load_in_the_history_does_not_spoil_the_forecast(spark, small):
     assert np.mean((predicted - actual) ** 2) < 0.6 * np.mean((naive - actual) ** 2)
 
 
+def test_a_large_dealer_is_forecast_at_its_true_size_after_opening_and_reopening(spark):
+    days = spark.range(400).selectExpr("DATE '2024-01-01' + int(id) AS day", "id AS number")
+    reopened_dealer = days.where("number NOT BETWEEN 320 AND 369").withColumn("dealer", F.lit(1))
+    new_dealer = days.where("number >= 364").withColumn("dealer", F.lit(2))
+    daily = reopened_dealer.union(new_dealer).select("dealer", "day", F.lit(1000).alias("count"))
+    forecasts = backtest_daily_counts(daily, "dealer", "day", "count").collect()
+    assert len(forecasts) == 56 and {row["count"] for row in forecasts} == {1000}
+    assert all(800 < row.forecast < 1200 for row in forecasts)
+
+
 def test_a_forecast_never_sees_its_own_day(spark, tiny):
     orders, day = Inputs(spark, tiny)[ORDERS], date(2025, 12, 15)
     rush = orders.limit(200).withColumn("order_date", F.lit(day))

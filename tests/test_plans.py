@@ -15,13 +15,18 @@ from forecourt.plans.sql import equivalent_sql
 from forecourt.session import settings
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.tables import DEALERS, ORDERS, SALES
-from tests.helpers import NO_BROADCAST, final_plan
+from tests.helpers import NO_BROADCAST, final_plan, shuffled_columns
 
 READ_ONLY_JOBS = [
     name
     for name, job in JOBS.items()
     if equivalent_sql(job) and "target" not in inspect.signature(job).parameters
 ]
+STORING_JOBS = [
+    name
+    for name, job in JOBS.items()
+    if equivalent_sql(job) and name not in READ_ONLY_JOBS and not name.startswith("stream_")
+]
 
 
 @pytest.fixture(autouse=True)
@@ -41,6 +46,39 @@ def test_no_job_needs_python_workers_pairs_of_rows_or_a_forced_broadcast(spark,
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|Broadcast", plan)
 
 
+@pytest.mark.parametrize("name", STORING_JOBS)
+def test_neither_does_anything_that_a_job_stores(spark, tiny, warehouse, monkeypatch, name):
+    plans, write = [], warehouse._write
+
+    def watched(table, rows, folder):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(table, rows, folder)
+
+    monkeypatch.setattr(warehouse, "_write", watched)
+    with settings(spark, NO_BROADCAST):
+        JOBS[name](spark, tiny, target=warehouse)
+    assert plans and not re.search("Python|Pandas|Cartesian|NestedLoop|Broadcast", "".join(plans))
+
+
+@pytest.mark.parametrize("name", ["duplicate_keys", "dealer_defect_rates"])
+def test_repeated_ids_are_found_without_shuffling_the_sales(spark, tiny, name):
+    plan = final_plan(JOBS[name](spark, tiny))
+    assert "Window" not in plan and "LeftSemi, BuildRight" in plan
+    with settings(spark, NO_BROADCAST):
+        moved = {column for each in shuffled_columns(JOBS[name](spark, tiny)) for column in each}
+    assert moved & set(SALES.columns) == {"sale_id", "dealer_id"}
+
+
+def test_planting_defects_shuffles_only_the_copies_that_are_hit(spark, tiny):
+    plan = final_plan(JOBS["inject_sales_defects"](spark, tiny))
+    whole_table, _ = re.split(r"(?m)^.*FileScan.*$", plan, maxsplit=1)
+    assert "LeftAnti, BuildRight" in whole_table and "Exchange" not in whole_table
+
+
+def test_drift_takes_one_scan(spark, tiny):
+    assert len(scans(final_plan(JOBS["feature_drift"](spark, tiny)), ORDERS)) == 1
+
+
 def test_market_share_prunes_filters_and_broadcasts_the_dealers(spark, tiny):
     plan = final_plan(JOBS["market_share"](spark, tiny))
     (scan,) = scans(plan, SALES)

@@ -7,7 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.plans.sql import sql_query
+from forecourt.plans.quality.defects import service_total_mismatches
+from forecourt.plans.reports.dealers import export_dealer_report
+from forecourt.plans.sql import equivalent_sql, sql_query
 from forecourt.sources.editions import Editions
 from forecourt.sources.exports import export_report, read_csv_export, read_parquet_export
 from forecourt.sources.folders import Folder
@@ -16,7 +18,7 @@ from forecourt.sources.scratch import CHECKPOINT_SETTING, scratch_root, staged
 from forecourt.sources.tables import DEALERS, LAYERS, ORDERS, SALES, Table
 from forecourt.sources.warehouse import Warehouse, open_warehouse
 from tests import awkward
-from tests.helpers import reopened, tuples
+from tests.helpers import assert_matches_sql, reopened, tuples
 
 NOTES = Table("notes", "silver", "It's a \\ table of notes.")
 
@@ -99,11 +101,10 @@ def test_an_edition_that_was_never_published_is_ignored(spark, tmp_path):
 def test_an_export_reads_back_unchanged_in_spark_and_elsewhere(spark, tmp_path):
     texts = [*awkward.NAMES, None, '"', '""', "a\rb", "\n", "#x", "x" * 50_000]
     rows = inline_table(spark, [(text, n) for n, text in enumerate(texts)], "t string, n int")
-    exports = Editions(Folder(spark, tmp_path))
-    export_report(rows.withColumn("n", F.lit(-1)), exports)
-    export_report(rows, exports)
+    current = Folder(spark, tmp_path)
+    export_report(rows.withColumn("n", F.lit(-1)).repartition(5), current)
+    export_report(rows.coalesce(2), current)
 
-    current = exports.current()
     assert tuples(read_csv_export(current, rows.schema)) == tuples(rows)
     assert tuples(read_parquet_export(current, rows.schema)) == tuples(rows)
     parsed = {}
@@ -113,6 +114,16 @@ def test_an_export_reads_back_unchanged_in_spark_and_elsewhere(spark, tmp_path):
     assert parsed == {number: text or "" for number, text in enumerate(texts)}
 
 
+def test_a_second_export_takes_the_place_of_the_first(spark, tiny, awkward_tables, tmp_path):
+    export_dealer_report(spark, tiny, str(tmp_path))
+    (tmp_path / "csv" / "_note.txt").write_text("from a recipient")
+    second = export_dealer_report(spark, awkward_tables, str(tmp_path))
+    for rows in (second, spark.read.parquet(str(tmp_path / "parquet"))):
+        assert_matches_sql(rows, equivalent_sql(export_dealer_report), awkward_tables)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["csv", "parquet"]
+    assert (tmp_path / "csv" / "_note.txt").exists()
+
+
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     with staged(spark.range(3)) as rows:
         files = [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
@@ -133,6 +144,15 @@ def test_missing_tables_and_columns_are_all_named(spark):
         inputs.require({SALES: ["sale_id", "units"], ORDERS: ["vin"]})
 
 
+def test_a_file_that_lacks_a_column_is_not_read_as_nulls(spark, tiny, tmp_path):
+    orders = Inputs(spark, tiny)[ORDERS].drop("labor_cost_usd")
+    orders.write.parquet(str(tmp_path / f"{ORDERS.name}.parquet"))
+    with pytest.raises(SchemaError, match="lacks labor_cost_usd"):
+        service_total_mismatches(spark, str(tmp_path))
+    with pytest.raises(SchemaError, match="lacks labor_cost_usd"):
+        Inputs(spark, str(tmp_path)).stream(ORDERS)
+
+
 def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
     folder = awkward.write_folder(tmp_path / "drop [1] {a,b}", {DEALERS: [{"dealer_id": 1}]})
     assert Inputs(spark, folder)[DEALERS].count() == 1
