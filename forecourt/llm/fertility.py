@@ -124,23 +124,23 @@ def judge_fertility(
     The rows are stored once so as not to tokenise twice: drop columns that are not needed first.
     """
     measured = finished(measured)
-    group, limits = spare_name(measured, "_group"), spare_name(measured, "_limits")
+    group, quartiles = spare_name(measured, "_group"), spare_name(measured, "_quartiles")
     grouped = measured.withColumn(group, F.concat_ws("/", "script", language or F.lit("")))
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
-    fitted = (band.around(_quartiles(name, band)).alias(name) for name, band in bands.items())
-    fitted = grouped.where(~base_failed).groupBy(group).agg(F.struct(*fitted).alias(limits))
+    fitted = (_quartiles(name, band).alias(name) for name, band in bands.items())
+    fitted = grouped.where(~base_failed).groupBy(group).agg(F.struct(*fitted).alias(quartiles))
     judged = skew_join(grouped, finished(fitted), [group], "left", salt_by=[*BASE_COUNTS, *bands])
 
     def failure(name: str) -> Column:
-        band = F.col(limits)[name]
-        return F.when(~F.col(name).between(band["low"], band["high"]), F.lit(name))
+        accepted = bands[name].accepts(F.col(name), F.col(quartiles)[name], F.col("n_words"))
+        return F.when(~accepted, F.lit(name))
 
     failed = F.array_compact(F.array(*map(failure, bands)))
     kept = ~base_failed & (F.size(failed) == 0)
     verdicts = {"base_failed": base_failed, "failed_bands": failed, "kept": kept}
-    return judged.withColumns(verdicts).drop(group, limits)
+    return judged.withColumns(verdicts).drop(group, quartiles)
 
 
 def _quartiles(name: str, band: Band) -> Column:

@@ -79,7 +79,7 @@ def test_each_language_and_script_has_its_own_bands(spark):
     ]
     schema = "doc_id long, lang string, text string"
     docs = inline_table(spark, [(number, *row) for number, row in enumerate(rows)], schema)
-    docs = with_extras(docs, "kept", "script", "_group", "_limits", "_slot")
+    docs = with_extras(docs, "kept", "script", "_group", "_quartiles", "_slot")
     docs = docs.withColumn("tags", F.create_map(F.lit("language"), "lang"))
     with settings(spark, NO_BROADCAST):
         judged = in_order(judge_fertility(measure_fertility(docs)))
@@ -87,8 +87,8 @@ def test_each_language_and_script_has_its_own_bands(spark):
     assert [row.base_failed for row in judged] == [False] * 44 + [True] * 3
     assert "chars_per_token" in judged[40].failed_bands
     assert all("byte_fallback_share" in row.failed_bands for row in judged[41:44])
-    assert {(row["_group"], row["_limits"], row["_slot"]) for row in judged} == {
-        ("_group", "_limits", "_slot")
+    assert {(row["_group"], row["_quartiles"], row["_slot"]) for row in judged} == {
+        ("_group", "_quartiles", "_slot")
     }
 
 
