@@ -6,8 +6,12 @@ before. Position ids and attention intervals make each path look as if it stood
 dealt out in ranges and a tree is bounded, so a very common opening is spread over many tasks.
 """
 
+import hashlib
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +24,10 @@ from tokenizers import Tokenizer
 from forecourt.llm import arrays, chat_template
 from forecourt.llm.batches import Columns, by_column, map_pieces
 from forecourt.llm.columns import text_or_empty, type_of
+from forecourt.llm.steps import finished
 from forecourt.llm.tokenizing import BYTE_BPE, TextEncoder, VocabularyFile
+from forecourt.operators.joins import skew_join
+from forecourt.operators.ranking import number_rows
 
 _CONVERSATIONS_PER_TREE = 4096
 
@@ -58,6 +65,7 @@ class _Node:
 def format_chat_trees(
     messages: DataFrame,
     max_tokens: int = 8192,
+    max_turns: int = 4096,
     loss_roles: Iterable[str] = ("assistant",),
     learn_turn_end: bool = True,
     tokenizer: str = BYTE_BPE,
@@ -73,7 +81,8 @@ def format_chat_trees(
     ``turns`` holds the tokens ``start:end``, which attend to earlier tokens of the turn and to the
     intervals ``ancestors``; weigh its loss by ``n_conversations`` to train as on separate rows.
     ``conversations`` gives each conversation's ``last_turn``. A tree ends before ``max_tokens``,
-    unless one conversation alone is longer: nothing is truncated, so a conversation must fit a row.
+    unless one conversation alone is longer. Nothing is truncated: a conversation of more than
+    ``max_turns`` turns goes on in a further ``part``, which is a path of its own.
 
     Messages are ordered by ``turn`` (nulls last), then role and text, and repeated rows all stay.
     A null role or text is empty. Rows with a null id are one conversation. No other column is read.
@@ -85,14 +94,15 @@ def format_chat_trees(
         text_or_empty(role).alias("role"),
         text_or_empty(text).alias("text"),
     )
+    keyed = messages.select(F.struct(F.col(conv_id).alias("id")), message).toDF("key", "message")
     conversations = (
-        messages.select(F.col(conv_id).alias("id"), message.alias("message"))
-        .groupBy("id")
+        _in_parts(keyed, max_turns)
+        .groupBy(F.col("key.id").alias("id"), "part")
         .agg(F.sort_array(F.collect_list("message")).alias("turns"))
         .withColumn("path", F.transform("turns", lambda each: F.xxhash64(each.role, each.text)))
-        .repartitionByRange("path", "id")
-        .sortWithinPartitions("path", "id")
-        .select("id", "turns.role", "turns.text")
+        .repartitionByRange("path", "id", "part")
+        .sortWithinPartitions("path", "id", "part")
+        .select("id", "part", "turns.role", "turns.text")
     )
 
     def grow(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -107,15 +117,17 @@ def format_chat_trees(
             start: int, end: int, parent: int, n_conversations: int,
             ancestors: array<struct<start: int, end: int>>
         >>,
-        conversations array<struct<conv_id: {type_of(messages, conv_id)}, last_turn: int>>"""
+        conversations array<struct<
+            conv_id: {type_of(messages, conv_id)}, part: long, last_turn: int
+        >>"""
     return map_pieces(conversations, grow, schema, 1 << 20)
 
 
 def read_conversations(trees: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame:
-    """Decode what each conversation's last turn attends to, which is the whole conversation.
+    """Decode what each conversation's last turn attends to, which is the whole of it or its part.
 
-    Returns ``conv_id``, the ``formatted`` text, its ``turns`` as role and text, and ``loss_text``:
-    all that the loss mask covers, unescaped and without end markers.
+    Returns ``conv_id``, ``part``, the ``formatted`` text, its ``turns`` as role and text, and
+    ``loss_text``: all that the loss mask covers, unescaped and without end markers.
     """
     vocabulary = VocabularyFile(trees.sparkSession, tokenizer)
 
@@ -129,19 +141,64 @@ def read_conversations(trees: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame
         return by_column(rows, lambda row: 3 * len(row["formatted"]))
 
     schema = f"""
-        conv_id {type_of(trees, F.get("conversations", 0).conv_id)}, formatted string,
+        conv_id {type_of(trees, F.get("conversations", 0).conv_id)}, part long, formatted string,
         turns array<struct<role: string, text: string>>, loss_text string"""
     needed = trees.select("input_ids", "loss_mask", "turns", "conversations")
     return map_pieces(needed, read, schema)
 
 
+def conversation_digests(parts: DataFrame) -> DataFrame:
+    """Per conversation of `read_conversations`: counts and digests, to audit a formatted set by.
+
+    ``turns_sha256`` covers role and text of each turn, a line break after each, and ``loss_sha256``
+    the text under the mask. A digest is sequential, so the parts stream through it one by one.
+    """
+
+    def digest(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = chain.from_iterable(piece.to_pylist() for piece in pieces)
+        digests = (_digest(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
+        return by_column(digests, len)
+
+    needed = parts.withColumn("formatted", F.length("formatted"))
+    schema = f"""
+        conv_id {type_of(parts, "conv_id")}, n_turns long, turns_sha256 string,
+        loss_chars long, loss_sha256 string, formatted_chars long"""
+    ordered = needed.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_pieces(ordered, digest, schema)
+
+
+def _digest(conversation: object, parts: Iterable[dict]) -> dict:
+    counts, turns, loss = Counter(), hashlib.sha256(), hashlib.sha256()
+    for part in parts:
+        turns.update("".join(map("{role}\n{text}\n".format_map, part["turns"])).encode())
+        loss.update(part["loss_text"].encode())
+        counts["n_turns"] += len(part["turns"])
+        counts["loss_chars"] += len(part["loss_text"])
+        counts["formatted_chars"] += part["formatted"]
+    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    return {"conv_id": conversation, **counts, **digests}
+
+
+def _in_parts(messages: DataFrame, max_turns: int) -> DataFrame:
+    """Add each message's ``part``. Those of long conversations are numbered across many tasks."""
+    long_ones = finished(messages.groupBy("key").count().where(F.col("count") > max_turns))
+    if long_ones.isEmpty():
+        return messages.withColumn("part", F.lit(0))
+    counted = skew_join(messages, long_ones, ["key"], "left")
+    numbered = number_rows(counted.dropna(subset="count"), ["key", "message"], "number")
+    firsts = finished(numbered.groupBy("key").agg(F.min("number").alias("first")))
+    part = F.floor((F.col("number") - F.col("first")) / max_turns)
+    divided = skew_join(numbered, firsts, ["key"]).select("key", "message", part.alias("part"))
+    return divided.union(counted.where(F.isnull("count")).select("key", "message", F.lit(0)))
+
+
 class _Tree:
     """A tree that grows in depth-first order. ``path`` leads to the latest conversation's end."""
 
     def __init__(self):
         self.nodes: list[_Node] = []
         self.path: list[_Node] = []
-        self.conversations: list[tuple[object, int]] = []
+        self.conversations: list[tuple] = []
 
     def shared(self, turns: list[_Turn]) -> int:
         same = [node.turn.content == turn.content for node, turn in zip(self.path, turns)]
@@ -154,7 +211,7 @@ class _Tree:
         new_tokens = sum(len(turn.ids) for turn in turns[shared:])
         return not new_tokens or self.nodes[-1].end + new_tokens <= max_tokens
 
-    def add(self, conversation: object, turns: list[_Turn]) -> None:
+    def add(self, conversation: tuple, turns: list[_Turn]) -> None:
         del self.path[self.shared(turns) :]
         for turn in turns[len(self.path) :]:
             node = self.path[-1].child(turn, after=self.nodes[-1]) if self.path else _Node(turn)
@@ -162,7 +219,7 @@ class _Tree:
             self.path.append(node)
         for node in self.path:
             node.n_conversations += 1
-        self.conversations.append((conversation, self.path[-1].number))
+        self.conversations.append((*conversation, self.path[-1].number))
 
     def row(self, tree_id: int) -> dict:
         positions = np.array([(node.position, len(node.turn.ids)) for node in self.nodes])
@@ -180,7 +237,7 @@ class _Tree:
 
 
 def _grow_trees(
-    conversations: Iterable[tuple[object, list[_Turn]]], max_tokens: int
+    conversations: Iterable[tuple[tuple, list[_Turn]]], max_tokens: int
 ) -> Iterator[_Tree]:
     tree = _Tree()
     for conversation, turns in conversations:
@@ -197,7 +254,7 @@ def _tokenize(
     vocabulary: VocabularyFile,
     loss_roles: set[str],
     learn_turn_end: bool,
-) -> Iterator[tuple[object, list[_Turn]]]:
+) -> Iterator[tuple[tuple, list[_Turn]]]:
     """Header, body and footer are encoded apart, so no token straddles the edge of the mask."""
     for piece in pieces:
         contents = list(zip(*(piece[name].flatten().to_pylist() for name in ("role", "text"))))
@@ -208,7 +265,8 @@ def _tokenize(
         mask = arrays.covered(bodies, footers + learn_turn_end, len(ids))
         edges = offsets[3:-1:3]
         turns = map(_Turn, contents, np.split(ids, edges), np.split(mask, edges))
-        for conversation, roles in zip(piece["id"].to_pylist(), piece["role"]):
+        keys = zip(piece["id"].to_pylist(), piece["part"].to_pylist())
+        for conversation, roles in zip(keys, piece["role"]):
             yield conversation, [next(turns) for _ in range(len(roles))]
 
 
@@ -230,6 +288,7 @@ def _paths(tree: pa.StructScalar, tokenizer: Tokenizer) -> Iterator[dict]:
         formatted = decode(path)
         yield {
             "conv_id": conversation["conv_id"],
+            "part": conversation["part"],
             "formatted": formatted,
             "turns": chat_template.parse(formatted),
             "loss_text": "".join(map(chat_template.unescape, learned)),
