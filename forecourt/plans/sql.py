@@ -1,8 +1,9 @@
 """Asking questions as SQL text."""
 
+import inspect
 import re
 from collections.abc import Callable, Mapping
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,5 +39,5 @@ def sql_query(
 
 def equivalent_sql(job: Callable) -> str | None:
     """The SQL that states what a job returns with its default parameters, if there is any."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None
