@@ -168,7 +168,7 @@ class Warehouse:
             self._point_partitions(table, latest)
 
     def editions(self, path: str) -> Editions:
-        """The editions of a table, model or report kept at ``path`` below the root."""
+        """The editions of a table, model or record kept at ``path`` below the root."""
         return self._editions.setdefault(path, Editions(self.root / path))
 
     def folder_of(self, table: Table) -> Folder | None:
