@@ -2,12 +2,19 @@ import os
 import time
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from forecourt.session import build_session
 from forecourt.sources.warehouse import Warehouse
 from tests import awkward
 
+# Spark keeps the machine busy, so how long an example takes says nothing about the code.
+hypothesis.settings.register_profile(
+    "untimed", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
