@@ -48,7 +48,7 @@ def assert_same_ids(kind: type, name: str, values: list[str]) -> None:
 
 @pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
 @pytest.mark.parametrize("kind", [TextEncoder, MergeEncoder])
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(values=texts)
 @example(values=["\n\n", "0"])
 def test_any_text_gets_the_ids_of_the_library(kind, name, values):
