@@ -132,8 +132,9 @@ def _shared_signatures(texts: DataFrame, profiles: DataFrame, similarity: Simila
     """
     shingles = profiles.agg(F.sum("size")).first()[0] or 0
     buckets = max(shuffle_partitions(texts.sparkSession), shingles // _SHINGLES_PER_BUCKET)
+    # Where a signature is sent depends on the rows around it, so a retry needs them in one order.
     dealt = map_pieces(
-        texts.select("text"),
+        texts.select("text").sortWithinPartitions("text"),
         partial(_deal_signatures, similarity=similarity, buckets=buckets),
         "bucket long, salt int, signatures binary, set_ids binary",
     )

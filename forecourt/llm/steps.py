@@ -11,14 +11,8 @@ from forecourt.sources.scratch import scratch_root, stored
 
 Store = Callable[[DataFrame], DataFrame]
 
-_STEP_SETTINGS = {
-    # Nothing reads a step's shuffle files once its result is stored, so free the disks at once.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # What a task pre-aggregates depends on the order of its rows. If a retry deals them out
-    # differently, all readers of the shuffle have to start again.
-    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
-}
+# Nothing reads a step's shuffle files once its result is stored, so free the disks at once.
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def finished(rows: DataFrame, folder: Folder | None = None) -> DataFrame:

@@ -90,7 +90,9 @@ def remove_repeated_passages(
     texts = docs.select(valid_text(text).alias("text"), *(key[name].alias(name) for name in key))
 
     census = docs.sparkSession.sparkContext.broadcast(_take_census(texts, window, crowd))
-    runs = map_pieces(texts, partial(_deal_runs, window=window, census=census), _RUNS)
+    # Where a run is sent depends on the rows around it, so a retry must meet them in one order.
+    ordered = texts.sortWithinPartitions("text_hash", "id_hash", "text")
+    runs = map_pieces(ordered, partial(_deal_runs, window=window, census=census), _RUNS)
     buckets = runs.repartition("bucket").sortWithinPartitions("bucket")
     spans = map_pieces(buckets, partial(_count_windows, window=window), _SPANS, 1 << 20)
     repeats = finished(spans.groupBy(*key).agg(F.collect_set(F.struct("first", "windows"))))

@@ -38,7 +38,7 @@ _loaded: dict[tuple, object] = {}
 
 
 class VocabularyFile:
-    """A tokenizer file of a few megabytes, read on the driver and broadcast to the executors.
+    """A tokenizer file of a few megabytes, read once and broadcast to the executors.
 
     A bare file name is looked for in the folder that ``TOKENIZER_DIR`` names.
     """
