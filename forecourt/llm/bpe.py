@@ -25,20 +25,28 @@ _NO_MERGE = np.iinfo(np.int32).max
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer: str = WORD_BPE, text: ColumnOrName = "text", into: str = "ids"
+    docs: DataFrame,
+    tokenizer: str = WORD_BPE,
+    text: ColumnOrName = "text",
+    into: str = "ids",
+    decoded_into: str | None = None,
 ) -> DataFrame:
     """Add the token ids of each text, without special tokens, truncation or padding.
 
     The string of a special token within a text becomes that token. A null or empty text has no ids.
     Every row stays, repeated ones too, and a column named like ``into`` is replaced.
+    ``decoded_into`` also adds what `decode_ids` would, without a second Python worker per task.
     """
     vocabulary = VocabularyFile(docs.sparkSession, tokenizer)
 
     def encode(piece: pa.RecordBatch) -> Columns:
         ids, offsets = vocabulary.load(MergeEncoder).encode(piece["text"])
-        return {into: pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))}
+        lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
+        decoded = {decoded_into: vocabulary.load(Decoder).decode(lists)} if decoded_into else {}
+        return {into: lists, **decoded}
 
-    return add_columns(docs, {"text": valid_text(text)}, encode, f"`{into}` array<int>")
+    schema = f"`{into}` array<int>" + (f", `{decoded_into}` string" if decoded_into else "")
+    return add_columns(docs, {"text": valid_text(text)}, encode, schema, 2 << 20)
 
 
 def decode_ids(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm import web_archives
-from forecourt.llm.bpe import decode_ids, encode_texts
+from forecourt.llm.bpe import encode_texts
 from forecourt.llm.columns import single_spaced
 from forecourt.llm.fertility import BANDS, BASE_COUNTS, judge_fertility, measure_fertility
 from forecourt.llm.jaccard_join import near_duplicate_groups
@@ -118,7 +118,7 @@ def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.7) ->
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of their decoding."""
-    coded = decode_ids(encode_texts(read_table(spark, folder, "documents")))
+    coded = encode_texts(read_table(spark, folder, "documents"), decoded_into="decoded")
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
