@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.columns import ColumnOrName
@@ -31,9 +31,16 @@ def top_k_per_group(
     return rows.withColumn(rank_as, rank).where(F.col(rank_as) <= k)
 
 
-def share_of_total(total: str, within: Sequence[str]) -> Column:
-    """On a summary: each row's exact total as a percentage of the sum over its group."""
-    return percent(total, F.sum(total).over(Window.partitionBy(*within)))
+def share_of_total(summary: DataFrame, total: str, within: str, share_as: str) -> DataFrame:
+    """Add each row's exact total as a percentage of the sum over its group, which is not null.
+
+    There are few groups, but each may have any number of rows. So their sums are looked up in a
+    map, where a window would bring a whole group to one task.
+    """
+    summary = checkpointed(summary)
+    sums = summary.dropna(subset=within).groupBy(within).agg(F.sum(total).alias(total))
+    by_group = sums.agg(F.map_from_entries(F.collect_list(F.struct(within, total)))).scalar()
+    return summary.withColumn(share_as, percent(total, by_group[F.col(within)]))
 
 
 def sorted_slices(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> DataFrame:

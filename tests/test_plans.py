@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from forecourt.plans.quality.checks import consistency_rules
 from forecourt.plans.sql import equivalent_sql
 from forecourt.session import settings
 from forecourt.sources.inputs import Inputs
+from forecourt.sources.scratch import checkpointed
 from forecourt.sources.tables import DEALERS, ORDERS, SALES
 from tests.helpers import NO_BROADCAST, final_plan, shuffled_columns
 
@@ -80,7 +82,9 @@ def test_drift_takes_one_scan(spark, tiny):
 
 
 def test_market_share_prunes_filters_and_broadcasts_the_dealers(spark, tiny):
-    plan = final_plan(JOBS["market_share"](spark, tiny))
+    with patch("forecourt.operators.ranking.checkpointed", wraps=checkpointed) as kept:
+        assert "Window" not in final_plan(JOBS["market_share"](spark, tiny))
+    plan = final_plan(*kept.call_args.args)
     (scan,) = scans(plan, SALES)
     assert "struct<dealer_id:bigint,oem_brand:string,units:int,sale_price_usd:double>" in scan
     assert "GreaterThan(sale_price_usd,0.0)" in scan and "Not(EqualTo(dealer_id,99999))" in scan
