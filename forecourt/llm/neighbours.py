@@ -11,7 +11,7 @@ _RANGES_PER_PARTITION = 8
 
 
 def with_predecessor(rows: DataFrame, row_id: str, value: str, into: str) -> DataFrame:
-    """Add the ``value`` of the row with the next smaller integer id, wrapping round at the first.
+    """Add the ``value`` of the row with the next smaller integer id, or for the first, the last's.
 
     Ids are cut into ranges of equal size. The last row of a range also visits the next range, so
     one shuffle does. Null ids come first, and rows with the same id are ordered by their values.

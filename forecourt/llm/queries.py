@@ -71,12 +71,17 @@ def archive_round_trip(spark: SparkSession, folder: str, target: str | None = No
         F.col("page_id").cast("long"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
-        *("record_id", "record_type", "refers_to"),
+        "record_id",
+        "record_type",
+        "refers_to",
     )
     inherited = ["page_id", "payload_bytes", "payload_digest"]
     resolved = web_archives.resolve_revisits(records, inherited)
     return resolved.select(
-        *("page_id", "original.payload_bytes", "original.payload_digest", "record_type"),
+        "page_id",
+        "original.payload_bytes",
+        "original.payload_digest",
+        "record_type",
         F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
     )
 
@@ -93,10 +98,12 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     first, size = ((ID_TYPE.itemsize * F.col(name)).cast("int") for name in ("offset", "length"))
     return pieces.select(
         F.col("example_id").alias("doc_id"),
-        *("start", "length"),
+        "start",
+        "length",
         F.crc32(F.substring("token_ids", first + 1, size)).alias("ids_crc32"),
         F.col("example_tokens").alias("doc_tokens"),
-        *("sequence_id", "offset"),
+        "sequence_id",
+        "offset",
     )
 
 
