@@ -2,9 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SHORT_SLICE = 64
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -76,6 +79,23 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def slice_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each slice of bytes. Short ones are hashed together, eight bytes a step."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+
+    def absorbed(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        hashes = scramble(hashes ^ eight_from[starts] & _BYTE_MASKS[np.minimum(lengths, 8)])
+        if len(more := np.flatnonzero((lengths > 8) & (lengths <= _SHORT_SLICE))):
+            hashes[more] = absorbed(hashes[more], starts[more] + 8, lengths[more] - 8)
+        return hashes
+
+    hashes = absorbed(lengths.astype(np.uint64) * _ODD, starts, lengths)
+    for long in np.flatnonzero(lengths > _SHORT_SLICE):
+        hashes[long] = xxhash.xxh3_64_intdigest(data[starts[long] : starts[long] + lengths[long]])
+    return hashes
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive hashes, made of two overlapping halves."""
     if width == 1:

@@ -19,7 +19,7 @@ from forecourt.functions.columns import spare_name
 from forecourt.llm.arrays import runs
 from forecourt.sources.scratch import scratch_root
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 # Working on a row takes memory even if the row is empty.
 _ROW_OVERHEAD = 256
@@ -92,6 +92,8 @@ def pieces(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordB
         starts, _ = runs((np.cumsum(sizes) - sizes) // limit)
         for start, end in pairwise([*starts.tolist(), len(batch)]):
             yield batch.slice(start, end - start)
+    # The worker lives on, and its next task may need the memory for something else.
+    pa.default_memory_pool().release_unused()
 
 
 def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

@@ -46,7 +46,7 @@ def encode_texts(
         return {into: lists, **decoded}
 
     schema = f"`{into}` array<int>" + (f", `{decoded_into}` string" if decoded_into else "")
-    return add_columns(docs, {"text": valid_text(text)}, encode, schema, 2 << 20)
+    return add_columns(docs, {"text": valid_text(text)}, encode, schema)
 
 
 def decode_ids(
@@ -62,7 +62,7 @@ def decode_ids(
     def decode(piece: pa.RecordBatch) -> Columns:
         return {into: vocabulary.load(Decoder).decode(piece["ids"])}
 
-    return add_columns(docs, {"ids": as_column(ids)}, decode, f"`{into}` string", 1 << 20)
+    return add_columns(docs, {"ids": as_column(ids)}, decode, f"`{into}` string")
 
 
 class MergeTable:

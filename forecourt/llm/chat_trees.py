@@ -120,7 +120,7 @@ def format_chat_trees(
         conversations array<struct<
             conv_id: {type_of(messages, conv_id)}, part: long, last_turn: int
         >>"""
-    return map_pieces(conversations, grow, schema, 1 << 20)
+    return map_pieces(conversations, grow, schema)
 
 
 def read_conversations(trees: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame:

@@ -105,7 +105,7 @@ def measure_fertility(
 
     fields = [*(f"{name} long" for name in BASE_COUNTS), *(f"{name} double" for name in BANDS)]
     schema = ", ".join([*fields, "script string"])
-    return add_columns(docs, {"text": valid_text(text)}, measure, schema, 2 << 20)
+    return add_columns(docs, {"text": valid_text(text)}, measure, schema)
 
 
 def judge_fertility(

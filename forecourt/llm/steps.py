@@ -11,8 +11,12 @@ from forecourt.sources.scratch import scratch_root, stored
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Nothing reads a step's shuffle files once its result is stored, so free the disks at once.
-_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Nothing reads a step's shuffle files once its result is stored, so free the disks at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Larger batches only wait in the memory of both the JVM and the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def finished(rows: DataFrame, folder: Folder | None = None) -> DataFrame:

@@ -38,6 +38,9 @@ _CROWD_BITS = 1 << 26
 
 _REMEMBERED_STRINGS = 100_000
 
+# A word can get a code once it comes twice within this many bytes.
+_CENSUS_PIECE_BYTES = 4 << 20
+
 # A run without a string is known to repeat. One without a `first` word only stands for such runs.
 _RUNS = "bucket int, packed binary, id_hash long, text_hash int, first int, windows int"
 _SPANS = "id_hash long, text_hash int, first int, windows int"
@@ -94,7 +97,7 @@ def remove_repeated_passages(
     ordered = texts.sortWithinPartitions("text_hash", "id_hash", "text")
     runs = map_pieces(ordered, partial(_deal_runs, window=window, census=census), _RUNS)
     buckets = runs.repartition("bucket").sortWithinPartitions("bucket")
-    spans = map_pieces(buckets, partial(_count_windows, window=window), _SPANS, 1 << 20)
+    spans = map_pieces(buckets, partial(_count_windows, window=window), _SPANS)
     repeats = finished(spans.groupBy(*key).agg(F.collect_set(F.struct("first", "windows"))))
     census.unpersist()
 
@@ -110,9 +113,8 @@ def remove_repeated_passages(
 
 def _take_census(texts: DataFrame, window: int, crowd: int) -> _Census:
     """Count minimisers and words in one pass, and keep the crowded and the frequent ones."""
-    tallies = map_pieces(
-        texts.select("text"), partial(_tally, window=window), "hash long, word binary, count long"
-    )
+    tally, schema = partial(_tally, window=window), "hash long, word binary, count long"
+    tallies = map_pieces(texts.select("text"), tally, schema, _CENSUS_PIECE_BYTES)
     totals = tallies.groupBy("hash", "word").agg(F.sum("count").alias("count"))
     is_word = F.col("word").isNotNull()
     bit = F.pmod("hash", F.lit(_CROWD_BITS))

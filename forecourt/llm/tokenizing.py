@@ -4,12 +4,13 @@ import hashlib
 import json
 import os
 from collections.abc import Callable
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -29,6 +30,7 @@ Loaded = TypeVar("Loaded")
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED = 48
 _LOADED_PER_WORKER = 2
+_PARTS_PER_CALL = 512
 
 # The first bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -59,29 +61,54 @@ class VocabularyFile:
 
 
 class WordCache:
-    """Remembers the ids of a bounded number of words, and calls ``encode`` for the others."""
+    """Remembers the ids of a bounded number of words, and calls ``encode`` for the others.
+
+    Words and ids lie in flat columns in their order of arrival, and are found by sorted hashes.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Ids]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
+        self._hashes, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def ids(self, distinct: pa.Array, order: np.ndarray) -> Ids:
         """The ids of the words ``distinct[order]``."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words are met early, so the older entries are the ones to keep.
-            self._known = dict(islice(self._known.items(), 3 * _REMEMBERED_WORDS // 4))
-        words = arrays.to_objects(distinct)
-        found = pa.array(list(map(self._known.get, words)), pa.large_binary())
-        missing = np.flatnonzero(found.is_null())
-        fresh = arrays.to_binary(*self._encode([word.decode() for word in words[missing]]))
-        entries = zip(words[missing], arrays.to_objects(fresh))
-        self._known.update(entry for entry in entries if len(entry[0]) <= _LONGEST_REMEMBERED)
-
-        places = np.arange(len(words))
-        places[missing] = len(words) + np.arange(len(missing))
-        data, offsets = arrays.from_binary(pa.concat_arrays([found, fresh]).take(places[order]))
+        data, bounds = arrays.from_binary(distinct)
+        hashes = arrays.slice_hashes(data, bounds[:-1], np.diff(bounds))
+        known, rows = self._look_up(distinct, hashes)
+        missing = np.delete(np.arange(len(distinct)), known)
+        texts = arrays.to_objects(distinct.take(missing).cast(pa.large_string()))
+        fresh = arrays.to_binary(*self._encode(texts.tolist()))
+        found = pa.concat_arrays([self._ids.take(rows), fresh])
+        short = np.diff(bounds)[missing] <= _LONGEST_REMEMBERED
+        self._remember(distinct.take(missing[short]), hashes[missing[short]], fresh.filter(short))
+
+        places = np.empty(len(distinct), np.int32)
+        places[np.r_[known, missing]] = np.arange(len(distinct))
+        data, offsets = arrays.from_binary(found.take(places[order]))
         return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
+    def _look_up(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The indexes of the words that are remembered, and their rows."""
+        ascending = np.argsort(hashes)
+        hits, places = arrays.find(self._hashes, hashes[ascending])
+        hits, rows = ascending[hits], self._rows[places]
+        same = np.asarray(pc.equal(words.take(hits), self._words.take(rows)))
+        return hits[same], rows[same]
+
+    def _remember(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        if len(self._words) > _REMEMBERED_WORDS:
+            # Frequent words are met early, so the older rows are the ones to keep.
+            kept = 3 * _REMEMBERED_WORDS // 4
+            self._words, self._ids, stays = self._words[:kept], self._ids[:kept], self._rows < kept
+            self._hashes, self._rows = self._hashes[stays], self._rows[stays]
+        ascending = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[ascending])
+        self._hashes = np.insert(self._hashes, places, hashes[ascending])
+        self._rows = np.insert(self._rows, places, len(self._words) + ascending)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids])
+
 
 class TextEncoder:
     """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives, but faster.
@@ -119,16 +146,15 @@ class TextEncoder:
         return ids, offsets[np.searchsorted(cuts, bounds)]
 
     def encode_parts(self, parts: list[str]) -> Ids:
-        """The ids of parts that are not in the cache."""
-        return flat_ids(
-            [
-                encoding.ids
-                for start in range(0, len(parts), 4096)
-                for encoding in self.tokenizer.encode_batch_fast(
-                    parts[start : start + 4096], add_special_tokens=False
-                )
-            ]
-        )
+        """The ids of parts that are not in the cache. As one sequence, they start no threads."""
+        ids, owners = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
+        for start in range(0, len(parts), _PARTS_PER_CALL):
+            some = parts[start : start + _PARTS_PER_CALL]
+            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, ID_TYPE))
+            owners.append(start + np.array(encoding.word_ids, np.int64))
+        offsets = np.searchsorted(np.concatenate(owners), np.arange(len(parts) + 1))
+        return np.concatenate(ids), offsets
 
 
 def flat_ids(lists: list[list[int]]) -> Ids:
