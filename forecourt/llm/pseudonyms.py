@@ -24,6 +24,10 @@ _MONTH = "January|February|March|April|May|June|July|August|September|October|No
 _YEAR = r"(?:19|20)\d\d"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
+# Every value starts a word that has a digit or an @, or is a month. Testing that first spares
+# trying all the formats at every place.
+_POSSIBLE_START = r"(?<!\w)(?=[A-Za-z._%+(-]{0,64}+(?:@| ?\d))"
+
 # The years 1900 to 2099 have 17 * 4297 days.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 
@@ -63,7 +67,8 @@ def pseudonymize(
         raise ValueError(f"Give a secret, and some of the kinds {', '.join(KINDS)}")
     cipher = Feistel(hashlib.sha256(secret.encode()).hexdigest(), backwards=restore)
     formats = [each for each in _formats(day_first) if each.kind in kinds]
-    anywhere = F.lit("|".join(f"(?:{each.pattern})" for each in formats))
+    alternatives = "|".join(f"(?:{each.pattern})" for each in formats)
+    anywhere = F.lit(f"{_POSSIBLE_START}(?:{alternatives})")
 
     def finding(value: Column) -> Column:
         def outcome(each: _Format, pseudonym: Column) -> Column:
@@ -94,7 +99,7 @@ def _formats(day_first: bool) -> list[_Format]:
 
     def apart(pattern: str, joiner: str = "-") -> str:
         """The pattern where it is not part of a longer number."""
-        return rf"(?<!\w)(?<!\d[{joiner}])(?:{pattern})(?![{joiner}]?\d)"
+        return rf"(?<!\d[{joiner}])(?:{pattern})(?![{joiner}]?\d)"
 
     def date(pattern: str, layout: str, joiner: str = "-") -> _Format:
         return _Format("date", apart(pattern, joiner), partial(_date, layout=layout))
@@ -106,10 +111,10 @@ def _formats(day_first: bool) -> list[_Format]:
     domestic = r"(?:1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
     return [
         _Format("email", rf"(?<!{local}){local}{{1,64}}+@{label}(?:\.{label}){{1,8}}", _email),
-        _Format("iban", rf"(?<!\w){iban}(?!\w)", _iban),
-        _Format("card", rf"(?<!\w)(?<!\d\.)[2-9](?:\d{{12,18}}|{grouped})(?!\w)", _card),
+        _Format("iban", rf"{iban}(?!\w)", _iban),
+        _Format("card", rf"(?<!\d\.)[2-9](?:\d{{12,18}}|{grouped})(?!\w)", _card),
         _Format("phone", apart(f"{with_plus_one}|{domestic}"), _american_phone),
-        _Format("phone", r"(?<!\w)\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}(?!\d)", _world_phone),
+        _Format("phone", r"\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}(?!\d)", _world_phone),
         _Format("ssn", apart(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"), _social_security),
         _Format("ip", apart(rf"{_OCTET}(?:\.{_OCTET}){{3}}", "."), _ip_address),
         date(rf"{_YEAR}-\d\d-\d\d", "yyyy-MM-dd"),
