@@ -4,9 +4,8 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from forecourt.llm.arrays import from_binary, offsets_of, ranges, to_binary, to_objects
+from forecourt.llm.arrays import from_binary, offsets_of, ranges, slice_hashes, to_binary
 
 
 def is_blank(data: np.ndarray) -> np.ndarray:
@@ -51,13 +50,13 @@ class Words:
     @cached_property
     def distinct_hashes(self) -> np.ndarray:
         """A 64-bit hash of each different word, the same in every batch."""
-        hashes = map(xxhash.xxh3_64_intdigest, to_objects(self.distinct))
-        return np.fromiter(hashes, np.uint64, len(self.distinct))
+        data, offsets = from_binary(self.distinct)
+        return slice_hashes(data, offsets[:-1], np.diff(offsets))
 
     @cached_property
     def hashes(self) -> np.ndarray:
         """The hash of every word."""
-        return self.distinct_hashes[self.ids]
+        return slice_hashes(self.data, self.starts, self.ends - self.starts)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first words of all windows that lie within one text, and how many each text has."""

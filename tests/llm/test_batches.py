@@ -26,6 +26,14 @@ def test_words_are_those_of_the_pattern_also_in_a_sliced_column(values, skipped)
     assert found == [words_of(text) for text in values[skipped:]]
 
 
+def test_words_have_equal_hashes_exactly_if_they_are_equal():
+    stems = ["x" * length for length in range(1, 80)]
+    spellings = [word for stem in stems for word in (stem, f"{stem}\0", f"{stem}y", f"y{stem}")]
+    words = Words(pa.array([" ".join(spellings), "\n".join(reversed(spellings))]))
+    assert np.array_equal(words.hashes, words.distinct_hashes[words.ids])
+    assert len(set(words.hashes)) == len(spellings)
+
+
 @given(st.lists(st.integers(0, 2), max_size=40), st.integers(1, 9))
 def test_windows_have_their_minimum_and_equal_hashes_only_if_equal(values, width):
     windows = [tuple(values[at : at + width]) for at in range(len(values) - width + 1)]
