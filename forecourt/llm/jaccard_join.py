@@ -35,8 +35,10 @@ from forecourt.session import shuffle_partitions
 
 _SHINGLES_PER_BUCKET = 1 << 20
 
-# A signature that this many sets of one piece share is sorted apart from its bucket.
+# A signature that this many sets of one piece share is sorted apart from its bucket, where
+# a made-up set stands in for them.
 _LOCALLY_COMMON = 3
+_STAND_IN = 0
 
 # A star is compared in blocks of about this many shingles, where each node counts for 512 more.
 _BLOCK_WEIGHT = 1 << 19
@@ -125,8 +127,9 @@ def _digests(sets: ShingleSets) -> np.ndarray:
 
 
 def _shared_signatures(texts: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(signature, set_id)`` for the signatures that at least two different sets have.
+    """``(signature, set_id, count)`` for the signatures that at least two different sets have.
 
+    ``count`` is the number of those sets, or null if they were sorted in several groups.
     Nearly all signatures are unique, so they travel in packed arrays rather than as rows. They are
     cut to their bucket and 32 more bits; an accidental match only adds a candidate.
     """
@@ -138,13 +141,14 @@ def _shared_signatures(texts: DataFrame, profiles: DataFrame, similarity: Simila
         partial(_deal_signatures, similarity=similarity, buckets=buckets),
         "bucket long, salt int, signatures binary, set_ids binary",
     )
-    return map_groups(dealt, ["bucket", "salt"], _keep_shared, "signature long, set_id long")
+    schema = "signature long, set_id long, count long"
+    return map_groups(dealt, ["bucket", "salt"], _keep_shared, schema)
 
 
 def _deal_signatures(
     pieces: Iterator[pa.RecordBatch], similarity: Similarity, buckets: int
 ) -> Iterator[Columns]:
-    """Pack signatures by bucket. A common one sends two sets there, and all to a salted group."""
+    """Pack signatures by bucket. The sets of a common one go to a salted group instead."""
     own_salt = 1 + TaskContext.get().partitionId()
     for piece in pieces:
         sets = ShingleSets.of_texts(piece["text"], similarity.words)
@@ -155,14 +159,17 @@ def _deal_signatures(
         _, counts = arrays.runs(values)
         common = np.repeat(counts >= _LOCALLY_COMMON, counts)
         homes = ((values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
-        for salt, chosen in ((0, ~common | (arrays.ranges(0, counts) < 2)), (own_salt, common)):
+        for salt, chosen, owners in [
+            (0, ~common | (arrays.ranges(0, counts) == 0), np.where(common, _STAND_IN, set_ids)),
+            (own_salt, common, set_ids),
+        ]:
             starts, lengths = arrays.runs(homes[chosen])
             offsets = arrays.offsets_of(lengths)
             yield {
                 "bucket": homes[chosen][starts],
                 "salt": np.full(len(starts), salt),
                 "signatures": arrays.to_binary(values[chosen].astype(np.uint32), offsets),
-                "set_ids": arrays.to_binary(set_ids[chosen], offsets),
+                "set_ids": arrays.to_binary(owners[chosen], offsets),
             }
 
 
@@ -174,17 +181,24 @@ def _keep_shared(bucket: pa.Table) -> Columns:
     order = np.lexsort([set_ids, values])
     distinct = order[arrays.runs(values[order], set_ids[order])[0]]
     shared = distinct[arrays.is_repeated(values[distinct])]
-    high_bits = bucket["bucket"][0].as_py() << 32
-    return {"signature": values[shared].astype(np.int64) + high_bits, "set_id": set_ids[shared]}
+    values, set_ids = values[shared], set_ids[shared]
+    (_, counts), real = arrays.runs(values), set_ids != _STAND_IN
+    is_partial = np.isin(values, values[~real]) | (bucket["salt"][0].as_py() > 0)
+    return {
+        "signature": values[real].astype(np.int64) + (bucket["bucket"][0].as_py() << 32),
+        "set_id": set_ids[real],
+        "count": pa.array(np.repeat(counts, counts)[real], mask=is_partial[real]),
+    }
 
 
 def _stars(shared: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
     """``(leader, node, size)`` for all members of all stars, the leaders included."""
-    frequent = store(shared.groupBy("signature").count().where(F.col("count") > 2))
-    ranked = F.struct(F.coalesce("count", F.lit(2)), "signature")
+    common = shared.where(F.isnull("count")).drop("count")
+    counted = skew_join(common, store(common.groupBy("signature").count()), ["signature"])
+    ranked = F.struct("count", "signature")
     kept = F.size("ranked") - F.col("spare")[F.col("slot")]
     probes = store(
-        skew_join(shared, frequent, ["signature"], "left")
+        counted.unionByName(shared.where(F.isnotnull("count")))
         .repartition("set_id")
         .groupBy("set_id", (F.col("signature") % BAND_SLOTS).cast("int").alias("slot"))
         .agg(F.sort_array(F.collect_set(ranked)).alias("ranked"))
