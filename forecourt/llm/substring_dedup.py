@@ -103,8 +103,9 @@ def remove_repeated_passages(
 
     names = [spare_name(docs, f"_{name}") for name in (*key, "spans")]
     same_row = [value == F.col(name) for value, name in zip(key.values(), names)]
+    # The spans grow with the corpus, so they are never broadcast. Hashing saves sorting the texts.
     return add_columns(
-        docs.join(repeats.toDF(*names), same_row, "left"),
+        docs.join(repeats.toDF(*names).hint("shuffle_hash"), same_row, "left"),
         {"text": valid_text(text), "spans": F.col(names[-1])},
         partial(_cut, window=window, name=text),
         f"`{text}` string, n_words long, n_removed long",
