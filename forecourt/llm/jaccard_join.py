@@ -29,6 +29,7 @@ from forecourt.llm.batches import Columns, add_columns, map_groups, map_pieces
 from forecourt.llm.columns import valid_text
 from forecourt.llm.components import connected_components
 from forecourt.llm.parity_sketch import BAND_SLOTS, ShingleSets, Similarity
+from forecourt.llm.selection import rows_with_keys
 from forecourt.llm.steps import Store, finished, temporary_steps
 from forecourt.operators.joins import skew_join
 from forecourt.session import shuffle_partitions
@@ -71,7 +72,7 @@ def near_duplicate_groups(
         )
         shared = store(_shared_signatures(named, profiles, similarity))
         stars = store(_stars(shared, nodes, store))
-        sets = store(_shingle_sets(named, stars, similarity))
+        sets = _shingle_sets(named, stars, similarity, store)
         components = connected_components(_links(stars, sets, similarity, store), store)
 
         groups = store(
@@ -218,14 +219,17 @@ def _stars(shared: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
     return members.select("leader", "node", "size").distinct()
 
 
-def _shingle_sets(texts: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, shingles)`` for the members of the stars."""
-    wanted = texts.toDF("node", "text").join(stars.select("node"), "node", "left_semi").distinct()
+def _shingle_sets(
+    texts: DataFrame, stars: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """``(node, shingles)`` for the members of the stars, as a stored table."""
 
     def shingle(piece: pa.RecordBatch) -> Columns:
         return {"shingles": ShingleSets.of_texts(piece["text"], similarity.words).to_binary()}
 
-    return add_columns(wanted, {"text": F.col("text")}, shingle, "shingles binary").drop("text")
+    with rows_with_keys(texts.toDF("node", "text"), stars, "node", store) as wanted:
+        sets = add_columns(wanted.distinct(), {"text": F.col("text")}, shingle, "shingles binary")
+        return store(sets.drop("text"))
 
 
 def _links(stars: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
