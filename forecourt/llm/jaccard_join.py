@@ -11,10 +11,13 @@
    to be connected. A group of near copies thus costs about one comparison per copy. Hamming
    distance rules out most other pairs, and the shingle sets decide the rest.
 6. The links that were needed are joined into connected components.
+
+`join_similar_texts` wants every link, so after step 4 it compares all members of each star.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +49,14 @@ _BLOCK_WEIGHT = 1 << 19
 _NODE_WEIGHT = 512
 
 _DIGEST = ("set_id", "set_check")
+_TILE = ("leader", "low", "high")
+
+
+class SimilarTexts(NamedTuple):
+    """All links of a corpus, without the pairs that copies would multiply them into."""
+
+    members: DataFrame
+    links: DataFrame
 
 
 def near_duplicate_groups(
@@ -61,18 +72,8 @@ def near_duplicate_groups(
     document with several texts; a row without an id links with nothing and has a null component.
     No other column is read.
     """
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), valid_text(text).alias("text"))
-    named = texts.where(F.col("id").isNotNull())
     with temporary_steps() as store:
-        profiles = store(_profiles(texts, similarity))
-        nodes = store(
-            profiles.where(F.col("id").isNotNull() & (F.col("size") > 0))
-            .groupBy(*_DIGEST, "size", "spare")
-            .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-        )
-        shared = store(_shared_signatures(named, profiles, similarity))
-        stars = store(_stars(shared, nodes, store))
-        sets = _shingle_sets(named, stars, similarity, store)
+        profiles, nodes, stars, sets = _candidates(_texts(docs, doc_id, text), similarity, store)
         components = connected_components(_links(stars, sets, similarity, store), store)
 
         groups = store(
@@ -105,6 +106,67 @@ def drop_near_duplicates(
     return docs.where(~has_id).unionByName(single)
 
 
+def join_similar_texts(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> SimilarTexts:
+    """Every link between different shingle sets, and which documents have each set.
+
+    The smallest id of a set represents it. ``links`` has each linked pair of representatives once:
+    ``left_id``, the greater ``right_id``, their ``n_shared`` shingles and their ``jaccard`` index.
+    ``members`` has per document its id, ``n_shingles``, ``representative_id`` and ``n_links``, the
+    number of other documents that it links with, copies included. The links among near copies grow
+    with the square of their number, so use `near_duplicate_groups` where the groups will do.
+
+    A null or blank text represents itself and has no links. Rows without an id are left out, and of
+    rows that share one the greatest text counts. No other column is read.
+    """
+    with temporary_steps() as store:
+        texts = _one_text_per_id(_texts(docs, doc_id, text), store)
+        profiles, nodes, stars, sets = _candidates(texts, similarity, store)
+        pair = partial(_pair_tile, similarity=similarity)
+        schema = "left_id long, right_id long, n_shared long, jaccard double"
+        pairs = map_groups(_tiles(_each_alone(stars), sets, store), _TILE, pair, schema)
+        links = finished(pairs.distinct())
+
+        linked = store(_count_links(nodes, links, store))
+        members = skew_join(profiles.drop("spare"), linked, _DIGEST, "left").select(
+            F.col("id").alias(doc_id),
+            F.col("size").alias("n_shingles"),
+            F.coalesce("node", "id").alias("representative_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        )
+        return SimilarTexts(finished(members), links)
+
+
+def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return docs.select(F.col(doc_id).cast("long").alias("id"), valid_text(text).alias("text"))
+
+
+def _one_text_per_id(texts: DataFrame, store: Store) -> DataFrame:
+    """The greatest text of each id. The texts are shuffled only if some id comes twice."""
+    named = texts.where(F.col("id").isNotNull())
+    if named.groupBy("id").count().where(F.col("count") > 1).isEmpty():
+        return named
+    return store(named.groupBy("id").agg(F.max("text").alias("text")))
+
+
+def _candidates(texts: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, ...]:
+    """The stored profiles, nodes, stars, and shingle sets of the stars' members."""
+    named = texts.where(F.col("id").isNotNull())
+    profiles = store(_profiles(texts, similarity))
+    nodes = store(
+        profiles.where(F.col("id").isNotNull() & (F.col("size") > 0))
+        .groupBy(*_DIGEST, "size", "spare")
+        .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    )
+    shared = store(_shared_signatures(named, profiles, similarity))
+    stars = store(_stars(shared, nodes, store))
+    return profiles, nodes, stars, _shingle_sets(named, stars, similarity, store)
+
+
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Size and 128-bit digest of each row's set, and how many signatures it can spare per band."""
 
@@ -251,10 +313,21 @@ def _links(stars: DataFrame, sets: DataFrame, similarity: Similarity, store: Sto
 def _compare(
     members: DataFrame, sets: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
-    """Link members of a star that have different labels, except within its most numerous side.
+    """Link members of a star that have different labels, except within its most numerous side."""
+    link, schema = partial(_link_tile, similarity=similarity), "leader long, left long, right long"
+    return map_groups(_tiles(members, sets, store), _TILE, link, schema)
+
+
+def _each_alone(stars: DataFrame) -> DataFrame:
+    """The members with a side of their own each, so that any two meet in a tile."""
+    return stars.withColumns({"side": F.col("node"), "label": F.col("node")})
+
 
-    The other members are *active*. A large star is split into blocks, active ones first, and a task
-    compares one active block with one block at a time.
+def _tiles(members: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
+    """The members of the stars with their shingles, once for each tile that they are compared in.
+
+    Members outside a star's most numerous side are *active*. A large star is split into blocks,
+    active ones first, and a *tile* is one active block with one block.
     """
     weight = F.sum(F.col("size") + _NODE_WEIGHT).alias("weight")
     sides = members.groupBy("leader", "side").agg(F.count("*").alias("count"), weight)
@@ -272,15 +345,13 @@ def _compare(
     is_active, active, spread = F.col("side") != F.col("main_side"), F.col("active"), F.hash("node")
     block = F.when(is_active, F.pmod(spread, active)).otherwise(active + F.pmod(spread, "passive"))
     partners = F.when(is_active, active + F.col("passive")).otherwise(active)
-    tiles = (
+    return (
         placed.join(sets, "node")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select("leader", "low", "high", "block", "node", "label", "shingles")
     )
-    link = partial(_link_tile, similarity=similarity)
-    return map_groups(tiles, ["leader", "low", "high"], link, "leader long, left long, right long")
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> Columns:
@@ -292,11 +363,8 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> Columns:
     lefts, rights = [], []
     for one in np.flatnonzero(blocks == tile["low"][0].as_py()):
         waiting[one] = False
-        others = np.flatnonzero(waiting & (labels != labels[one]))
         allowed = similarity.allowance(sets.sizes[one], sets.sizes)
-        distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-        excess = distances - allowed[others]
-        near = others[np.argsort(excess)[: np.count_nonzero(excess <= 0)]]
+        near = _near(sketches, one, np.flatnonzero(waiting & (labels != labels[one])), allowed)
         while len(near):
             other, near = near[0], near[1:]
             if sets.difference(one, other) <= allowed[other]:
@@ -305,3 +373,42 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> Columns:
                 labels[labels == labels[other]] = labels[one]
                 near = near[labels[near] != labels[one]]
     return {"leader": [tile["leader"][0].as_py()] * len(lefts), "left": lefts, "right": rights}
+
+
+def _pair_tile(tile: pa.Table, similarity: Similarity) -> Columns:
+    """Verify all the pairs that the sketches allow."""
+    sets = ShingleSets.of_binary(tile["shingles"])
+    sketches, nodes, blocks = sets.folded(), tile["node"].to_numpy(), tile["block"].to_numpy()
+    waiting = blocks == tile["high"][0].as_py()
+    found = [np.zeros((4, 0), np.int64)]
+    for one in np.flatnonzero(blocks == tile["low"][0].as_py()):
+        waiting[one] = False
+        allowed = similarity.allowance(sets.sizes[one], sets.sizes)
+        near = _near(sketches, one, np.flatnonzero(waiting), allowed)
+        shared = sets.overlaps(one, near)
+        union = sets.sizes[one] + sets.sizes[near] - shared
+        ends = np.minimum(nodes[one], nodes[near]), np.maximum(nodes[one], nodes[near])
+        found.append(np.stack([*ends, shared, union])[:, union - shared <= allowed[near]])
+    lefts, rights, shared, union = np.concatenate(found, axis=1)
+    return {"left_id": lefts, "right_id": rights, "n_shared": shared, "jaccard": shared / union}
+
+
+def _near(sketches: np.ndarray, one: int, others: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """Those of ``others`` within their allowed Hamming distance of ``one``, the nearest first."""
+    distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
+    excess = distances - allowed[others]
+    return others[np.argsort(excess)[: np.count_nonzero(excess <= 0)]]
+
+
+def _count_links(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """Digest, ``node`` and ``n_links`` of the nodes whose documents link with any other."""
+    ends = links.select("left_id", "right_id").union(links.select("right_id", "left_id"))
+    copied = store(nodes.where(F.col("copies") > 1).select(F.col("node").alias("other"), "copies"))
+    partners = (
+        skew_join(ends.toDF("node", "other"), copied, ["other"], "left")
+        .groupBy("node")
+        .agg(F.sum(F.coalesce("copies", F.lit(1))).alias("partners"))
+    )
+    n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
+    linked = nodes.join(partners, "node", "left").where(n_links > 0)
+    return linked.select(*_DIGEST, "node", n_links.alias("n_links"))

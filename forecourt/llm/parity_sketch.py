@@ -96,6 +96,12 @@ class ShingleSets:
         left, right = (self.hashes[self.offsets[i] : self.offsets[i + 1]] for i in (one, other))
         return len(np.setxor1d(left, right, assume_unique=True))
 
+    def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
+        """The size of the intersection of one of the sets with each of some others."""
+        own, sizes = self.hashes[self.offsets[one] : self.offsets[one + 1]], self.sizes[others]
+        hits, _ = arrays.find(own, self.hashes[arrays.ranges(self.offsets[others], sizes)])
+        return np.diff(np.searchsorted(hits, arrays.offsets_of(sizes)))
+
     def folded(self) -> np.ndarray:
         """The sketches at one short width, as a row of 64-bit words per set."""
         width = -(-_BITS_PER_SHINGLE * int(self.sizes.max(initial=1)) // 64)

@@ -2,7 +2,8 @@
 
 import random
 import string
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,11 @@ from hypothesis import strategies as st
 
 from forecourt.llm import jaccard_join, queries
 from forecourt.llm.components import connected_components
-from forecourt.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from forecourt.llm.jaccard_join import (
+    drop_near_duplicates,
+    join_similar_texts,
+    near_duplicate_groups,
+)
 from forecourt.llm.parity_sketch import BAND_SLOTS, ShingleSets, Similarity
 from forecourt.llm.steps import temporary_steps
 from forecourt.session import settings
@@ -38,7 +43,7 @@ def smallest_reachable(nodes, links) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
-def all_pairs_groups(texts: dict, similarity: Similarity = Similarity()) -> list[tuple]:
+def all_pairs_links(texts: dict, similarity: Similarity = Similarity()) -> tuple[dict, list[tuple]]:
     sets = {}
     for key, text in texts.items():
         words = words_of((text or "").translate(LOWER))
@@ -48,6 +53,11 @@ def all_pairs_groups(texts: dict, similarity: Similarity = Similarity()) -> list
         for a, b in combinations(filter(sets.get, sets), 2)
         if 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b])
     ]
+    return sets, links
+
+
+def all_pairs_groups(texts: dict, similarity: Similarity = Similarity()) -> list[tuple]:
+    sets, links = all_pairs_links(texts, similarity)
     groups = smallest_reachable(sets, links)
     return sorted((key, len(sets[key]), groups[key]) for key in sets)
 
@@ -102,6 +112,30 @@ def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
+def test_the_join_has_every_link_of_all_pairs_once_and_counts_them(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BLOCK_WEIGHT", 8000)
+    texts = dict(enumerate([*corpus(), f"{prose(70, seed=4)} tail"]))
+    ignored = [(None, texts[40]), (40, texts[40]), (41, ""), (42, None)]
+    docs = inline_table(spark, [*texts.items(), *ignored], "doc_id long, text string")
+    with settings(spark, NO_BROADCAST):
+        joined = join_similar_texts(with_extras(docs, "id", "node", "n_links"))
+
+    sets, links = all_pairs_links(texts)
+    first = {key: key for key in sets} | {b: a for a, b in links[::-1] if sets[a] == sets[b]}
+    counts = Counter(chain.from_iterable(links))
+    members = [(key, len(sets[key]), first[key], counts[key]) for key in sets]
+    assert tuples(joined.members) == members
+    assert tuples(joined.links) == [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in links
+        if (first[a], first[b]) == (a, b)
+    ]
+
+
+def test_an_empty_table_has_no_links(spark):
+    assert all(table.isEmpty() for table in join_similar_texts(documents(spark, [])))
+
+
 def test_the_job_finds_the_groups_of_the_sample(spark, tiny):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(tiny, "documents")}
     assert tuples(queries.near_duplicates(spark, tiny)) == all_pairs_groups(texts)
