@@ -54,6 +54,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_heap_mb(spark: SparkSession) -> int:
+    """A running task's share of its JVM's heap, or 0 if the settings do not tell."""
+    context = spark.sparkContext
+    if context._jsc.isLocal():
+        heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20
+        return heap // context.defaultParallelism
+    cores = int(spark.conf.get("spark.executor.cores", None) or 0)
+    return cores and context._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g") // cores
+
+
 def run_together(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -100,6 +100,21 @@ def test_a_rate_per_dealer_is_learned_as_well_as_by_plain_mllib(spark):
     assert held_out_r2(ours, test_rows) == pytest.approx(plain_r2, abs=0.03)
 
 
+def test_a_larger_heap_grows_the_same_forest_in_fewer_passes(spark):
+    rows = spark.range(512).selectExpr("id AS x", "id + 0D AS y")
+    tracker, forest = spark.sparkContext.statusTracker(), Forest(40, max_depth=8, bins=512)
+
+    def fitted(heap_mb: int) -> tuple[int, list[tuple]]:
+        with patch("forecourt.ml.forest.task_heap_mb", return_value=heap_mb):
+            first = max(tracker.getJobIdsForGroup(), default=-1)
+            model = fit_forest(rows, FeatureSet("y", ("x", "-x", "2 * x")), forest)
+        guesses = tuples(predict(model, rows, "guess"))
+        return max(tracker.getJobIdsForGroup()) - first, guesses
+
+    (many, cramped), (few, roomy) = fitted(0), fitted(2048)
+    assert few < many and roomy == cramped
+
+
 def test_a_forest_copes_with_empty_features(spark):
     rows = spark.range(600).selectExpr(
         "id + 0D AS y",
