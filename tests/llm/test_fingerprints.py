@@ -4,14 +4,12 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from forecourt.llm.fingerprints import PrefixHashes, with_common_extension, with_fingerprints
-from forecourt.llm.neighbours import with_predecessor
 from forecourt.sources.inputs import inline_table
-from tests.helpers import assert_same_rows, final_plan
+from tests.helpers import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, with_extras
 
 texts = st.text("ab\x00🚗", max_size=12)
@@ -64,16 +62,3 @@ def test_extensions_from_any_places(spark):
     ]
     rows = inline_table(spark, [case[:4] for case in cases], "a string, i int, b string, j int")
     assert_same_rows(with_common_extension(rows, "a", "i", "b", "j").collect(), cases)
-
-
-@pytest.mark.parametrize(
-    "ids", [[], [4], [None, None], [None, 1 - 2**63, 3, 3, 2**63 - 1], [n * n for n in range(999)]]
-)
-def test_each_row_gets_its_predecessor_and_the_first_gets_the_last(spark, ids):
-    rows = [(key, f"{place:04d}") for place, key in enumerate(ids)]
-    table = inline_table(spark, rows[::-1], "id long, value string")
-    table = with_extras(table, "_range", "_visit")
-    paired = with_predecessor(table, "id", "value", "before")
-    expected = [(*row, "_range", "_visit", rows[at - 1][1]) for at, row in enumerate(rows)]
-    assert_same_rows(paired.collect(), expected)
-    assert "SinglePartition" not in final_plan(paired)
